@@ -309,3 +309,146 @@ def current_inventory(spark: SparkSession, source_dir: str, as_of: Clock = None)
     """The latest snapshot per inventory id among rows whose only issue is a repeated id."""
     st = _staged(spark, source_dir, as_of)
     return inventory_plans.latest_per_inventory_id(inventory_plans.merge_candidates(st.annotated("inventory_levels")))
+
+
+# Jobs: these write their outputs; where the caller gives no location they
+# go to a new folder under the session's spark.checkpoint.dir.
+
+def refresh_staging(spark: SparkSession, source_dir: str, target: str | None = None, as_of: Clock = None,
+                    run_id: str | None = None) -> DataFrame:
+    """Stage the six raw tables as a new run; returns per-table extracted, valid and rejected counts."""
+    from dispensary.jobs.staging import refresh_staging as run
+    from dispensary.session import scratch_folder
+
+    target = target or scratch_folder(spark, "staging")
+    return run(spark, lambda table: read_raw(spark, source_dir, table), target, as_of, run_id)
+
+
+def append_run_audit(spark: SparkSession, source_dir: str, target: str | None = None, as_of: Clock = None,
+                     run_id: str | None = None) -> DataFrame:
+    """Run a staging refresh and return the audit history it appended to."""
+    from dispensary.jobs.staging import read_audit
+    from dispensary.session import scratch_folder
+
+    target = target or scratch_folder(spark, "staging")
+    refresh_staging(spark, source_dir, target, as_of, run_id)
+    return read_audit(spark, target)
+
+
+def export_dashboard_extracts(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                              as_of: Clock = None) -> DataFrame:
+    """Write the six dashboard extracts as CSV; returns each extract's row count."""
+    from dispensary.jobs.extracts import export_dashboard_extracts as run
+    from dispensary.session import scratch_folder
+
+    out_dir = out_dir or scratch_folder(spark, "extracts")
+    return run(spark, _staged(spark, source_dir, as_of), out_dir)
+
+
+def stockout_alerts(spark: SparkSession, source_dir: str, as_of: Clock = None,
+                    include_low_stock: bool = False) -> DataFrame:
+    """Inventory-status rows that are out of stock (and low, if asked)."""
+    from dispensary.operators.reorder import stockout_alerts as keep
+
+    st = _staged(spark, source_dir, as_of)
+    return keep(inventory_plans.inventory_status(st.inventory, st.stores, st.products), include_low_stock)
+
+
+def reorder_recommendations(spark: SparkSession, source_dir: str, as_of: Clock = None,
+                            include_low_stock: bool = False) -> DataFrame:
+    """Reorder recommendations for the prepared (out-of-stock) inventory rows."""
+    from dispensary.jobs.reorder import reorder_plan
+
+    return reorder_plan(_staged(spark, source_dir, as_of), include_low_stock=include_low_stock)
+
+
+def reorder_flow(spark: SparkSession, source_dir: str, dataset_root: str | None = None,
+                 as_of: Clock = None) -> DataFrame:
+    """Publish the recommendations as a named dataset and return the rows written."""
+    from dispensary.jobs.reorder import reorder_flow as run
+    from dispensary.session import scratch_folder
+
+    dataset_root = dataset_root or scratch_folder(spark, "datasets")
+    return run(spark, _staged(spark, source_dir, as_of), dataset_root)
+
+
+def current_inventory_merge(spark: SparkSession, source_dir: str, table_root: str | None = None,
+                            as_of: Clock = None) -> DataFrame:
+    """Upsert the raw inventory rows into the current-inventory table; returns the table."""
+    from dispensary.jobs.inventory import merge_current_inventory
+    from dispensary.session import scratch_folder
+
+    table_root = table_root or scratch_folder(spark, "current_inventory")
+    st = _staged(spark, source_dir, as_of)
+    return merge_current_inventory(spark, inventory_plans.merge_candidates(st.annotated("inventory_levels")),
+                                   table_root)
+
+
+# Streams: run until the files present are consumed, then return the result.
+
+def _run_stream(start, spark: SparkSession, purpose: str, root: str | None, checkpoint: str | None):
+    from dispensary.session import scratch_folder
+
+    root = root or scratch_folder(spark, purpose)
+    checkpoint = checkpoint or root + "-checkpoint"
+    query = start(root, checkpoint)
+    query.awaitTermination()
+    return root
+
+
+def stream_sales_staging(spark: SparkSession, source_dir: str, root: str | None = None,
+                         checkpoint: str | None = None, as_of: Clock = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stage arriving sales as a stream; returns the staged rows once the available files are done."""
+    from dispensary.streaming.staging import read_stream_staged, start_staging_stream
+
+    root = _run_stream(lambda r, c: start_staging_stream(
+        spark, source_dir, "sales_transactions", r, c, as_of, max_files_per_trigger=max_files_per_trigger),
+        spark, "stream_sales", root, checkpoint)
+    return read_stream_staged(spark, root, "sales_transactions")
+
+
+def stream_prescription_staging(spark: SparkSession, source_dir: str, root: str | None = None,
+                                checkpoint: str | None = None, as_of: Clock = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stage arriving fills as a stream; returns the staged rows once the available files are done."""
+    from dispensary.streaming.staging import read_stream_staged, start_staging_stream
+
+    root = _run_stream(lambda r, c: start_staging_stream(
+        spark, source_dir, "prescription_fills", r, c, as_of, max_files_per_trigger=max_files_per_trigger),
+        spark, "stream_prescriptions", root, checkpoint)
+    return read_stream_staged(spark, root, "prescription_fills")
+
+
+def stream_monthly_sales(spark: SparkSession, source_dir: str, root: str | None = None,
+                         checkpoint: str | None = None, as_of: Clock = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Monthly sales totals kept current from the sales stream."""
+    from dispensary.streaming.staging import read_stream_monthly, start_staging_stream
+
+    root = _run_stream(lambda r, c: start_staging_stream(
+        spark, source_dir, "sales_transactions", r, c, as_of, max_files_per_trigger=max_files_per_trigger,
+        with_monthly=True), spark, "stream_monthly", root, checkpoint)
+    return read_stream_monthly(spark, root)
+
+
+def stream_inventory_merge(spark: SparkSession, source_dir: str, root: str | None = None,
+                           checkpoint: str | None = None, as_of: Clock = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """The current-inventory table kept up to date from the inventory stream."""
+    from dispensary.jobs.inventory import read_current_inventory
+    from dispensary.streaming.inventory import start_inventory_merge_stream
+
+    root = _run_stream(lambda r, c: start_inventory_merge_stream(
+        spark, source_dir, r, c, as_of, max_files_per_trigger=max_files_per_trigger),
+        spark, "stream_inventory", root, checkpoint)
+    return read_current_inventory(spark, root)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str, as_of: Clock = None, alpha: float = 0.5,
+                    buckets: int = 6) -> DataFrame:
+    """Next-30-day unit forecast and suggested reorder per staged inventory row."""
+    from dispensary.plans.forecast import demand_forecast as forecast
+
+    st = _staged(spark, source_dir, as_of)
+    return forecast(st.sales, st.inventory, as_of, alpha, buckets)
