@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -113,10 +114,14 @@ def refresh_staging(spark: SparkSession, raw: Mapping[str, DataFrame] | Callable
     run_id = run_id or new_run_id()
     folder = run_folder(target, run_id)
     started = utc_now()
-    rows = []
-    for table in RAW_TABLES:
+
+    def stage(table: str) -> tuple[str, int, int, int]:
         valid, rejected = stage_table(load(table), table, folder, as_of, broadcast_rows)
-        rows.append((table, valid + rejected, valid, rejected))
+        return table, valid + rejected, valid, rejected
+
+    # The six tables are independent; their jobs are submitted concurrently.
+    with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:
+        rows = list(pool.map(stage, RAW_TABLES))
     counts = spark.createDataFrame(rows, COUNTS_SCHEMA)
     append_run_audit(spark, counts, target, run_id, started, utc_now())
     return counts

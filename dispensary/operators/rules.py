@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dispensary.session import checkpoint_root
+
 # Name of the boolean column set by flag_repeated_keys.
 REPEAT_FLAG = "_repeated_key"
 
@@ -156,12 +158,13 @@ def any_failed(rules: Sequence[Rule]) -> Column:
 def sort_key(columns: Sequence[str]) -> Column:
     """A struct ordering rows by ``columns`` ascending with NULLs last.
 
+    Each column contributes an is-NULL flag (false sorts first) and its value.
     Text compares by code point (UTF-8 bytes), numbers and times by value.
     """
-    return F.struct(*[
-        F.struct(F.col(c).isNull().alias("is_null"), F.col(c).alias("value")).alias(f"c{i}")
-        for i, c in enumerate(columns)
-    ])
+    fields = []
+    for i, c in enumerate(columns):
+        fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
+    return F.struct(*fields)
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, key: str, right_key: str, how: str) -> DataFrame:
@@ -183,29 +186,37 @@ def flag_repeated_keys(df: DataFrame, key: str, order_by: Sequence[str] | None =
     1. Count rows per key with map-side partial aggregation and keep the keys
        seen more than once.  If there are none, no row is flagged and the
        input is returned with a constant column.
-    2. For rows of repeated keys, find the first row with a ``min`` over a
-       sort struct, again partially aggregated, so a hot key costs no more
-       than any other.
-    3. Label every row against its key's first row; the repeated keys and
-       their first rows are broadcast when their count is under
-       ``broadcast_rows`` and shuffled otherwise (adaptive execution splits a
-       skewed key across tasks).
-    4. Rows equal to their key's first row are exact copies.  They are
-       collapsed into (row, copies) and re-emitted in bounded chunks, with
-       exactly one unflagged copy.
-
-    This costs one counted pass over the key column, which decides the
-    broadcast, and no full shuffle of the table unless many keys repeat.
+    2. For rows of repeated keys, count each distinct row, then take per key
+       the ``min`` of (sort struct, copies): the first row and its number of
+       exact copies.  Both aggregations are partial on the map side, so a
+       hot key or a flood of copies costs no more than any other.
+    3. Label every row against its key's first row and drop the copies of
+       the first row; the repeated keys and first rows are broadcast when
+       their count is under ``broadcast_rows`` and shuffled otherwise
+       (adaptive execution splits a skewed key across tasks).
+    4. Re-emit the copies of each first row from the small first-row table
+       in bounded chunks, with exactly one unflagged copy.
+
+    This costs a pass over the key column, which decides the broadcast, one
+    over the rows of repeated keys and one labeling pass, and no full
+    shuffle of the table unless many keys repeat.
     """
+    checkpoint_root(df.sparkSession)
     columns = list(df.columns)
     order = list(order_by) if order_by is not None else [c for c in columns if c != key]
-    rank = sort_key(order)
+    # The remaining columns break ties, so equal ranks mean identical rows.
+    full_order = order + [c for c in columns if c not in order]
+    rank = sort_key(full_order)
 
+    # Both intermediate tables are small next to the input (one row per
+    # repeated key) and each is used more than once, so they are written once
+    # to the checkpoint folder instead of being recomputed by every consumer.
     repeated = (
         df.groupBy(F.col(key).alias("_rk"))
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
         .select("_rk")
+        .checkpoint(eager=True)
     )
     n_repeated = repeated.count()
     if n_repeated == 0:
@@ -214,26 +225,39 @@ def flag_repeated_keys(df: DataFrame, key: str, order_by: Sequence[str] | None =
 
     repeated_side = F.broadcast(repeated) if small else repeated
     candidates = _null_safe_join(df, repeated_side, key, "_rk", "left_semi")
-    firsts = candidates.groupBy(F.col(key).alias("_fk")).agg(F.min(rank).alias("_first"))
-    firsts_side = F.broadcast(firsts) if small else firsts
-
-    labeled = _null_safe_join(df, firsts_side, key, "_fk", "left").withColumn("_rank", rank)
-    is_tied = F.col("_first").isNotNull() & (F.col("_rank") == F.col("_first"))
+    # Distinct rows of repeated keys with their copy counts, then per key the
+    # first row and how many exact copies of it there are.
+    distinct_rows = candidates.groupBy(F.col(key).alias("_fk"), rank.alias("_rank")).agg(
+        F.count(F.lit(1)).alias("_copies"))
+    firsts = (
+        distinct_rows.groupBy("_fk").agg(F.min(F.struct("_rank", "_copies")).alias("_best"))
+        .select("_fk", F.col("_best._rank").alias("_first"), F.col("_best._copies").alias("_copies"))
+        .checkpoint(eager=True)
+    )
+    firsts_side = F.broadcast(firsts.select("_fk", "_first")) if small else firsts.select("_fk", "_first")
 
-    others = labeled.where(~is_tied).select(*columns, F.col("_first").isNotNull().alias(flag))
+    # Every row except the copies of its key's first row: flagged when its key repeats.
+    labeled = _null_safe_join(df, firsts_side, key, "_fk", "left")
+    is_later = F.col("_first").isNotNull() & (rank > F.col("_first"))
+    others = labeled.where(F.col("_first").isNull() | is_later).select(*columns, is_later.alias(flag))
 
-    copies = labeled.where(is_tied).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # The copies of each first row, rebuilt from the first-row table in
+    # bounded chunks (a group of any size spreads over many tasks); exactly
+    # one copy per key is not flagged.
     last_chunk = F.floor((F.col("_copies") - F.lit(1)) / F.lit(COPY_CHUNK)).cast("long")
     chunks = (
-        copies.select(*columns, "_copies", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("_chunk"))
-        .repartition(*columns, "_chunk")
+        firsts.select("_fk", "_first", "_copies",
+                      F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("_chunk"))
+        .repartition("_fk", "_chunk")
     )
     chunk_size = F.least(F.lit(COPY_CHUNK).cast("long"),
                          F.col("_copies") - F.col("_chunk") * F.lit(COPY_CHUNK))
+    position = {c: i for i, c in enumerate(full_order)}
     copies_out = (
-        chunks.select(*columns, "_chunk",
+        chunks.select("_first", "_chunk",
                       F.explode(F.sequence(F.lit(1).cast("long"), chunk_size)).alias("_copy"))
-        .select(*columns, (~((F.col("_chunk") == 0) & (F.col("_copy") == 1))).alias(flag))
+        .select(*[F.col(f"_first.v{position[c]}").alias(c) for c in columns],
+                (~((F.col("_chunk") == 0) & (F.col("_copy") == 1))).alias(flag))
     )
     return others.unionByName(copies_out)
 

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from dispensary.functions.numeric import (
     TOTAL,
+    half_up_ratio,
     money_mean,
+    half_up_sql,
     money_mean_sql,
     money_sum,
     percent,
     percent_sql,
 )
 from dispensary.functions.time import month_text
+from dispensary.operators.sequences import previous_in_group
 from dispensary.operators.validation_sql import STAGED_VIEWS_SQL
 
 
@@ -172,7 +175,7 @@ def prescription_insurance_split(prescriptions: DataFrame) -> DataFrame:
     )
 
 
-def refill_gaps(prescriptions: DataFrame) -> DataFrame:
+def refill_gaps(prescriptions: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Days between consecutive filled fills of one drug for one customer, against the supply.
 
     Only fills with status ``Filled`` and a fill time take part.  Within each
@@ -182,13 +185,9 @@ def refill_gaps(prescriptions: DataFrame) -> DataFrame:
     """
     filled = prescriptions.where((F.col("status") == "Filled") & F.col("fill_date").isNotNull()).select(
         "rx_id", "customer_id", "drug_name", "fill_date", "days_supply")
-    w = Window.partitionBy("customer_id", "drug_name").orderBy("fill_date", "rx_id")
-    prev = filled.select(
-        "*",
-        F.lag("rx_id").over(w).alias("prev_rx_id"),
-        F.lag("fill_date").over(w).alias("prev_fill_date"),
-        F.lag("days_supply").over(w).alias("prev_days_supply"),
-    ).where(F.col("prev_rx_id").isNotNull())
+    prev = previous_in_group(filled, ["customer_id", "drug_name"], ["fill_date", "rx_id"],
+                             ["rx_id", "fill_date", "days_supply"], num_partitions=num_partitions)
+    prev = prev.where(F.col("prev_rx_id").isNotNull())
     days = F.datediff(F.to_date("fill_date"), F.to_date("prev_fill_date"))
     return prev.select(
         "rx_id", "customer_id", "drug_name", "prev_rx_id",
@@ -198,6 +197,33 @@ def refill_gaps(prescriptions: DataFrame) -> DataFrame:
     )
 
 
+def refill_adherence(prescriptions: DataFrame, threshold: str = "0.80") -> DataFrame:
+    """Proportion of days covered per customer and drug over their chain of filled fills.
+
+    For each customer and drug with at least two filled fills (with a time):
+    the period runs from the first fill's date to the last fill's date plus
+    its days of supply; ``pdc`` = days supplied before the last fill / days
+    from the first to the last fill, capped at 1 and rounded half-up to 2
+    places.  ``adherent`` is ``pdc >= threshold`` (0.80 is the usual mark).
+    One grouped aggregation, partial on the map side.
+    """
+    filled = prescriptions.where((F.col("status") == "Filled") & F.col("fill_date").isNotNull())
+    day = F.to_date("fill_date")
+    per_pair = filled.groupBy("customer_id", "drug_name").agg(
+        _n().alias("fills"),
+        F.min(day).alias("first_fill"),
+        F.max(F.struct(day.alias("d"), F.col("days_supply").alias("s"), F.col("rx_id").alias("r"))).alias("_last"),
+        F.sum("days_supply").cast("long").alias("_supplied"),
+    ).where(F.col("fills") >= 2)
+    span = F.datediff(F.col("_last.d"), F.col("first_fill"))
+    covered = F.col("_supplied") - F.col("_last.s")
+    ratio = half_up_ratio(F.least(covered, span), F.when(span > 0, span), scale=2)
+    return per_pair.select(
+        "customer_id", "drug_name", "fills", "first_fill", F.col("_last.d").alias("last_fill"),
+        span.alias("days_in_period"), covered.alias("days_supplied"),
+        ratio.alias("pdc"), (ratio >= F.lit(threshold).cast("decimal(3,2)")).alias("adherent"))
+
+
 # Reference SQL (DuckDB, over the raw tables registered under their names).
 
 _W = "WITH " + STAGED_VIEWS_SQL
@@ -304,3 +330,20 @@ SELECT rx_id, customer_id, drug_name, prev_rx_id,
        CAST(CAST(fill_date AS DATE) - CAST(prev_fill_date AS DATE) AS INTEGER) - prev_days_supply AS late_days
 FROM f WHERE prev_rx_id IS NOT NULL
 """
+
+REFILL_ADHERENCE_SQL = f"""{_W}, f AS (
+  SELECT customer_id, drug_name, CAST(fill_date AS DATE) AS d, days_supply, rx_id
+  FROM {_RX} WHERE status = 'Filled' AND fill_date IS NOT NULL),
+g AS (
+  SELECT customer_id, drug_name, count(*) AS fills, min(d) AS first_fill,
+         max({{'d': d, 's': days_supply, 'r': rx_id}}) AS last, CAST(sum(days_supply) AS BIGINT) AS supplied
+  FROM f GROUP BY customer_id, drug_name HAVING count(*) >= 2)
+SELECT customer_id, drug_name, fills, first_fill, last.d AS last_fill,
+       CAST(last.d - first_fill AS INTEGER) AS days_in_period, supplied - last.s AS days_supplied,
+       CASE WHEN last.d - first_fill > 0 THEN
+         {half_up_sql('least(supplied - last.s, last.d - first_fill)', 'last.d - first_fill', 2)} END AS pdc,
+       CASE WHEN last.d - first_fill > 0 THEN
+         {half_up_sql('least(supplied - last.s, last.d - first_fill)', 'last.d - first_fill', 2)} >= 0.80 END
+         AS adherent
+FROM g
+"""

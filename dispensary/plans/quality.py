@@ -150,6 +150,21 @@ def sale_total_reconciliation(sales: DataFrame, products: DataFrame) -> DataFram
     )
 
 
+def rejected_rows_by_store(annotated: Mapping[str, DataFrame]) -> DataFrame:
+    """Rejected sales, fills and inventory rows per store, table and rule.
+
+    Tells store managers which of their systems send bad rows.  ``store_id``
+    is the raw value (NULL and ``''`` included); a row with several codes
+    counts once under each rule.
+    """
+    codes = _stack([
+        annotated[t].select(F.lit(t).alias("table_name"), "store_id", F.explode("issues").alias("code"))
+        for t in ("sales_transactions", "prescription_fills", "inventory_levels") if t in annotated
+    ])
+    return codes.groupBy("store_id", "table_name", F.substring_index("code", ":", 1).alias("rule")).agg(
+        _n().alias("rejected_rows"))
+
+
 # Reference SQL (DuckDB, over the raw tables registered under their names).
 
 VALIDATION_COUNTS_SQL = "WITH c AS (" + " UNION ALL ".join(
@@ -193,3 +208,10 @@ SELECT transaction_id, quantity, unit_price, discount_pct, total_amount, expecte
        unit_price = catalog_unit_price AS price_matches_catalog
 FROM e
 """
+
+REJECTED_ROWS_BY_STORE_SQL = "WITH codes AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, store_id, unnest(issues) AS code FROM ({VALIDATE_SQL[t]})"
+    for t in ("sales_transactions", "prescription_fills", "inventory_levels")) + """)
+SELECT store_id, table_name, split_part(code, ':', 1) AS rule, count(*) AS rejected_rows
+FROM codes GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ reuse its exchanges.  Nothing is computed until a query's result is used.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,24 @@ class Staged:
                 self.raw(table), validators.SPECS[table], self.as_of, broadcast_rows=self.broadcast_rows)
         return self._valid[table]
 
+    def prepare(self, *tables: str, annotated: bool = False) -> "Staged":
+        """Build the staged (or annotated) frames of ``tables`` concurrently.
+
+        Building a frame runs the small jobs that find repeated keys; those of
+        different tables are independent, so they are submitted from threads
+        and share the cluster instead of queueing one table after another.
+        """
+        build = self.annotated if annotated else self.valid
+        todo = [t for t in dict.fromkeys(tables) if t not in (self._annotated if annotated else self._valid)]
+        if len(todo) > 1:
+            for table in todo:
+                self.raw(table)
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                list(pool.map(build, todo))
+        elif todo:
+            build(todo[0])
+        return self
+
     @property
     def stores(self) -> DataFrame:
         return self.valid("store_locations")

@@ -28,8 +28,13 @@ from dispensary.sources.tables import read_raw
 Clock = datetime | str | None
 
 
-def _staged(spark: SparkSession, source_dir: str, as_of: Clock) -> Staged:
-    return Staged.from_folder(spark, source_dir, as_of)
+SALES, STORES, PRODUCTS, CUSTOMERS, FILLS, STOCK = (
+    "sales_transactions", "store_locations", "products", "customers", "prescription_fills", "inventory_levels")
+
+
+def _staged(spark: SparkSession, source_dir: str, as_of: Clock, *tables: str, annotated: bool = False) -> Staged:
+    """Staged tables from ``source_dir``, with ``tables`` prepared concurrently."""
+    return Staged.from_folder(spark, source_dir, as_of).prepare(*tables, annotated=annotated)
 
 
 # Validation
@@ -66,19 +71,19 @@ def validate_inventory(spark: SparkSession, source_dir: str, as_of: Clock = None
 
 def validation_counts(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Extracted, valid and rejected rows per raw table and in total."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, *RAW_TABLES, annotated=True)
     return quality_plans.validation_counts({t: st.annotated(t) for t in RAW_TABLES})
 
 
 def issue_code_counts(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Failing rows and distinct offending values per table and rule."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, *RAW_TABLES, annotated=True)
     return quality_plans.issue_code_counts({t: st.annotated(t) for t in RAW_TABLES})
 
 
 def orphan_references(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Staged references to stores, products or customers that are not staged."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, *RAW_TABLES)
     return quality_plans.orphan_references({t: st.valid(t) for t in RAW_TABLES})
 
 
@@ -97,7 +102,7 @@ def flag_value_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sale_total_reconciliation(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Staged sales with recomputed totals and catalog prices."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, SALES, PRODUCTS)
     return quality_plans.sale_total_reconciliation(st.sales, st.products)
 
 
@@ -105,13 +110,13 @@ def sale_total_reconciliation(spark: SparkSession, source_dir: str, as_of: Clock
 
 def store_revenue_rank(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Stores ranked by staged sales revenue."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, SALES, STORES)
     return sales_plans.store_revenue_rank(st.sales, st.stores)
 
 
 def store_rank_in_region(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Store revenue ranks within each region."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, SALES, STORES)
     return sales_plans.store_rank_in_region(st.sales, st.stores)
 
 
@@ -122,7 +127,7 @@ def monthly_sales_trend(spark: SparkSession, source_dir: str, as_of: Clock = Non
 
 def top_categories(spark: SparkSession, source_dir: str, as_of: Clock = None, k: int = 5) -> DataFrame:
     """The top product categories by revenue."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, SALES, PRODUCTS)
     return sales_plans.top_categories(st.sales, st.products, k)
 
 
@@ -133,7 +138,7 @@ def payment_mix(spark: SparkSession, source_dir: str, as_of: Clock = None) -> Da
 
 def sales_by_store(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Dashboard extract of sales per store."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, SALES, STORES)
     return sales_plans.sales_by_store(st.sales, st.stores)
 
 
@@ -144,19 +149,19 @@ def monthly_sales(spark: SparkSession, source_dir: str, as_of: Clock = None) ->
 
 def revenue_by_state(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Revenue per state of the selling store."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, SALES, STORES)
     return sales_plans.revenue_by_state(st.sales, st.stores)
 
 
 def report_top_stores(spark: SparkSession, source_dir: str, as_of: Clock = None, k: int = 5) -> DataFrame:
     """Console report of the highest-revenue stores."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, SALES, STORES)
     return sales_plans.report_top_stores(st.sales, st.stores, k)
 
 
 def headline_kpis(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Total revenue and total prescriptions."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, SALES, FILLS)
     return sales_plans.headline_kpis(st.sales, st.prescriptions)
 
 
@@ -212,6 +217,17 @@ def prescription_insurance_split(spark: SparkSession, source_dir: str, as_of: Cl
     return pharmacy_plans.prescription_insurance_split(_staged(spark, source_dir, as_of).prescriptions)
 
 
+def refill_adherence(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
+    """Proportion of days covered by refills per customer and drug."""
+    return pharmacy_plans.refill_adherence(_staged(spark, source_dir, as_of).prescriptions)
+
+
+def rejected_rows_by_store(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
+    """Rejected sales, fills and inventory rows per store and rule."""
+    st = _staged(spark, source_dir, as_of, SALES, FILLS, STOCK, annotated=True)
+    return quality_plans.rejected_rows_by_store({t: st.annotated(t) for t in (SALES, FILLS, STOCK)})
+
+
 def refill_gap_analysis(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Days between refills against the previous fill's supply."""
     return pharmacy_plans.refill_gaps(_staged(spark, source_dir, as_of).prescriptions)
@@ -221,31 +237,31 @@ def refill_gap_analysis(spark: SparkSession, source_dir: str, as_of: Clock = Non
 
 def stockout_by_store(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Stockouts and low stock per store."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, STOCK, STORES)
     return inventory_plans.stockout_by_store(st.inventory, st.stores)
 
 
 def stockout_by_region(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Regions ranked by stockout rate."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, STOCK, STORES)
     return inventory_plans.stockout_by_region(st.inventory, st.stores)
 
 
 def report_region_stockouts(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Console report of stockouts per region."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, STOCK, STORES)
     return inventory_plans.report_region_stockouts(st.inventory, st.stores)
 
 
 def reorder_alerts(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Out-of-stock and low-stock products with stock cover."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, STOCK, PRODUCTS)
     return inventory_plans.reorder_alerts(st.inventory, st.products)
 
 
 def inventory_status(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Dashboard extract of every staged inventory row with names."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, STOCK, STORES, PRODUCTS)
     return inventory_plans.inventory_status(st.inventory, st.stores, st.products)
 
 
@@ -257,7 +273,7 @@ def inventory_stock_flags(spark: SparkSession, source_dir: str, as_of: Clock = N
 def store_product_grid(spark: SparkSession, source_dir: str, as_of: Clock = None,
                        snapshot_date: str = "2024-12-31") -> DataFrame:
     """Every staged store paired with every staged product."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, STORES, PRODUCTS)
     return inventory_plans.store_product_grid(st.stores, st.products, snapshot_date)
 
 
@@ -265,43 +281,43 @@ def store_product_grid(spark: SparkSession, source_dir: str, as_of: Clock = None
 
 def customer_lifetime_value(spark: SparkSession, source_dir: str, as_of: Clock = None, k: int = 20) -> DataFrame:
     """The customers with the highest spend."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, SALES, CUSTOMERS)
     return customer_plans.customer_lifetime_value(st.sales, st.customers, k)
 
 
 def loyalty_spend(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Loyalty members against non-members."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, SALES, CUSTOMERS)
     return customer_plans.loyalty_spend(st.sales, st.customers)
 
 
 def report_loyalty_spend(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Console report of spend by loyalty membership."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, SALES, CUSTOMERS)
     return customer_plans.report_loyalty_spend(st.sales, st.customers)
 
 
 def customer_loyalty(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Dashboard extract of buyers and revenue by loyalty flag, state and insurer."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, SALES, CUSTOMERS)
     return customer_plans.customer_loyalty(st.sales, st.customers)
 
 
 def approx_customer_loyalty(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """``customer_loyalty`` with estimated distinct buyers."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, SALES, CUSTOMERS)
     return customer_plans.approx_customer_loyalty(st.sales, st.customers)
 
 
 def customer_summary(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Purchases and fills per staged customer."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, CUSTOMERS, SALES, FILLS)
     return customer_plans.customer_summary(st.customers, st.sales, st.prescriptions)
 
 
 def store_scorecard(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Sales, fills and stock health per staged store."""
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, STORES, SALES, FILLS, STOCK)
     return store_plans.store_scorecard(st.stores, st.sales, st.prescriptions, st.inventory)
 
 
@@ -342,7 +358,7 @@ def export_dashboard_extracts(spark: SparkSession, source_dir: str, out_dir: str
     from dispensary.session import scratch_folder
 
     out_dir = out_dir or scratch_folder(spark, "extracts")
-    return run(spark, _staged(spark, source_dir, as_of), out_dir)
+    return run(spark, _staged(spark, source_dir, as_of, *RAW_TABLES), out_dir)
 
 
 def stockout_alerts(spark: SparkSession, source_dir: str, as_of: Clock = None,
@@ -350,7 +366,7 @@ def stockout_alerts(spark: SparkSession, source_dir: str, as_of: Clock = None,
     """Inventory-status rows that are out of stock (and low, if asked)."""
     from dispensary.operators.reorder import stockout_alerts as keep
 
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, STOCK, STORES, PRODUCTS)
     return keep(inventory_plans.inventory_status(st.inventory, st.stores, st.products), include_low_stock)
 
 
@@ -359,7 +375,7 @@ def reorder_recommendations(spark: SparkSession, source_dir: str, as_of: Clock =
     """Reorder recommendations for the prepared (out-of-stock) inventory rows."""
     from dispensary.jobs.reorder import reorder_plan
 
-    return reorder_plan(_staged(spark, source_dir, as_of), include_low_stock=include_low_stock)
+    return reorder_plan(_staged(spark, source_dir, as_of, STOCK, STORES, PRODUCTS), include_low_stock=include_low_stock)
 
 
 def reorder_flow(spark: SparkSession, source_dir: str, dataset_root: str | None = None,
@@ -369,7 +385,7 @@ def reorder_flow(spark: SparkSession, source_dir: str, dataset_root: str | None
     from dispensary.session import scratch_folder
 
     dataset_root = dataset_root or scratch_folder(spark, "datasets")
-    return run(spark, _staged(spark, source_dir, as_of), dataset_root)
+    return run(spark, _staged(spark, source_dir, as_of, STOCK, STORES, PRODUCTS), dataset_root)
 
 
 def current_inventory_merge(spark: SparkSession, source_dir: str, table_root: str | None = None,
@@ -450,5 +466,5 @@ def demand_forecast(spark: SparkSession, source_dir: str, as_of: Clock = None, a
     """Next-30-day unit forecast and suggested reorder per staged inventory row."""
     from dispensary.plans.forecast import demand_forecast as forecast
 
-    st = _staged(spark, source_dir, as_of)
+    st = _staged(spark, source_dir, as_of, SALES, STOCK)
     return forecast(st.sales, st.inventory, as_of, alpha, buckets)
