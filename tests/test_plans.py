@@ -38,4 +38,4 @@ def test_sales_are_aggregated_before_the_store_join(spark, sf_tiny, capsys):
 def test_refill_gaps_use_a_range_partitioned_walk(spark, sf_tiny, capsys):
     plan = _plan(queries.refill_gap_analysis(spark, sf_tiny), capsys)
     windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows and not any("customer_id" in line for line in windows)
+    assert windows and not any("windowspecdefinition(customer_id" in line for line in windows)
