@@ -40,6 +40,11 @@ class Staged:
         """Raw tables read from ``<source_dir>/<table>.parquet``."""
         return cls(lambda table: read_raw(spark, source_dir, table), as_of, broadcast_rows)
 
+    @classmethod
+    def from_staging_run(cls, spark: SparkSession, target: str, run_id: str | None = None) -> "StagedRun":
+        """The tables of a finished staging run (by default the latest), without validating again."""
+        return StagedRun(spark, target, run_id)
+
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
             self._raw[table] = self._load(table)
@@ -100,3 +105,50 @@ class Staged:
     @property
     def inventory(self) -> DataFrame:
         return self.valid("inventory_levels")
+
+
+class StagedRun(Staged):
+    """Staged and rejected tables read back from a finished staging run.
+
+    Analytic queries over the same data can share one run instead of each
+    validating the raw tables again: ``valid`` reads ``stg_<table>`` without
+    the load columns and ``annotated`` puts the staged rows (no issues) and
+    the rejected rows back together.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, run_id: str | None = None):
+        from dispensary.jobs import staging
+
+        run_id = run_id or staging.latest_run(spark, target)
+        if run_id is None:
+            raise FileNotFoundError(f"no finished staging run under {target}")
+        self._spark, self._target, self.run_id = spark, target, run_id
+        super().__init__(self._annotated_from_run)
+
+    def _annotated_from_run(self, table: str) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        valid = self.valid(table).withColumn("issues", F.array().cast("array<string>"))
+        return valid.unionByName(self._read("rejected", table))
+
+    def _read(self, kind: str, table: str) -> DataFrame:
+        from dispensary.jobs import staging
+
+        reader = staging.read_staged if kind == "stg" else staging.read_rejected
+        return reader(self._spark, self._target, table, self.run_id)
+
+    def raw(self, table: str) -> DataFrame:
+        raise NotImplementedError("a staging run keeps staged and rejected rows, not the raw tables")
+
+    def annotated(self, table: str) -> DataFrame:
+        if table not in self._annotated:
+            self._annotated[table] = self._annotated_from_run(table)
+        return self._annotated[table]
+
+    def valid(self, table: str) -> DataFrame:
+        if table not in self._valid:
+            self._valid[table] = self._read("stg", table).drop("etl_load_date", "etl_status")
+        return self._valid[table]
+
+    def prepare(self, *tables: str, annotated: bool = False) -> "StagedRun":
+        return self

@@ -68,7 +68,18 @@ def annotate_stream_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     seen = _earlier_batches(spark, root, SEEN_KEYS, batch_id, key_schema)
     if seen is None:
         return annotated
-    seen = seen.select(F.col(spec.key).alias("_seen_key"))
+    # Only earlier keys inside this batch's key range can match.  The range
+    # filter reaches the Parquet reader, whose row-group statistics skip the
+    # rest of the (sorted) key files; for ids that grow over time that is
+    # nearly all of the history.
+    bounds = batch.agg(F.min(spec.key).alias("lo"), F.max(spec.key).alias("hi"),
+                       F.count_if(F.col(spec.key).isNull()).alias("nulls")).first()
+    in_range = F.lit(False)
+    if bounds["lo"] is not None:
+        in_range = F.col(spec.key).between(bounds["lo"], bounds["hi"])
+    if bounds["nulls"]:
+        in_range = in_range | F.col(spec.key).isNull()
+    seen = seen.where(in_range).select(F.col(spec.key).alias("_seen_key"))
     known = annotated.join(seen, annotated[spec.key].eqNullSafe(seen["_seen_key"]), "left_semi")
     fresh = annotated.join(seen, annotated[spec.key].eqNullSafe(seen["_seen_key"]), "left_anti")
     dup = F.lit(spec.duplicate_code)
@@ -90,7 +101,8 @@ def stage_stream_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tab
             _batch_path(root, QUARANTINE, batch_id))
         if with_monthly:
             monthly_sales(staged).write.mode("overwrite").parquet(_batch_path(root, MONTHLY, batch_id))
-        batch.select(spec.key).distinct().write.mode("overwrite").parquet(_batch_path(root, SEEN_KEYS, batch_id))
+        (batch.select(spec.key).distinct().sortWithinPartitions(spec.key)
+         .write.mode("overwrite").parquet(_batch_path(root, SEEN_KEYS, batch_id)))
     finally:
         annotated.unpersist()
 

@@ -206,3 +206,15 @@ def test_stream_inventory_merge_matches_batch_merge(spark, odd_dir, scratch):
                                               max_files_per_trigger=1)
     batch = queries.current_inventory(spark, odd_dir)
     assert _rows(streamed) == _rows(batch)
+
+
+def test_queries_over_a_staging_run_match_queries_over_raw_tables(spark, odd_dir, scratch):
+    from dispensary.plans import quality, sales
+
+    queries.refresh_staging(spark, odd_dir, target=scratch)
+    run = Staged.from_staging_run(spark, scratch)
+    fresh = Staged.from_folder(spark, odd_dir)
+    assert _rows(sales.store_revenue_rank(run.sales, run.stores)) == \
+        _rows(sales.store_revenue_rank(fresh.sales, fresh.stores))
+    counts = quality.validation_counts({t: run.annotated(t) for t in RAW_TABLES})
+    assert _rows(counts) == _rows(quality.validation_counts({t: fresh.annotated(t) for t in RAW_TABLES}))
