@@ -184,8 +184,9 @@ def flag_repeated_keys(df: DataFrame, key: str, order_by: Sequence[str] | None =
     The plan avoids partitioning rows by key:
 
     1. Count rows per key with map-side partial aggregation and keep the keys
-       seen more than once.  If there are none, no row is flagged and the
-       input is returned with a constant column.
+       seen more than once, probing at most ``broadcast_rows + 1`` of them.
+       If there are none, no row is flagged and the input is returned with a
+       constant column.
     2. For rows of repeated keys, count each distinct row, then take per key
        the ``min`` of (sort struct, copies): the first row and its number of
        exact copies.  Both aggregations are partial on the map side, so a
@@ -208,27 +209,31 @@ def flag_repeated_keys(df: DataFrame, key: str, order_by: Sequence[str] | None =
     full_order = order + [c for c in columns if c not in order]
     rank = sort_key(full_order)
 
-    # Both intermediate tables are small next to the input (one row per
-    # repeated key) and each is used more than once, so they are written once
-    # to the checkpoint folder instead of being recomputed by every consumer.
     repeated = (
         df.groupBy(F.col(key).alias("_rk"))
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
         .select("_rk")
-        .checkpoint(eager=True)
     )
-    n_repeated = repeated.count()
-    if n_repeated == 0:
+    # One bounded probe decides the plan: no repeated key means nothing to
+    # flag; up to broadcast_rows keys are broadcast (they are exactly what a
+    # broadcast would ship); more are written once to the checkpoint folder
+    # and joined with a shuffle.
+    probe = repeated.limit(broadcast_rows + 1).collect()
+    if not probe:
         return df.withColumn(flag, F.lit(False))
-    small = n_repeated <= broadcast_rows
-
-    repeated_side = F.broadcast(repeated) if small else repeated
+    small = len(probe) <= broadcast_rows
+    if small:
+        repeated_side = F.broadcast(df.sparkSession.createDataFrame(probe, repeated.schema))
+    else:
+        repeated_side = repeated.checkpoint(eager=True)
     candidates = _null_safe_join(df, repeated_side, key, "_rk", "left_semi")
     # Distinct rows of repeated keys with their copy counts, then per key the
     # first row and how many exact copies of it there are.
     distinct_rows = candidates.groupBy(F.col(key).alias("_fk"), rank.alias("_rank")).agg(
         F.count(F.lit(1)).alias("_copies"))
+    # One row per repeated key, used twice below: written once to the
+    # checkpoint folder instead of being computed by each consumer.
     firsts = (
         distinct_rows.groupBy("_fk").agg(F.min(F.struct("_rank", "_copies")).alias("_best"))
         .select("_fk", F.col("_best._rank").alias("_first"), F.col("_best._copies").alias("_copies"))
