@@ -90,6 +90,22 @@ def issue_code_counts(annotated: Mapping[str, DataFrame]) -> DataFrame:
         F.sum("n").cast("long").alias("failed_rows"), _n().alias("distinct_values"))
 
 
+def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, key: str,
+                      exempt: tuple[str, ...] = ()) -> DataFrame:
+    """Values of ``child.column`` with no match in ``parent.key``, with their row counts.
+
+    NULL references and the ``exempt`` values pass; matching is exact.  The
+    child column is reduced to distinct values (partially aggregated) before
+    the anti-join, so a value referenced by many rows is one row here.
+    """
+    refs = child.where(F.col(column).isNotNull())
+    if exempt:
+        refs = refs.where(~F.col(column).isin(list(exempt)))
+    values = refs.groupBy(F.col(column).alias("orphan_value")).agg(_n().alias("orphan_rows"))
+    parents = parent.select(F.col(key).alias("orphan_value")).distinct()
+    return values.join(parents, "orphan_value", "left_anti")
+
+
 def orphan_references(staged: Mapping[str, DataFrame], guest: str = GUEST) -> DataFrame:
     """Staged child rows whose reference matches no staged parent row, per value.
 
@@ -98,13 +114,10 @@ def orphan_references(staged: Mapping[str, DataFrame], guest: str = GUEST) -> Da
     """
     frames = []
     for child, column, parent, key in RELATIONSHIPS:
-        refs = staged[child].where(F.col(column).isNotNull())
-        if child == "sales_transactions" and column == "customer_id":
-            refs = refs.where(F.col(column) != guest)
-        values = refs.groupBy(F.col(column).alias("orphan_value")).agg(_n().alias("orphan_rows"))
-        parents = staged[parent].select(F.col(key).alias("orphan_value")).distinct()
-        frames.append(values.join(parents, "orphan_value", "left_anti").select(
-            F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), "orphan_value", "orphan_rows"))
+        exempt = (guest,) if (child, column) == ("sales_transactions", "customer_id") else ()
+        orphans = check_foreign_key(staged[child], column, staged[parent], key, exempt)
+        frames.append(orphans.select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
+                                     "orphan_value", "orphan_rows"))
     return _stack(frames)
 
 
