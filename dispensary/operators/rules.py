@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,123 +33,165 @@ BROADCAST_ROWS = 100_000
 COPY_CHUNK = 1_000_000
 
 
+Expr = Column | str
+
+
+def sql_name(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_literal(value) -> str:
+    """A Python value as a Spark SQL literal."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value.strftime('%Y-%m-%d %H:%M:%S.%f')}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    return str(value)
+
+
+def _column(expr: Expr) -> Column:
+    return F.expr(expr) if isinstance(expr, str) else expr
+
+
 @dataclass(frozen=True)
 class Rule:
     """One row rule.
 
     ``failed`` is true when the row breaks the rule; NULL counts as passing.
     When ``value`` is given the issue text carries it as ``CODE:<value>``,
-    with ``None`` for NULL.
+    with ``None`` for NULL.  Both are Spark SQL text (what the built-in checks
+    produce, so a whole rule set becomes one expression) or a ``Column``.
     """
 
     code: str
-    failed: Column
-    value: Column | None = None
+    failed: Expr
+    value: Expr | None = None
+
+    def _is_text(self) -> bool:
+        return isinstance(self.failed, str) and (self.value is None or isinstance(self.value, str))
+
+    def fired_sql(self) -> str:
+        return f"coalesce(({self.failed}), false)"
+
+    def issue_sql(self) -> str:
+        if self.value is None:
+            text = sql_literal(self.code)
+        else:
+            text = f"concat({sql_literal(self.code + ':')}, coalesce(CAST(({self.value}) AS STRING), 'None'))"
+        return f"CASE WHEN {self.fired_sql()} THEN {text} END"
 
     def fired(self) -> Column:
+        if isinstance(self.failed, str):
+            return F.expr(self.fired_sql())
         return F.coalesce(self.failed, F.lit(False))
 
     def issue(self) -> Column:
+        if self._is_text():
+            return F.expr(self.issue_sql())
         if self.value is None:
             text = F.lit(self.code)
         else:
-            text = F.concat(F.lit(self.code + ":"), F.coalesce(self.value.cast("string"), F.lit("None")))
+            text = F.concat(F.lit(self.code + ":"), F.coalesce(_column(self.value).cast("string"), F.lit("None")))
         return F.when(self.fired(), text)
 
 
-def _c(col: Column | str) -> Column:
-    return F.col(col) if isinstance(col, str) else col
-
-
-def is_missing(col: Column | str) -> Column:
+def is_missing(col: str) -> str:
     """NULL or the empty string; a blank ``' '`` is present."""
-    return F.coalesce(_c(col), F.lit("")) == F.lit("")
+    return f"coalesce({sql_name(col)}, '') = ''"
 
 
 def check_duplicate(code: str, flag: str = REPEAT_FLAG) -> Rule:
     """Fails on every occurrence of a key after the first (see flag_repeated_keys)."""
-    return Rule(code, F.col(flag))
+    return Rule(code, sql_name(flag))
 
 
-def check_required(col: Column | str, code: str) -> Rule:
+def check_required(col: str, code: str) -> Rule:
     """Fails on NULL or ``''``."""
     return Rule(code, is_missing(col))
 
 
-def check_domain(col: Column | str, allowed: Sequence, code: str) -> Rule:
+def check_domain(col: str, allowed: Sequence, code: str) -> Rule:
     """Fails on values outside ``allowed``, NULL included; the code carries the value."""
-    c = _c(col)
-    return Rule(code, ~F.coalesce(c.isin(list(allowed)), F.lit(False)), value=c)
+    c = sql_name(col)
+    values = ", ".join(sql_literal(v) for v in allowed)
+    return Rule(code, f"NOT coalesce({c} IN ({values}), false)", value=c)
 
 
-def check_lower_bound(col: Column | str, bound, code: str, strict: bool = True) -> Rule:
+def check_lower_bound(col: str, bound, code: str, strict: bool = True) -> Rule:
     """Fails on NULL and on values ``<= bound`` (``strict``) or ``< bound``."""
-    c = _c(col)
-    below = c <= F.lit(bound) if strict else c < F.lit(bound)
-    return Rule(code, c.isNull() | below)
+    c = sql_name(col)
+    return Rule(code, f"{c} IS NULL OR {c} {'<=' if strict else '<'} {sql_literal(bound)}")
 
 
-def check_range(col: Column | str, lo, hi, code: str) -> Rule:
+def check_range(col: str, lo, hi, code: str) -> Rule:
     """Fails on values outside ``[lo, hi]``; NULL passes."""
-    c = _c(col)
-    return Rule(code, (c < F.lit(lo)) | (c > F.lit(hi)))
+    c = sql_name(col)
+    return Rule(code, f"{c} < {sql_literal(lo)} OR {c} > {sql_literal(hi)}")
 
 
-def check_column_order(smaller: Column | str, larger: Column | str, code: str,
-                       allow_equal: bool) -> Rule:
+def check_column_order(smaller: str, larger: str, code: str, allow_equal: bool) -> Rule:
     """Fails when both columns are non-NULL and non-zero and ``smaller`` is not below ``larger``.
 
     With ``allow_equal`` equality passes (copay may equal retail); without it
     equality fails (cost may not equal price).
     """
-    a, b = _c(smaller), _c(larger)
-    wrong = a > b if allow_equal else a >= b
-    return Rule(code, (a != F.lit(0)) & (b != F.lit(0)) & wrong)
+    a, b = sql_name(smaller), sql_name(larger)
+    return Rule(code, f"{a} <> 0 AND {b} <> 0 AND {a} {'>' if allow_equal else '>='} {b}")
 
 
-def check_not_future(col: Column | str, as_of: Column, code: str) -> Rule:
+def check_not_future(col: str, as_of: datetime, code: str) -> Rule:
     """Fails on times after ``as_of``; NULL passes."""
-    return Rule(code, _c(col) > as_of)
+    return Rule(code, f"{sql_name(col)} > {sql_literal(as_of)}")
 
 
-def age_in_years(birth: Column | str, as_of_day: Column) -> Column:
+def age_in_years(birth: str, as_of_day: date) -> str:
     """Whole years of 365 days from ``birth`` to ``as_of_day``."""
-    return F.floor(F.datediff(as_of_day, _c(birth)) / F.lit(365))
+    return f"floor(datediff({sql_literal(as_of_day)}, {sql_name(birth)}) / 365)"
 
 
-def check_age(col: Column | str, as_of_day: Column, underage_code: str, invalid_code: str,
+def check_age(col: str, as_of_day: date, underage_code: str, invalid_code: str,
               missing_code: str, lo: int = 18, hi: int = 120) -> list[Rule]:
     """Under ``lo`` years (future births too), over ``hi`` years, and missing."""
-    c = _c(col)
-    age = age_in_years(c, as_of_day)
+    age = age_in_years(col, as_of_day)
     return [
-        Rule(underage_code, age < F.lit(lo)),
-        Rule(invalid_code, age > F.lit(hi)),
-        Rule(missing_code, c.isNull()),
+        Rule(underage_code, f"{age} < {lo}"),
+        Rule(invalid_code, f"{age} > {hi}"),
+        Rule(missing_code, f"{sql_name(col)} IS NULL"),
     ]
 
 
-def check_id_format(col: Column | str, prefix: str, length: int, code: str) -> Rule:
+def check_id_format(col: str, prefix: str, length: int, code: str) -> Rule:
     """Fails unless the id starts with ``prefix`` (case-sensitive) and has ``length`` characters.
 
     NULL passes; digits are not checked.
     """
-    c = _c(col)
-    return Rule(code, ~(c.startswith(prefix) & (F.length(c) == F.lit(length))), value=c)
+    c = sql_name(col)
+    return Rule(code, f"NOT (startswith({c}, {sql_literal(prefix)}) AND char_length({c}) = {length})", value=c)
 
 
-def check_flag(col: Column | str, code: str) -> Rule:
+def check_flag(col: str, code: str) -> Rule:
     """Fails unless the value is exactly ``Y`` or ``N``."""
     return check_domain(col, ("Y", "N"), code)
 
 
 def issues_column(rules: Sequence[Rule]) -> Column:
     """All failed codes of a row, in rule order; empty when the row passes."""
+    if all(r._is_text() for r in rules):
+        return F.expr("array_compact(array(" + ", ".join(r.issue_sql() for r in rules) + "))")
     return F.array_compact(F.array(*[r.issue() for r in rules]))
 
 
 def any_failed(rules: Sequence[Rule]) -> Column:
     """True when at least one rule fails."""
+    if all(isinstance(r.failed, str) for r in rules):
+        return F.expr(" OR ".join(r.fired_sql() for r in rules) or "false")
     out = F.lit(False)
     for r in rules:
         out = out | r.fired()
@@ -161,10 +204,8 @@ def sort_key(columns: Sequence[str]) -> Column:
     Each column contributes an is-NULL flag (false sorts first) and its value.
     Text compares by code point (UTF-8 bytes), numbers and times by value.
     """
-    fields = []
-    for i, c in enumerate(columns):
-        fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
-    return F.struct(*fields)
+    fields = ", ".join(f"isnull({sql_name(c)}) AS n{i}, {sql_name(c)} AS v{i}" for i, c in enumerate(columns))
+    return F.expr(f"struct({fields})")
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, key: str, right_key: str, how: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dispensary import schemas
-from dispensary.functions.time import as_of_date, as_of_timestamp
+from dispensary.functions.time import as_of_timestamp, as_of_value
 from dispensary.operators.rules import (
     BROADCAST_ROWS,
     REPEAT_FLAG,
@@ -73,7 +73,7 @@ def _product_rules(as_of) -> list[Rule]:
 def _customer_rules(as_of) -> list[Rule]:
     return [
         check_required("customer_id", "NULL_CUSTOMER_ID"),
-        *check_age("date_of_birth", as_of_date(as_of), "UNDERAGE_CUSTOMER", "INVALID_AGE",
+        *check_age("date_of_birth", as_of_value(as_of).date(), "UNDERAGE_CUSTOMER", "INVALID_AGE",
                    "NULL_DATE_OF_BIRTH"),
         check_domain("gender", schemas.GENDERS, "INVALID_GENDER"),
         check_domain("insurance_provider", schemas.INSURERS, "INVALID_INSURANCE"),
@@ -88,7 +88,7 @@ def _sale_rules(as_of) -> list[Rule]:
         check_lower_bound("quantity", 0, "INVALID_QUANTITY", strict=True),
         check_lower_bound("unit_price", 0, "INVALID_PRICE", strict=True),
         check_lower_bound("total_amount", 0, "INVALID_TOTAL_AMOUNT", strict=False),
-        check_not_future("transaction_date", as_of_timestamp(as_of), "FUTURE_TRANSACTION_DATE"),
+        check_not_future("transaction_date", as_of_value(as_of), "FUTURE_TRANSACTION_DATE"),
         check_domain("payment_method", schemas.PAYMENTS, "INVALID_PAYMENT"),
         check_range("discount_pct", 0, 1, "INVALID_DISCOUNT"),
     ]
@@ -100,7 +100,7 @@ def _prescription_rules(as_of) -> list[Rule]:
         check_required("store_id", "NULL_STORE_ID"),
         check_required("customer_id", "NULL_CUSTOMER_ID"),
         check_required("drug_name", "NULL_DRUG_NAME"),
-        check_not_future("fill_date", as_of_timestamp(as_of), "FUTURE_FILL_DATE"),
+        check_not_future("fill_date", as_of_value(as_of), "FUTURE_FILL_DATE"),
         check_domain("days_supply", schemas.DAYS_SUPPLY, "INVALID_DAYS_SUPPLY"),
         check_lower_bound("copay_amount", 0, "NEGATIVE_COPAY", strict=False),
         check_lower_bound("retail_price", 0, "INVALID_RETAIL_PRICE", strict=True),
