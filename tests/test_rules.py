@@ -153,3 +153,20 @@ def test_unique_keys_need_no_join(spark, capsys):
     flagged.explain()
     assert "Join" not in capsys.readouterr().out
     assert not any(r["_repeated_key"] for r in flagged.collect())
+
+
+def test_hot_null_key_matches_a_window_brute_force(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    # A third of the rows share the NULL key; a few keys repeat with copies.
+    rows = [(None, f"name {i % 97}", i % 5) for i in range(300)]
+    rows += [(f"K{i % 250}", f"name {i % 3}", i % 2) for i in range(600)]
+    rows += [("K7", "name 1", 1)] * 4
+    df = spark.createDataFrame(rows, "k string, name string, n int")
+    w = Window.partitionBy("k").orderBy(F.col("name").asc_nulls_last(), F.col("n").asc_nulls_last())
+    want = sorted(map(tuple, df.select("*", (F.row_number().over(w) > 1).alias("_repeated_key")).collect()),
+                  key=repr)
+    for limit in (100_000, 0):
+        got = sorted(map(tuple, flag_repeated_keys(df, "k", broadcast_rows=limit).collect()), key=repr)
+        assert got == want
