@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispensary.functions.keys import inventory_key
-from dispensary.functions.numeric import half_up_ratio, percent, percent_sql, ratio_order_key
+from dispensary.functions.numeric import half_up_ratio, half_up_sql, percent, percent_sql, ratio_order_key
 from dispensary.operators.rules import sort_key
 from dispensary.operators.validation_sql import STAGED_VIEWS_SQL, VALIDATE_INVENTORY_SQL
 from dispensary.schemas import INVENTORY
@@ -180,6 +180,26 @@ def merge_candidates(annotated_inventory: DataFrame) -> DataFrame:
     return annotated_inventory.where(only_dup).drop("issues")
 
 
+def category_stock_turnover(inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Per store and product category: stock on hand against units sold in the last 30 days.
+
+    ``turnover_30d`` = units sold / units on hand and ``cover_periods`` =
+    units on hand / units sold (in 30-day periods), both half-up to 2 places
+    and NULL when the divisor is 0.  Rows whose product is not in the staged
+    catalog are left out.
+    """
+    joined = inventory.select("store_id", "product_id", "quantity_on_hand", "units_sold_30d").join(
+        products.select("product_id", "category"), "product_id")
+    per = joined.groupBy("store_id", "category").agg(
+        _n().alias("products"),
+        F.sum("quantity_on_hand").cast("long").alias("units_on_hand"),
+        F.coalesce(F.sum("units_sold_30d"), F.lit(0)).cast("long").alias("units_sold_30d"))
+    return per.select(
+        "store_id", "category", "products", "units_on_hand", "units_sold_30d",
+        half_up_ratio(F.col("units_sold_30d"), F.col("units_on_hand"), scale=2).alias("turnover_30d"),
+        half_up_ratio(F.col("units_on_hand"), F.col("units_sold_30d"), scale=2).alias("cover_periods"))
+
+
 # Reference SQL (DuckDB, over the raw tables registered under their names).
 
 _W = "WITH " + STAGED_VIEWS_SQL
@@ -267,3 +287,14 @@ SELECT inventory_id, store_id, product_id, snapshot_date, quantity_on_hand, reor
        reorder_quantity, units_sold_30d, units_received_30d, stockout_flag, low_stock_flag, last_restocked
 FROM r WHERE pick = 1
 """
+
+CATEGORY_STOCK_TURNOVER_SQL = f"""{_W}, g AS (
+  SELECT i.store_id, p.category, count(*) AS products, CAST(sum(i.quantity_on_hand) AS BIGINT) AS on_hand,
+         CAST(coalesce(sum(i.units_sold_30d), 0) AS BIGINT) AS sold
+  FROM stg_inventory_levels i JOIN stg_products p ON i.product_id = p.product_id
+  GROUP BY i.store_id, p.category)
+SELECT store_id, category, products, on_hand AS units_on_hand, sold AS units_sold_30d,
+       {half_up_sql('sold', 'on_hand', 2)} AS turnover_30d,
+       {half_up_sql('on_hand', 'sold', 2)} AS cover_periods
+FROM g
+"""

@@ -224,6 +224,23 @@ def refill_adherence(prescriptions: DataFrame, threshold: str = "0.80") -> DataF
         ratio.alias("pdc"), (ratio >= F.lit(threshold).cast("decimal(3,2)")).alias("adherent"))
 
 
+def insurer_copay_trend(prescriptions: DataFrame) -> DataFrame:
+    """Per insurer and fill month: fills, average copay, average insurer share and retail value.
+
+    The insurer share is retail − copay.  NULL months (fills without a time)
+    form their own row, after every month.
+    """
+    share = F.col("retail_price") - F.col("copay_amount")
+    return (
+        prescriptions.groupBy("insurance_provider", month_text(F.col("fill_date")).alias("fill_month")).agg(
+            _n().alias("total_fills"),
+            _mean("copay_amount").alias("avg_copay"),
+            money_mean(F.sum(share), F.count(share)).alias("avg_insurance_share"),
+            money_sum("retail_price").alias("total_retail_value"))
+        .orderBy(F.col("insurance_provider").asc_nulls_last(), F.col("fill_month").asc_nulls_last())
+    )
+
+
 # Reference SQL (DuckDB, over the raw tables registered under their names).
 
 _W = "WITH " + STAGED_VIEWS_SQL
@@ -347,3 +364,10 @@ SELECT customer_id, drug_name, fills, first_fill, last.d AS last_fill,
          AS adherent
 FROM g
 """
+
+INSURER_COPAY_TREND_SQL = f"""{_W}
+SELECT insurance_provider, strftime(fill_date, '%Y-%m') AS fill_month, count(*) AS total_fills,
+       {_mean_sql('copay_amount')} AS avg_copay, {_mean_sql('retail_price - copay_amount')} AS avg_insurance_share,
+       CAST(sum(retail_price) AS DECIMAL(20,2)) AS total_retail_value
+FROM {_RX} GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST
+"""

@@ -228,6 +228,17 @@ def rejected_rows_by_store(spark: SparkSession, source_dir: str, as_of: Clock =
     return quality_plans.rejected_rows_by_store({t: st.annotated(t) for t in (SALES, FILLS, STOCK)})
 
 
+def insurer_copay_trend(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
+    """Monthly copay and insurer share per insurer."""
+    return pharmacy_plans.insurer_copay_trend(_staged(spark, source_dir, as_of).prescriptions)
+
+
+def category_stock_turnover(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
+    """Stock on hand against 30-day sales per store and category."""
+    st = _staged(spark, source_dir, as_of, STOCK, PRODUCTS)
+    return inventory_plans.category_stock_turnover(st.inventory, st.products)
+
+
 def refill_gap_analysis(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Days between refills against the previous fill's supply."""
     return pharmacy_plans.refill_gaps(_staged(spark, source_dir, as_of).prescriptions)
