@@ -23,6 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
@@ -87,7 +88,13 @@ def stage_table(raw: DataFrame, table: str, folder: str, as_of=None,
 
 def append_run_audit(spark: SparkSession, counts: DataFrame, target: str, run_id: str,
                      started_at: datetime, finished_at: datetime) -> DataFrame:
-    """Append one audit row per table of a finished run; earlier rows are never rewritten."""
+    """Append one audit row per table of a finished run; earlier rows are never rewritten.
+
+    A run already in the history is not appended again, so retrying the end
+    of a run leaves one set of rows.
+    """
+    if _audited(spark, target, run_id):
+        return read_audit(spark, target)
     rows = counts.select(
         F.lit(run_id).alias("run_id"), "table_name", "extracted", "valid", "rejected",
         F.lit(started_at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(TimestampNTZType()).alias("started_at"),
@@ -127,9 +134,20 @@ def refresh_staging(spark: SparkSession, raw: Mapping[str, DataFrame] | Callable
     return counts
 
 
+def _audited(spark: SparkSession, target: str, run_id: str) -> bool:
+    try:
+        return bool(read_audit(spark, target).where(F.col("run_id") == run_id).limit(1).collect())
+    except AnalysisException:
+        return False
+
+
 def latest_run(spark: SparkSession, target: str) -> str | None:
     """Id of the most recently finished run, or None before the first one."""
-    latest = read_audit(spark, target).orderBy(F.col("finished_at").desc(), F.col("run_id").desc()).limit(1).collect()
+    try:
+        audit = read_audit(spark, target)
+    except AnalysisException:
+        return None
+    latest = audit.orderBy(F.col("finished_at").desc(), F.col("run_id").desc()).limit(1).collect()
     return latest[0]["run_id"] if latest else None
 
 

@@ -218,3 +218,13 @@ def test_queries_over_a_staging_run_match_queries_over_raw_tables(spark, odd_dir
         _rows(sales.store_revenue_rank(fresh.sales, fresh.stores))
     counts = quality.validation_counts({t: run.annotated(t) for t in RAW_TABLES})
     assert _rows(counts) == _rows(quality.validation_counts({t: fresh.annotated(t) for t in RAW_TABLES}))
+
+
+def test_audit_append_is_idempotent_per_run(spark, scratch):
+    counts = spark.createDataFrame([(t, 3, 2, 1) for t in RAW_TABLES], staging_jobs.COUNTS_SCHEMA)
+    assert staging_jobs.latest_run(spark, scratch) is None
+    when = staging_jobs.utc_now()
+    staging_jobs.append_run_audit(spark, counts, scratch, "r1", when, when)
+    history = staging_jobs.append_run_audit(spark, counts, scratch, "r1", when, when)
+    assert history.count() == len(RAW_TABLES)
+    assert staging_jobs.latest_run(spark, scratch) == "r1"
