@@ -9,7 +9,8 @@ written per batch.
 Exactly once: every output of batch ``b`` (staged rows, quarantined rows,
 the batch's keys and its monthly totals) is written to its own ``batch=b``
 folder with overwrite, and batch ``b`` only reads keys of batches below
-``b``.  When a restarted query replays a batch from its checkpoint it
+``b`` (from a compacted table per finished epoch of batches plus the
+per-batch folders of the current epoch).  When a restarted query replays a batch from its checkpoint it
 rewrites the same folders with the same rows, so nothing is lost or
 doubled.  Late rows (old event times) are staged like any other; no
 watermark drops them.
@@ -33,8 +34,15 @@ from dispensary.schemas import RAW_SCHEMAS
 STAGED = "staged"
 QUARANTINE = "quarantine"
 SEEN_KEYS = "seen_keys"
+SEEN_KEYS_COMPACTED = "seen_keys_compacted"
 MONTHLY = "monthly_totals"
 
+# Micro-batches per epoch of the seen-keys table.  The keys of each finished
+# epoch are folded into one sorted compacted table, so a batch reads that
+# table plus at most one epoch of per-batch folders, however long the stream
+# has run.
+KEYS_EPOCH = 100
+
 
 def read_table_stream(spark: SparkSession, source_dir: str, table: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,22 +58,72 @@ def _batch_path(root: str, name: str, batch_id: int) -> str:
     return os.path.join(root, name, f"batch={batch_id}")
 
 
-def _earlier_batches(spark: SparkSession, root: str, name: str, batch_id: int, schema) -> DataFrame | None:
-    path = os.path.join(root, name)
+def _keys_path(root: str, batch_id: int, epoch: int) -> str:
+    return os.path.join(root, SEEN_KEYS, f"epoch={batch_id // epoch}", f"batch={batch_id}")
+
+
+def _compacted_path(root: str, upto: int) -> str:
+    return os.path.join(root, SEEN_KEYS_COMPACTED, f"upto={upto}")
+
+
+def _compacted_marker(root: str, upto: int) -> str:
+    return os.path.join(root, SEEN_KEYS_COMPACTED + "_done", f"upto={upto}")
+
+
+def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        earlier = spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
-    return earlier.where(F.col("batch") < batch_id).drop("batch")
+
+
+def _compacted_keys(spark: SparkSession, root: str, key: str, upto: int, epoch: int) -> DataFrame | None:
+    """Every key of batches below ``upto`` (a multiple of ``epoch``), compacting on first use.
+
+    The compacted table for ``upto`` is built from the one before it and the
+    per-batch folders of the epoch in between; it depends only on batches
+    below ``upto``, so building it again after a restart gives the same rows.
+    """
+    if upto == 0:
+        return None
+    schema = f"{key} string"
+    # The marker is written after the compacted table, so a table cut short by
+    # a crash is never used: it is rebuilt instead.
+    if _read_or_none(spark, _compacted_marker(root, upto), "upto long") is not None:
+        return spark.read.schema(schema).parquet(_compacted_path(root, upto))
+    parts = [_compacted_keys(spark, root, key, upto - epoch, epoch),
+             _read_or_none(spark, os.path.join(root, SEEN_KEYS, f"epoch={(upto - epoch) // epoch}"), schema)]
+    parts = [p.select(key) for p in parts if p is not None]
+    if not parts:
+        return None
+    keys = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    (keys.distinct().repartitionByRange(key).sortWithinPartitions(key)
+     .write.mode("overwrite").parquet(_compacted_path(root, upto)))
+    spark.createDataFrame([(upto,)], "upto long").write.mode("overwrite").parquet(_compacted_marker(root, upto))
+    return spark.read.schema(schema).parquet(_compacted_path(root, upto))
+
+
+def _seen_keys(spark: SparkSession, root: str, key: str, batch_id: int, epoch: int) -> DataFrame | None:
+    """Keys of all batches before ``batch_id``: the compacted table plus this epoch's batches."""
+    start = batch_id - batch_id % epoch
+    parts = [_compacted_keys(spark, root, key, start, epoch)]
+    current = _read_or_none(spark, os.path.join(root, SEEN_KEYS, f"epoch={batch_id // epoch}"),
+                            f"{key} string, batch int")
+    if current is not None:
+        parts.append(current.where(F.col("batch") < batch_id).select(key))
+    parts = [p for p in parts if p is not None]
+    if not parts:
+        return None
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def annotate_stream_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, root: str,
-                          as_of=None, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                          as_of=None, broadcast_rows: int = BROADCAST_ROWS,
+                          keys_epoch: int = KEYS_EPOCH) -> DataFrame:
     """The batch with its ``issues``; keys seen in earlier batches are duplicates too."""
     spec = validators.SPECS[table]
     annotated = validators.validate(batch, spec, as_of, broadcast_rows=broadcast_rows)
-    key_schema = f"{spec.key} string, batch int"
-    seen = _earlier_batches(spark, root, SEEN_KEYS, batch_id, key_schema)
+    seen = _seen_keys(spark, root, spec.key, batch_id, keys_epoch)
     if seen is None:
         return annotated
     # Only earlier keys inside this batch's key range can match.  The range
@@ -90,10 +148,11 @@ def annotate_stream_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
 
 
 def stage_stream_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, root: str,
-                       as_of=None, with_monthly: bool = False) -> None:
+                       as_of=None, with_monthly: bool = False, keys_epoch: int = KEYS_EPOCH) -> None:
     """Validate one micro-batch and write its staged, quarantined and key outputs (idempotent)."""
     spec = validators.SPECS[table]
-    annotated = annotate_stream_batch(spark, batch, batch_id, table, root, as_of).persist()
+    annotated = annotate_stream_batch(spark, batch, batch_id, table, root, as_of,
+                                      keys_epoch=keys_epoch).persist()
     try:
         staged = validators.with_load_columns(annotated.where(F.size("issues") == 0).drop("issues"), as_of)
         staged.write.mode("overwrite").parquet(_batch_path(root, STAGED, batch_id))
@@ -102,18 +161,20 @@ def stage_stream_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tab
         if with_monthly:
             monthly_sales(staged).write.mode("overwrite").parquet(_batch_path(root, MONTHLY, batch_id))
         (batch.select(spec.key).distinct().sortWithinPartitions(spec.key)
-         .write.mode("overwrite").parquet(_batch_path(root, SEEN_KEYS, batch_id)))
+         .write.mode("overwrite").parquet(_keys_path(root, batch_id, keys_epoch)))
     finally:
         annotated.unpersist()
 
 
 def start_staging_stream(spark: SparkSession, source_dir: str, table: str, root: str, checkpoint: str,
                          as_of: datetime | str | None = None, available_now: bool = True,
-                         max_files_per_trigger: int | None = None, with_monthly: bool = False) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None, with_monthly: bool = False,
+                         keys_epoch: int = KEYS_EPOCH) -> StreamingQuery:
     """Start staging ``table`` continuously into ``root``; the query resumes from ``checkpoint``."""
     stream = read_table_stream(spark, source_dir, table, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: stage_stream_batch(spark, batch, batch_id, table, root, as_of, with_monthly))
+        lambda batch, batch_id: stage_stream_batch(spark, batch, batch_id, table, root, as_of, with_monthly,
+                                                   keys_epoch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

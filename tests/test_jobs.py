@@ -160,14 +160,15 @@ def test_stream_staging_in_one_batch_equals_batch_staging(spark, odd_dir, scratc
     assert _rows(staged) == _rows(Staged.from_folder(spark, odd_dir).sales)
 
 
-def test_stream_restart_loses_and_doubles_nothing(spark, odd_dir, scratch):
+@pytest.mark.parametrize("keys_epoch", [100, 2])
+def test_stream_restart_loses_and_doubles_nothing(spark, odd_dir, scratch, keys_epoch):
     files = os.path.join(scratch, "files")
     os.makedirs(files)
-    _split_table(odd_dir, "sales_transactions", files, 4)
+    _split_table(odd_dir, "sales_transactions", files, 5)
     # Uninterrupted: one file per micro-batch.
     full = os.path.join(scratch, "full")
     start_staging_stream(spark, files, "sales_transactions", full, full + "-ck",
-                         max_files_per_trigger=1).awaitTermination()
+                         max_files_per_trigger=1, keys_epoch=keys_epoch).awaitTermination()
     # Interrupted: the first two files, then a restart from the checkpoint sees all four.
     partial_files = os.path.join(scratch, "partial_files")
     os.makedirs(partial_files)
@@ -176,12 +177,12 @@ def test_stream_restart_loses_and_doubles_nothing(spark, odd_dir, scratch):
                 os.path.join(partial_files, f"sales_transactions_{i}.parquet"))
     resumed = os.path.join(scratch, "resumed")
     start_staging_stream(spark, partial_files, "sales_transactions", resumed, resumed + "-ck",
-                         max_files_per_trigger=1).awaitTermination()
-    for i in range(2, 4):
+                         max_files_per_trigger=1, keys_epoch=keys_epoch).awaitTermination()
+    for i in range(2, 5):
         os.link(os.path.join(files, f"sales_transactions_{i}.parquet"),
                 os.path.join(partial_files, f"sales_transactions_{i}.parquet"))
     start_staging_stream(spark, partial_files, "sales_transactions", resumed, resumed + "-ck",
-                         max_files_per_trigger=1).awaitTermination()
+                         max_files_per_trigger=1, keys_epoch=keys_epoch).awaitTermination()
     assert _rows(read_stream_staged(spark, resumed, "sales_transactions")) == \
         _rows(read_stream_staged(spark, full, "sales_transactions"))
     staged = read_stream_staged(spark, full, "sales_transactions")
