@@ -106,19 +106,38 @@ def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, key: str
     return values.join(parents, "orphan_value", "left_anti")
 
 
+def _tagged(df: DataFrame, tagged_columns: list[tuple[int, str]]) -> DataFrame:
+    """``(rel, value)`` rows: each listed column of ``df`` tagged with its relationship number."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(rel).alias("rel"), F.col(c).alias("value"))
+                                for rel, c in tagged_columns]))
+    return df.select(pairs.alias("p")).select("p.rel", "p.value")
+
+
 def orphan_references(staged: Mapping[str, DataFrame], guest: str = GUEST) -> DataFrame:
     """Staged child rows whose reference matches no staged parent row, per value.
 
     NULL references and the sales sentinel ``guest`` are exempt; matching is
-    exact.
+    exact.  Each child table is read once for all of its references and each
+    parent table once for all relationships that point at it: references
+    become (relationship, value) pairs, counted with partial aggregation and
+    anti-joined with the tagged parent keys.
     """
-    frames = []
-    for child, column, parent, key in RELATIONSHIPS:
-        exempt = (guest,) if (child, column) == ("sales_transactions", "customer_id") else ()
-        orphans = check_foreign_key(staged[child], column, staged[parent], key, exempt)
-        frames.append(orphans.select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
-                                     "orphan_value", "orphan_rows"))
-    return _stack(frames)
+    by_child: dict[str, list[tuple[int, str]]] = {}
+    by_parent: dict[str, list[tuple[int, str]]] = {}
+    for rel, (child, column, parent, key) in enumerate(RELATIONSHIPS):
+        by_child.setdefault(child, []).append((rel, column))
+        by_parent.setdefault(parent, []).append((rel, key))
+    refs = _stack([_tagged(staged[child], cols) for child, cols in by_child.items()])
+    exempt_rel = [rel for rel, (child, column, _, _) in enumerate(RELATIONSHIPS)
+                  if (child, column) == ("sales_transactions", "customer_id")]
+    refs = refs.where(F.col("value").isNotNull() & ~(F.col("rel").isin(exempt_rel) & (F.col("value") == guest)))
+    counted = refs.groupBy("rel", "value").agg(_n().alias("orphan_rows"))
+    parents = _stack([_tagged(staged[parent], keys) for parent, keys in by_parent.items()]).distinct()
+    orphans = counted.join(parents, ["rel", "value"], "left_anti")
+    child_of = F.element_at(F.array(*[F.lit(r[0]) for r in RELATIONSHIPS]), F.col("rel") + 1)
+    column_of = F.element_at(F.array(*[F.lit(r[1]) for r in RELATIONSHIPS]), F.col("rel") + 1)
+    return orphans.select(child_of.alias("child_table"), column_of.alias("child_column"),
+                          F.col("value").alias("orphan_value"), "orphan_rows")
 
 
 def id_format_audit(raw: Mapping[str, DataFrame]) -> DataFrame:
