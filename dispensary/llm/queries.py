@@ -13,9 +13,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensary.llm import bpe, language, mixing, simhash, substring
+from dispensary.llm import (bpe, chat, language, mixing, neighbours, simhash, substring, token_counts, topk,
+                            urls)
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+URL_RULES = [("org/", urls.ALLOW), ("example.org/es/", urls.BLOCK), ("example.org/en/1", urls.BLOCK),
+             ("com/fr/", urls.ALLOW), ("com/de/", urls.BLOCK)]
+QUERY_STEP = 50  # vectors whose id is a multiple of this are looked up among all others
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +75,36 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the group of near duplicates it belongs to."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours by cosine of every fiftieth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0))
+
+
+def best_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth vector with others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return topk.top_products(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each crawled page, judged by its URL."""
+    return urls.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def tokens_per_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every line of every document, encoded as part of the whole."""
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), default_vocabulary())
+
+
+def conversation_digests(records: DataFrame) -> DataFrame:
+    """Digests of each conversation's turns and of its text under the loss mask, both read back from the formatted text."""
+    formatted = chat.format_conversations(records)
+    read = formatted.select("conv_id", chat.read_turns(F.col("formatted")).alias("turns"), "formatted",
+                            chat.read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+                       F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
