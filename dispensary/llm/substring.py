@@ -5,6 +5,9 @@ of a corpus is costly, so the search goes level by level: windows of a short
 length are compared first, only those found at another place too are extended
 to twice that length, and so on up to the full length.
 
+Spans of windows travel as one integer, the first window's place in the high
+half and the last one's in the low half, as most of what is shuffled is spans.
+
 At the short lengths a full window is represented by the smallest hash among
 the short windows in it.  Equal full windows choose the same one, so where
 that is found nowhere else, the full window isn't either.
@@ -24,6 +27,7 @@ from pyspark.sql import Window
 WINDOW_WORDS = 35
 SHORTEST_WORDS = 16
 BATCH_WORDS = 400_000
+LOW_HALF = (1 << 32) - 1
 
 
 def levels(window: int, shortest: int = SHORTEST_WORDS) -> list[int]:
@@ -63,14 +67,14 @@ def _first_of_runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _sightings(docs: list[tuple[int, list[bytes], list[dict] | None]], window: int, length: int,
+def _sightings(docs: list[tuple[int, list[bytes], list[int] | None]], window: int, length: int,
                group: int) -> dict[str, np.ndarray | list]:
     """What some documents tell about their windows of ``length`` words.
 
-    A sighting holds the windows ``start`` to ``stop`` of a document, all with
-    the same smallest hash ``key`` among their windows of ``group`` words, and
-    the ``hashes`` to compare under that key.  Windows that these documents
-    hold twice are known to repeat and have no hashes; each of them is
+    A sighting holds the ``span`` of some windows of a document, all with the
+    same smallest hash ``key`` among their windows of ``group`` words, and at
+    the full length the ``hashes`` to compare under that key.  Windows that
+    these documents hold twice are ``known`` to repeat; each of them is
     reported once more without a document, for documents elsewhere.
     """
     counts = np.array([len(words) for _, words, _ in docs])
@@ -81,9 +85,9 @@ def _sightings(docs: list[tuple[int, list[bytes], list[dict] | None]], window: i
     owner = np.repeat(np.arange(len(docs)), counts)
     alive = np.zeros(len(words) + 1, dtype=np.int64)
     for begin, count, (_, _, spans) in zip(begins, counts, docs):
-        for span in [{"start": 0, "stop": count - window}] if spans is None else spans:
-            alive[begin + span["start"]] += 1
-            alive[begin + span["stop"] + 1] -= 1
+        for span in [int(count) - window] if spans is None else spans:
+            alive[begin + (span >> 32)] += 1
+            alive[begin + (span & LOW_HALF) + 1] -= 1
     at = np.flatnonzero(np.cumsum(alive)[:-1] > 0)
     grams = window_hashes(words, group)
     place = lowest_places(grams, window - group + 1)[at]
@@ -100,7 +104,9 @@ def _sightings(docs: list[tuple[int, list[bytes], list[dict] | None]], window: i
     told = np.zeros(len(at), dtype=bool)
     told[where[often > 1]] = True
     row_keys = np.array([row for row, _, _ in docs], dtype=np.int64)
-    out: dict[str, list] = {"key": [], "row": [], "start": [], "stop": [], "hashes": []}
+    out: dict[str, list] = {"key": [], "row": [], "span": [], "known": []}
+    if length == window:
+        out["hashes"] = []
     for chosen, known, named in ((~twice, False, True), (twice, True, True), (told, False, False)):
         i = np.flatnonzero(chosen)
         if not len(i):
@@ -112,11 +118,11 @@ def _sightings(docs: list[tuple[int, list[bytes], list[dict] | None]], window: i
         rows = row_keys[doc]
         out["key"].append(rows if known else keys[i[first]].view(np.int64))
         out["row"].append(pa.array(rows, mask=np.full(len(rows), not named)))
-        out["start"].append((at[i[first]] - begins[doc]).astype(np.int32))
-        out["stop"].append((stop[i[last]] - begins[doc]).astype(np.int32))
-        values = full[i].view(np.int64)
-        out["hashes"].append(pa.nulls(len(first), pa.list_(pa.int64())) if known else pa.ListArray.from_arrays(
-            pa.array(np.append(first, len(i)).astype(np.int32)), pa.array(values)))
+        out["span"].append((at[i[first]] - begins[doc] << 32) + stop[i[last]] - begins[doc])
+        out["known"].append(np.full(len(first), known))
+        if length == window:
+            out["hashes"].append(pa.nulls(len(first), pa.list_(pa.int64())) if known else pa.ListArray.from_arrays(
+                pa.array(np.append(first, len(i)).astype(np.int32)), pa.array(full[i].view(np.int64))))
     return out
 
 
@@ -146,17 +152,21 @@ def _repeated(docs: DataFrame, window: int, length: int, group: int) -> DataFram
             for k in range(len(columns["key"])):
                 yield pa.RecordBatch.from_pydict({name: columns[name][k] for name in columns})
 
-    seen = docs.mapInArrow(sightings, "key long, row long, start int, stop int, hashes array<long>")
-    each = seen.repartition("key").select("key", "row", "start", "stop", F.posexplode_outer("hashes").alias("i", "hash"))
-    known = F.col("hash").isNull()
-    counted = each.withColumn("n", F.count("*").over(Window.partitionBy("key", "hash")))
-    begin = F.when(known | F.lit(length < window), F.col("start")).otherwise(F.col("start") + F.col("i"))
-    end = F.when(known | F.lit(length < window), F.col("stop")).otherwise(F.col("start") + F.col("i"))
-    # All windows of one sighting share words, so those that repeat cover one stretch.
-    stretches = (counted.where(F.col("row").isNotNull() & (known | (F.col("n") > 1)))
-                 .groupBy("key", "row", "start", "stop").agg(F.min(begin).alias("from"), F.max(end).alias("to")))
-    return stretches.groupBy("row").agg(F.collect_list(F.struct(F.col("from").alias("start"),
-                                                                F.col("to").alias("stop"))).alias("spans"))
+    hashes = ", hashes array<long>" if length == window else ""
+    seen = docs.mapInArrow(sightings, f"key long, row long, span long, known boolean{hashes}")
+    repeats = F.col("row").isNotNull() & (F.col("known") | (F.col("n") > 1))
+    if length < window:
+        found = seen.withColumn("n", F.count("*").over(Window.partitionBy("key", "known"))).where(repeats)
+    else:
+        each = seen.repartition("key").select("key", "row", "span", "known", F.posexplode_outer("hashes").alias("i", "hash"))
+        counted = each.withColumn("n", F.count("*").over(Window.partitionBy("key", "hash"))).where(repeats)
+        start = F.shiftright("span", 32)
+        first = F.min(F.when(F.col("known"), start).otherwise(start + F.col("i")))
+        last = F.max(F.when(F.col("known"), F.col("span").bitwiseAND(F.lit(LOW_HALF))).otherwise(start + F.col("i")))
+        # All windows of one sighting share words, so those that repeat cover one stretch.
+        found = counted.groupBy("key", "row", "span").agg((F.shiftleft(first, 32) + last).alias("found")).select(
+            "row", F.col("found").alias("span"))
+    return found.groupBy("row").agg(F.collect_list("span").alias("spans"))
 
 
 def _without(texts: pa.Array, spans: pa.Array, window: int) -> pa.Array:
@@ -166,7 +176,7 @@ def _without(texts: pa.Array, spans: pa.Array, window: int) -> pa.Array:
         words = (text or b"").split()
         keep = np.ones(len(words), dtype=bool)
         for span in covered or ():
-            keep[span["start"]:span["stop"] + window] = False
+            keep[span >> 32:(span & LOW_HALF) + window] = False
         counts.append(len(words))
         removed.append(int(len(words) - keep.sum()))
         kept.append(b" ".join([words[i] for i in np.flatnonzero(keep)] if covered else words).decode("utf-8"))
