@@ -12,6 +12,7 @@ A sequence of tokens whose neighbours all pass is the one that merging gives.
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -40,6 +41,7 @@ class Codec:
         self.ranks = {base64.b64decode(token): int(rank)
                       for token, rank in (line.split() for line in vocabulary.splitlines() if line.strip())}
         self.token_bytes = {rank: token for token, rank in self.ranks.items()}
+        self.sizes = {rank: len(token) for rank, token in self.token_bytes.items()}
         self.shorter: dict[int, int] = {}
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
@@ -103,34 +105,48 @@ class Codec:
             if longest[last - end] < 0:  # the first match reported for a byte is the longest
                 longest[last - end] = rank
         tokens: list[int] = []
-        dead = bytearray(len(piece) + 1)
-        at, token = 0, longest[0]
-        while at < len(piece):
-            while token >= 0 and (dead[at + len(self.token_bytes[token])]
-                                  or tokens and not self.may_follow(tokens[-1], token)):
-                token = self.shorter[token]
+        sizes, shorter, neighbours = self.sizes, self.shorter, self.neighbours
+        dead: set[int] = set()
+        at, before, token = 0, -1, longest[0]
+        while at <= last:
+            while token >= 0:
+                after = at + sizes[token]
+                if after not in dead:
+                    fits = True if before < 0 else neighbours.get((before, token))
+                    if fits or fits is None and self.may_follow(before, token):
+                        break
+                token = shorter[token]
             if token >= 0:
                 tokens.append(token)
-                at += len(self.token_bytes[token])
-                token = longest[at] if at < len(piece) else -1
+                at, before = after, token
+                token = longest[at] if at <= last else -1
             else:
-                dead[at] = 1
+                dead.add(at)
                 token = tokens.pop()
-                at -= len(self.token_bytes[token])
+                at -= sizes[token]
+                before = tokens[-1] if tokens else -1
         return tokens
 
 
 class _Pieces(dict):
-    """Token ids of pieces as packed 32-bit integers, filled as pieces turn up and emptied when full."""
+    """Token ids of pieces as packed 32-bit integers, filled as pieces turn up.
 
-    def __init__(self, codec: Codec, most: int = 300_000) -> None:
+    When it is full, its contents become the older half, from which pieces
+    that turn up again come back.
+    """
+
+    def __init__(self, codec: Codec, most: int = 400_000) -> None:
         super().__init__()
         self.codec, self.most = codec, most
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self.codec.encode_piece(piece.encode("utf-8")), dtype=np.int32).tobytes()
+        packed = self.older.get(piece)
+        if packed is None:
+            packed = array("i", self.codec.encode_piece(piece.encode("utf-8"))).tobytes()
         if len(piece) <= 64:
             if len(self) >= self.most:
+                self.older = dict(self)
                 self.clear()
             self[piece] = packed
         return packed
@@ -148,6 +164,26 @@ def _splitter(vocabulary: bytes, pattern: str):
     return lambda text: b"".join(map(pieces.__getitem__, find(text)))
 
 
+@lru_cache(maxsize=2)
+def _token_reader(vocabulary: bytes):
+    """A function that gives the bytes of an array of ids, copied from one array of all tokens."""
+    token_bytes = _codec(vocabulary).token_bytes
+    sizes = np.zeros(max(token_bytes) + 1, dtype=np.int64)
+    sizes[list(token_bytes)] = [len(token) for token in token_bytes.values()]
+    begins = np.cumsum(sizes) - sizes
+    everything = np.frombuffer(b"".join(token_bytes[rank] for rank in sorted(token_bytes)), dtype=np.uint8)
+
+    def read(ids: np.ndarray) -> bytes:
+        size = sizes[ids]
+        if (size == 0).any():
+            raise ValueError("a token id is not in the vocabulary")
+        # Each byte's place in its token's bytes, and so in the array of all.
+        shift = begins[ids] - (np.cumsum(size) - size)
+        return everything[np.arange(size.sum()) + np.repeat(shift, size)].tobytes()
+
+    return read
+
+
 def encode_texts(texts: pa.Array, vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> pa.Array:
     """Token ids of each text; a null text has none."""
     encode = _splitter(vocabulary, pattern)
@@ -184,10 +220,9 @@ def decode(docs: DataFrame, vocabulary: bytes, ids: str = "ids", decoded: str =
 
     @F.arrow_udf("binary")
     def token_text(lists: pa.Array) -> pa.Array:
-        token_bytes = _codec(shared.value).token_bytes.__getitem__
+        text_of = _token_reader(shared.value)
         offsets = np.concatenate(([0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
-        parts = lists.flatten().to_numpy(zero_copy_only=False)
-        return pa.array([b"".join(map(token_bytes, parts[a:b].tolist())) for a, b in zip(offsets, offsets[1:])],
-                        type=pa.binary())
+        tokens = lists.flatten().to_numpy(zero_copy_only=False)
+        return pa.array([text_of(tokens[a:b]) for a, b in zip(offsets, offsets[1:])], type=pa.binary())
 
     return docs.withColumn(decoded, token_text(F.col(ids)))
