@@ -208,15 +208,18 @@ def sample_texts(labelled: DataFrame, id: str = "doc_id", text: str = "text", la
     """At most ``per_language`` whole texts of each language, chosen by a hash of the id.
 
     Texts over ``longest`` characters aren't used for training.  So at most
-    ``per_language * longest`` characters a language reach the Spark driver.
+    ``per_language * longest`` characters a language reach the Spark driver,
+    and a count for each language.
     """
     usable = labelled.where(F.col(language).isNotNull() & (F.length(F.trim(text)) > 0) & (F.length(text) <= longest))
-    found = usable.groupBy(F.col(language).alias("name")).agg(F.count("*").alias("n"))
-    dice = (F.pmod(F.xxhash64(F.lit(7), F.col(id)), F.lit(1 << 30)) / (1 << 30))
+    names = usable.groupBy(F.col(language).alias("name")).agg(F.count("*").alias("n")).collect()
+    if not names:
+        return {}
     # A share of each language that holds a few more than needed, so that ranking sees few rows.
-    drawn = (usable.join(found, F.col(language) == F.col("name"))
-             .where(dice * F.col("n") < 2 * per_language + 20)
-             .select("name", F.col(text).alias("text"), dice.alias("dice")))
+    shares = F.create_map(*[F.lit(x) for r in names for x in (r["name"], (2 * per_language + 20) / r["n"])])
+    dice = (F.pmod(F.xxhash64(F.lit(7), F.col(id)), F.lit(1 << 30)) / (1 << 30))
+    drawn = usable.where(dice < shares[F.col(language)]).select(
+        F.col(language).alias("name"), F.col(text).alias("text"), dice.alias("dice"))
     ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("name").orderBy("dice", "text")))
     texts: dict[str, list[str]] = {}
     for row in ranked.where(F.col("rank") <= per_language).orderBy("name", "rank").toLocalIterator():
