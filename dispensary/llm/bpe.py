@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dispensary.llm.words import values
+
 # Pieces of text that are encoded separately.  White space is the Unicode property, as Python's \s has four more.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -135,7 +137,7 @@ class _Pieces(dict):
     that turn up again come back.
     """
 
-    def __init__(self, codec: Codec, most: int = 400_000) -> None:
+    def __init__(self, codec: Codec, most: int = 120_000) -> None:
         super().__init__()
         self.codec, self.most = codec, most
         self.older: dict[str, bytes] = {}
@@ -187,11 +189,26 @@ def _token_reader(vocabulary: bytes):
 def encode_texts(texts: pa.Array, vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> pa.Array:
     """Token ids of each text; a null text has none."""
     encode = _splitter(vocabulary, pattern)
-    packed = [encode(text) if text else b"" for text in texts.to_pylist()]
-    offsets = np.zeros(len(packed) + 1, dtype=np.int64)
-    np.cumsum([len(ids) // 4 for ids in packed], out=offsets[1:])
-    ids = pa.array(np.frombuffer(b"".join(packed), dtype=np.int32))
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), ids)
+    packed, ends = bytearray(), [0]
+    for text in values(texts):
+        if text:
+            packed += encode(text)
+        ends.append(len(packed) // 4)
+    ids = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(packed)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+
+
+def decode_ids(lists: pa.Array, vocabulary: bytes) -> pa.Array:
+    """The bytes that each list of token ids stands for; none for a null list."""
+    text_of = _token_reader(vocabulary)
+    offsets = np.concatenate(([0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
+    tokens = lists.flatten().to_numpy(zero_copy_only=False)
+    decoded, ends = bytearray(), [0]
+    for a, b in zip(offsets, offsets[1:]):
+        decoded += text_of(tokens[a:b])
+        ends.append(len(decoded))
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.array(ends, pa.int32()).buffers()[1],
+                                                           pa.py_buffer(decoded)])
 
 
 def encode(docs: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "ids",
@@ -220,9 +237,21 @@ def decode(docs: DataFrame, vocabulary: bytes, ids: str = "ids", decoded: str =
 
     @F.arrow_udf("binary")
     def token_text(lists: pa.Array) -> pa.Array:
-        text_of = _token_reader(shared.value)
-        offsets = np.concatenate(([0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
-        tokens = lists.flatten().to_numpy(zero_copy_only=False)
-        return pa.array([text_of(tokens[a:b]) for a, b in zip(offsets, offsets[1:])], type=pa.binary())
+        return decode_ids(lists, shared.value)
 
     return docs.withColumn(decoded, token_text(F.col(ids)))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "ids",
+                      decoded: str = "decoded", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``docs`` with what ``encode`` and then ``decode`` add, in one pass that holds the vocabulary once a task."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        lists = encode_texts(texts, shared.value, pattern)
+        return pa.StructArray.from_arrays([lists, decode_ids(lists, shared.value)], ["ids", "decoded"])
+
+    columns = [c for c in docs.columns if c not in (ids, decoded)]
+    return (docs.withColumn("_both", both.asNondeterministic()(F.col(text)))
+            .select(*columns, F.col("_both.ids").alias(ids), F.col("_both.decoded").alias(decoded)))

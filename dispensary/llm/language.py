@@ -110,26 +110,24 @@ class Models:
             total[todo[hit]] -= self.backoffs[length - 1][place[hit]]
 
     def judge(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Language, score and acceptance of each text."""
+        """Language, score and acceptance of each of some texts."""
         languages, scores, accepted = [], np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
-        for at in range(0, len(texts), 64):
-            part = texts[at:at + 64]
-            chars, ends = characters(part)
-            begins = np.concatenate(([0], ends[:-1]))
-            costs = self.costs(chars)
-            costs[begins] = 0  # the leading space says nothing
-            sums = np.add.reduceat(costs, begins, axis=0, dtype=np.float64)
-            letters = np.add.reduceat((chars != SPACE).astype(np.int64), begins)
-            lengths = np.maximum(ends - begins - 1, 1)
-            entropy = sums / lengths[:, None]
-            best = entropy.argmin(axis=1)
-            odds = np.exp(entropy.min(axis=1)[:, None] - entropy)
-            for i, n in enumerate(letters):
-                languages.append(self.languages[best[i]] if n else UNKNOWN)
-                if n:
-                    scores[at + i] = 1 / odds[i].sum()
-                    mean, deviation = self.usual[best[i]] if self.usual is not None else (np.inf, 0.0)
-                    accepted[at + i] = entropy[i, best[i]] <= mean + self.margin + SPREAD * deviation / np.sqrt(lengths[i])
+        chars, ends = characters(texts)
+        begins = np.concatenate(([0], ends[:-1]))
+        costs = self.costs(chars)
+        costs[begins] = 0  # the leading space says nothing
+        sums = np.add.reduceat(costs, begins, axis=0, dtype=np.float64)
+        letters = np.add.reduceat((chars != SPACE).astype(np.int64), begins)
+        lengths = np.maximum(ends - begins - 1, 1)
+        entropy = sums / lengths[:, None]
+        best = entropy.argmin(axis=1)
+        odds = np.exp(entropy.min(axis=1)[:, None] - entropy)
+        for i, n in enumerate(letters):
+            languages.append(self.languages[best[i]] if n else UNKNOWN)
+            if n:
+                scores[i] = 1 / odds[i].sum()
+                mean, deviation = self.usual[best[i]] if self.usual is not None else (np.inf, 0.0)
+                accepted[i] = entropy[i, best[i]] <= mean + self.margin + SPREAD * deviation / np.sqrt(lengths[i])
         return languages, scores, accepted
 
 
@@ -240,11 +238,13 @@ def identify(docs: DataFrame, models: Models, text: str = "text") -> DataFrame:
     @F.arrow_udf("struct<lang_pred:string,score:double,accepted:boolean>")
     def judged(texts: pa.Array) -> pa.Array:
         names, scores, accepted = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
-        if shared.value.languages:
-            names, scores, accepted = shared.value.judge(texts.to_pylist())
+        for at in range(0, len(texts) if shared.value.languages else 0, 64):
+            part = slice(at, at + 64)
+            names[part], scores[part], accepted[part] = shared.value.judge(texts[part].to_pylist())
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores), pa.array(accepted)],
                                           ["lang_pred", "score", "accepted"])
 
     columns = [c for c in docs.columns if c not in ("lang_pred", "score", "accepted")]
-    return (docs.withColumn("_judged", judged(F.col(text)))
+    # Not deterministic for the planner, so that a filter on the result doesn't judge again.
+    return (docs.withColumn("_judged", judged.asNondeterministic()(F.col(text)))
             .select(*columns, "_judged.lang_pred", "_judged.score", "_judged.accepted"))

@@ -33,11 +33,10 @@ def default_vocabulary() -> bytes:
 
 def token_digests(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of the text they decode to."""
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary)
-    counted = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                             F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "ids")
-    return (bpe.decode(counted, vocabulary)
-            .select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")))
+    coded = bpe.encode_and_decode(docs.select("doc_id", "text"), vocabulary)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispensary.llm.components import component_labels
+from dispensary.llm.words import values
 from dispensary.session import checkpoint_root
 
 SHINGLE_WORDS, MAX_BITS, HASH_SEED, BITS = 3, 3, 42, 64
@@ -40,7 +41,7 @@ def fingerprint(text: Column, shingle: int = SHINGLE_WORDS) -> Column:
     """The 64-bit fingerprint of a text column as a long; 0 for a null text."""
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([text_fingerprint(t or b"", shingle) for t in texts.cast(pa.binary()).to_pylist()], pa.int64())
+        return pa.array([text_fingerprint(t or b"", shingle) for t in values(texts.cast(pa.binary()))], pa.int64())
 
     return fingerprints(text)
 

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from dispensary.llm.words import values
+
 WINDOW_WORDS = 35
 SHORTEST_WORDS = 16
 BATCH_WORDS = 400_000
@@ -172,7 +174,7 @@ def _repeated(docs: DataFrame, window: int, length: int, group: int) -> DataFram
 def _without(texts: pa.Array, spans: pa.Array, window: int) -> pa.Array:
     """Words, removed words and remaining text of each document."""
     counts, removed, kept = [], [], []
-    for text, covered in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist()):
+    for text, covered in zip(values(texts.cast(pa.binary())), values(spans)):
         words = (text or b"").split()
         keep = np.ones(len(words), dtype=bool)
         for span in covered or ():

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispensary.llm import bpe
+from dispensary.llm.words import values
 
 
 @lru_cache(maxsize=2)
@@ -63,7 +64,7 @@ def count_tokens(docs: DataFrame, vocabulary: bytes, id: str = "doc_id", text: s
         lengths = _token_lengths(shared.value)
         offsets, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
         out = []
-        for i, document in enumerate(texts.cast(pa.binary()).to_pylist()):
+        for i, document in enumerate(values(texts.cast(pa.binary()))):
             document = document or b""
             if given:
                 spans = given[0][i].as_py() or []

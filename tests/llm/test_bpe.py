@@ -33,6 +33,7 @@ def test_same_ids_as_merging_and_exact_round_trip(spark, vocabulary):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     rows = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()
     assert len(rows) == len(texts)
+    assert sorted(rows, key=lambda r: r.doc_id) == sorted(bpe.encode_and_decode(docs, vocabulary).select("doc_id", "text", "ids", "decoded").collect(), key=lambda r: r.doc_id)
     for row in rows:
         assert list(row.ids) == merged.encode_ordinary(texts[row.doc_id] or "")
         assert bytes(row.decoded) == (texts[row.doc_id] or "").encode()
