@@ -201,23 +201,31 @@ def refill_adherence(prescriptions: DataFrame, threshold: str = "0.80") -> DataF
     """Proportion of days covered per customer and drug over their chain of filled fills.
 
     For each customer and drug with at least two filled fills (with a time):
-    the period runs from the first fill's date to the last fill's date plus
-    its days of supply; ``pdc`` = days supplied before the last fill / days
-    from the first to the last fill, capped at 1 and rounded half-up to 2
-    places.  ``adherent`` is ``pdc >= threshold`` (0.80 is the usual mark).
-    One grouped aggregation, partial on the map side.
+    the period runs from the first fill's date to the last fill's date.  A day
+    is uncovered if all supply filled before it is used up, so the uncovered
+    days are the most by which any fill came after its predecessors' supply;
+    supply left over counts for later days, but not for a gap before it.
+    ``pdc`` is the share of covered days, rounded half-up to 2 places, and
+    ``adherent`` is ``pdc >= threshold`` (0.80 is the usual mark).
     """
     filled = prescriptions.where((F.col("status") == "Filled") & F.col("fill_date").isNotNull())
-    day = F.to_date("fill_date")
-    per_pair = filled.groupBy("customer_id", "drug_name").agg(
+    pair = Window.partitionBy("customer_id", "drug_name")
+    earlier = pair.orderBy("_day", "rx_id").rowsBetween(Window.unboundedPreceding, -1)
+    fills = filled.select("customer_id", "drug_name", "days_supply", "rx_id", F.to_date("fill_date").alias("_day"))
+    fills = fills.withColumn("_before", F.coalesce(F.sum("days_supply").over(earlier), F.lit(0)))
+    # Days counted from a fixed date, as the first fill is known only after the aggregation.
+    late = F.unix_date("_day") - F.col("_before")
+    per_pair = fills.groupBy("customer_id", "drug_name").agg(
         _n().alias("fills"),
-        F.min(day).alias("first_fill"),
-        F.max(F.struct(day.alias("d"), F.col("days_supply").alias("s"), F.col("rx_id").alias("r"))).alias("_last"),
+        F.min("_day").alias("first_fill"),
+        F.max(F.struct(F.col("_day").alias("d"), F.col("days_supply").alias("s"), F.col("rx_id").alias("r"))).alias("_last"),
         F.sum("days_supply").cast("long").alias("_supplied"),
+        F.max(late).alias("_latest"),
     ).where(F.col("fills") >= 2)
     span = F.datediff(F.col("_last.d"), F.col("first_fill"))
     covered = F.col("_supplied") - F.col("_last.s")
-    ratio = half_up_ratio(F.least(covered, span), F.when(span > 0, span), scale=2)
+    uncovered = F.greatest(F.col("_latest") - F.unix_date("first_fill"), F.lit(0))
+    ratio = half_up_ratio(span - uncovered, F.when(span > 0, span), scale=2)
     return per_pair.select(
         "customer_id", "drug_name", "fills", "first_fill", F.col("_last.d").alias("last_fill"),
         span.alias("days_in_period"), covered.alias("days_supplied"),
@@ -351,17 +359,22 @@ FROM f WHERE prev_rx_id IS NOT NULL
 REFILL_ADHERENCE_SQL = f"""{_W}, f AS (
   SELECT customer_id, drug_name, CAST(fill_date AS DATE) AS d, days_supply, rx_id
   FROM {_RX} WHERE status = 'Filled' AND fill_date IS NOT NULL),
+e AS (
+  SELECT *, d - min(d) OVER (PARTITION BY customer_id, drug_name)
+            - coalesce(sum(days_supply) OVER (PARTITION BY customer_id, drug_name ORDER BY d, rx_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS late
+  FROM f),
 g AS (
   SELECT customer_id, drug_name, count(*) AS fills, min(d) AS first_fill,
-         max({{'d': d, 's': days_supply, 'r': rx_id}}) AS last, CAST(sum(days_supply) AS BIGINT) AS supplied
-  FROM f GROUP BY customer_id, drug_name HAVING count(*) >= 2)
+         max({{'d': d, 's': days_supply, 'r': rx_id}}) AS last, CAST(sum(days_supply) AS BIGINT) AS supplied,
+         CAST(greatest(max(late), 0) AS BIGINT) AS uncovered
+  FROM e GROUP BY customer_id, drug_name HAVING count(*) >= 2)
 SELECT customer_id, drug_name, fills, first_fill, last.d AS last_fill,
        CAST(last.d - first_fill AS INTEGER) AS days_in_period, supplied - last.s AS days_supplied,
        CASE WHEN last.d - first_fill > 0 THEN
-         {half_up_sql('least(supplied - last.s, last.d - first_fill)', 'last.d - first_fill', 2)} END AS pdc,
+         {half_up_sql('last.d - first_fill - uncovered', 'last.d - first_fill', 2)} END AS pdc,
        CASE WHEN last.d - first_fill > 0 THEN
-         {half_up_sql('least(supplied - last.s, last.d - first_fill)', 'last.d - first_fill', 2)} >= 0.80 END
-         AS adherent
+         {half_up_sql('last.d - first_fill - uncovered', 'last.d - first_fill', 2)} >= 0.80 END AS adherent
 FROM g
 """
 

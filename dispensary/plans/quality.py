@@ -59,12 +59,15 @@ def validation_counts(annotated: Mapping[str, DataFrame]) -> DataFrame:
 
     All tables feed one rollup aggregation; each contributes only a table
     name and a validity bit per row, partially aggregated before the shuffle.
+    A row that counts for nothing stands for each table, so that empty ones
+    are reported too.
     """
-    stacked = _stack([
-        annotated[t].select(F.lit(t).alias("table_name"), (F.size("issues") == 0).alias("ok"))
-        for t in RAW_TABLES if t in annotated
-    ])
-    counts = stacked.rollup("table_name").agg(_n().alias("extracted"), F.count_if("ok").alias("valid"))
+    tables = [t for t in RAW_TABLES if t in annotated]
+    rows = [annotated[t].select(F.lit(t).alias("table_name"), (F.size("issues") == 0).alias("ok"), F.lit(1).alias("one"))
+            for t in tables]
+    names = rows[0].sparkSession.createDataFrame([(t, False, 0) for t in tables], "table_name string, ok boolean, one int")
+    counts = _stack([*rows, names]).rollup("table_name").agg(
+        F.sum("one").alias("extracted"), F.count_if("ok").alias("valid"))
     order = F.when(F.col("table_name").isNull(), len(RAW_TABLES))
     for i, t in enumerate(RAW_TABLES):
         order = order.when(F.col("table_name") == t, i)

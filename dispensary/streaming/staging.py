@@ -46,12 +46,11 @@ KEYS_EPOCH = 100
 
 def read_table_stream(spark: SparkSession, source_dir: str, table: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of ``<source_dir>/<table>*.parquet`` with the table's declared schema."""
-    reader = (spark.readStream.schema(RAW_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """A stream of ``<source_dir>/<table>*.parquet``, files or folders of part files, with the declared schema."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(os.path.join(source_dir, f"{table}*.parquet"))
 
 
 def _batch_path(root: str, name: str, batch_id: int) -> str:
