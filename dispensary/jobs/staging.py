@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from dispensary.operators import validators
-from dispensary.operators.rules import BROADCAST_ROWS
 from dispensary.schemas import RAW_TABLES
 
 COUNTS_SCHEMA = StructType([
@@ -69,10 +68,9 @@ def _count(obs: Observation) -> int:
     return int(obs.get["rows"])
 
 
-def stage_table(raw: DataFrame, table: str, folder: str, as_of=None,
-                broadcast_rows: int = BROADCAST_ROWS) -> tuple[int, int]:
+def stage_table(raw: DataFrame, table: str, folder: str, as_of=None) -> tuple[int, int]:
     """Validate one raw table and write its staged and rejected rows; returns (valid, rejected)."""
-    annotated = validators.validate(raw, validators.SPECS[table], as_of, broadcast_rows=broadcast_rows)
+    annotated = validators.validate(raw, validators.SPECS[table], as_of)
     annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid_seen, rejected_seen = Observation(), Observation()
@@ -109,8 +107,7 @@ def read_audit(spark: SparkSession, target: str) -> DataFrame:
 
 
 def refresh_staging(spark: SparkSession, raw: Mapping[str, DataFrame] | Callable[[str], DataFrame],
-                    target: str, as_of=None, run_id: str | None = None,
-                    broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                    target: str, as_of=None, run_id: str | None = None) -> DataFrame:
     """Validate and stage the six raw tables under a new run; returns the per-table counts.
 
     ``raw`` maps each raw table name to its DataFrame (or loads it by name).
@@ -123,7 +120,7 @@ def refresh_staging(spark: SparkSession, raw: Mapping[str, DataFrame] | Callable
     started = utc_now()
 
     def stage(table: str) -> tuple[str, int, int, int]:
-        valid, rejected = stage_table(load(table), table, folder, as_of, broadcast_rows)
+        valid, rejected = stage_table(load(table), table, folder, as_of)
         return table, valid + rejected, valid, rejected
 
     # The six tables are independent; their jobs are submitted concurrently.

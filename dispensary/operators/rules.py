@@ -19,20 +19,9 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispensary.session import checkpoint_root
-
 # Name of the boolean column set by flag_repeated_keys.
 REPEAT_FLAG = "_repeated_key"
 
-# Repeated keys (and their first rows) are broadcast up to this many rows;
-# beyond it the joins shuffle, and adaptive execution splits a skewed key.
-BROADCAST_ROWS = 100_000
-
-# Exact copies of one row are re-emitted in chunks of this many rows, so a
-# group of copies of any size spreads over many tasks.
-COPY_CHUNK = 1_000_000
-
-
 Expr = Column | str
 
 
@@ -208,12 +197,34 @@ def sort_key(columns: Sequence[str]) -> Column:
     return F.expr(f"struct({fields})")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, key: str, right_key: str, how: str) -> DataFrame:
-    return left.join(right, left[key].eqNullSafe(right[right_key]), how)
+def _full_order(df: DataFrame, key: str, order_by: Sequence[str] | None) -> list[str]:
+    """All columns in sorting order: ``order_by`` (default: all but the key), then the rest.
+
+    With every column in it, equal ranks mean identical rows.
+    """
+    order = list(order_by) if order_by is not None else [c for c in df.columns if c != key]
+    return order + [c for c in df.columns if c not in order]
+
+
+def _unpacked(struct: str, order: Sequence[str], columns: Sequence[str]) -> list[Column]:
+    """The columns of a row packed by ``sort_key(order)``."""
+    position = {c: i for i, c in enumerate(order)}
+    return [F.col(f"{struct}.v{position[c]}").alias(c) for c in columns]
+
+
+def first_rows(df: DataFrame, key: str, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first row of each key, in the order of :func:`flag_repeated_keys`.
+
+    One ``min`` per key, partially aggregated on the map side, so a key that
+    holds a large share of the table sends one row per task.
+    """
+    order = _full_order(df, key, order_by)
+    best = df.groupBy(F.col(key).alias("_key")).agg(F.min(sort_key(order)).alias("_first"))
+    return best.select(*_unpacked("_first", order, df.columns))
 
 
 def flag_repeated_keys(df: DataFrame, key: str, order_by: Sequence[str] | None = None,
-                       flag: str = REPEAT_FLAG, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                       flag: str = REPEAT_FLAG) -> DataFrame:
     """Add ``flag``: true on every row whose key already occurred on an earlier row.
 
     NULL and ``''`` are key values like any other.  Rows of one key are ordered
@@ -222,90 +233,31 @@ def flag_repeated_keys(df: DataFrame, key: str, order_by: Sequence[str] | None =
     the first row is otherwise valid.  Of several exact copies of the first
     row exactly one is unflagged.  One row comes out per row in.
 
-    The plan avoids partitioning rows by key:
-
-    1. Count rows per key with map-side partial aggregation and keep the keys
-       seen more than once, probing at most ``broadcast_rows + 1`` of them.
-       If there are none, no row is flagged and the input is returned with a
-       constant column.
-    2. For rows of repeated keys, count each distinct row, then take per key
-       the ``min`` of (sort struct, copies): the first row and its number of
-       exact copies.  Both aggregations are partial on the map side, so a
-       hot key or a flood of copies costs no more than any other.
-    3. Label every row against its key's first row and drop the copies of
-       the first row; the repeated keys and first rows are broadcast when
-       their count is under ``broadcast_rows`` and shuffled otherwise
-       (adaptive execution splits a skewed key across tasks).
-    4. Re-emit the copies of each first row from the small first-row table
-       in bounded chunks, with exactly one unflagged copy.
-
-    This costs a pass over the key column, which decides the broadcast, one
-    over the rows of repeated keys and one labeling pass, and no full
-    shuffle of the table unless many keys repeat.
+    The plan never gathers the rows of one key in one task:
+
+    1. Exact copies within one input partition are folded into one row with
+       their number.  The partition stays part of the group, so a flood of
+       copies remains spread over as many groups as partitions held it.
+    2. Per key, a partially aggregated ``min`` finds the first group; only
+       keys with more than one row are kept.
+    3. Every group is labelled against its key's first group and unfolded.
+       Spark picks the join by the measured size of the repeated keys, and
+       adaptive execution splits a hot key over tasks.
+
+    The input is scanned once where Spark reuses the exchange of step 1.
     """
-    checkpoint_root(df.sparkSession)
-    columns = list(df.columns)
-    order = list(order_by) if order_by is not None else [c for c in columns if c != key]
-    # The remaining columns break ties, so equal ranks mean identical rows.
-    full_order = order + [c for c in columns if c not in order]
-    rank = sort_key(full_order)
-
-    repeated = (
-        df.groupBy(F.col(key).alias("_rk"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("_rk")
-    )
-    # One bounded probe decides the plan: no repeated key means nothing to
-    # flag; up to broadcast_rows keys are broadcast (they are exactly what a
-    # broadcast would ship); more are written once to the checkpoint folder
-    # and joined with a shuffle.
-    probe = repeated.limit(broadcast_rows + 1).collect()
-    if not probe:
-        return df.withColumn(flag, F.lit(False))
-    small = len(probe) <= broadcast_rows
-    if small:
-        repeated_side = F.broadcast(df.sparkSession.createDataFrame(probe, repeated.schema))
-    else:
-        repeated_side = repeated.checkpoint(eager=True)
-    candidates = _null_safe_join(df, repeated_side, key, "_rk", "left_semi")
-    # Distinct rows of repeated keys with their copy counts, then per key the
-    # first row and how many exact copies of it there are.
-    distinct_rows = candidates.groupBy(F.col(key).alias("_fk"), rank.alias("_rank")).agg(
-        F.count(F.lit(1)).alias("_copies"))
-    # One row per repeated key, used twice below: written once to the
-    # checkpoint folder instead of being computed by each consumer.
-    firsts = (
-        distinct_rows.groupBy("_fk").agg(F.min(F.struct("_rank", "_copies")).alias("_best"))
-        .select("_fk", F.col("_best._rank").alias("_first"), F.col("_best._copies").alias("_copies"))
-        .checkpoint(eager=True)
-    )
-    firsts_side = F.broadcast(firsts.select("_fk", "_first")) if small else firsts.select("_fk", "_first")
-
-    # Every row except the copies of its key's first row: flagged when its key repeats.
-    labeled = _null_safe_join(df, firsts_side, key, "_fk", "left")
-    is_later = F.col("_first").isNotNull() & (rank > F.col("_first"))
-    others = labeled.where(F.col("_first").isNull() | is_later).select(*columns, is_later.alias(flag))
-
-    # The copies of each first row, rebuilt from the first-row table in
-    # bounded chunks (a group of any size spreads over many tasks); exactly
-    # one copy per key is not flagged.
-    last_chunk = F.floor((F.col("_copies") - F.lit(1)) / F.lit(COPY_CHUNK)).cast("long")
-    chunks = (
-        firsts.select("_fk", "_first", "_copies",
-                      F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("_chunk"))
-        .repartition("_fk", "_chunk")
-    )
-    chunk_size = F.least(F.lit(COPY_CHUNK).cast("long"),
-                         F.col("_copies") - F.col("_chunk") * F.lit(COPY_CHUNK))
-    position = {c: i for i, c in enumerate(full_order)}
-    copies_out = (
-        chunks.select("_first", "_chunk",
-                      F.explode(F.sequence(F.lit(1).cast("long"), chunk_size)).alias("_copy"))
-        .select(*[F.col(f"_first.v{position[c]}").alias(c) for c in columns],
-                (~((F.col("_chunk") == 0) & (F.col("_copy") == 1))).alias(flag))
-    )
-    return others.unionByName(copies_out)
+    order = _full_order(df, key, order_by)
+    groups = (df.select(sort_key(order).alias("_row"), F.spark_partition_id().alias("_part"))
+              .groupBy("_row", "_part").agg(F.count(F.lit(1)).alias("_copies")))
+    key_value = F.col(f"_row.v{order.index(key)}")
+    group = F.struct("_row", "_part")
+    firsts = (groups.groupBy(key_value.alias("_key"))
+              .agg(F.min(group).alias("_first"), F.sum("_copies").alias("_rows"))
+              .where("_rows > 1").select("_key", "_first"))
+    labelled = groups.join(firsts, key_value.eqNullSafe(F.col("_key")), "left")
+    is_first = F.col("_first").isNull() | (group == F.col("_first"))
+    unfolded = labelled.select("_row", is_first.alias("_is_first"), F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
+    return unfolded.select(*_unpacked("_row", order, df.columns), (~F.col("_is_first") | (F.col("_copy") > 1)).alias(flag))
 
 
 def annotate_issues(df: DataFrame, rules: Sequence[Rule], issues: str = "issues",

@@ -19,8 +19,6 @@ from pyspark.sql.types import StructType
 from dispensary import schemas
 from dispensary.functions.time import as_of_timestamp, as_of_value
 from dispensary.operators.rules import (
-    BROADCAST_ROWS,
-    REPEAT_FLAG,
     Rule,
     any_failed,
     annotate_issues,
@@ -32,6 +30,7 @@ from dispensary.operators.rules import (
     check_not_future,
     check_range,
     check_required,
+    first_rows,
     flag_repeated_keys,
 )
 
@@ -135,28 +134,21 @@ SPECS: dict[str, TableSpec] = {s.table: s for s in (STORES, PRODUCTS, CUSTOMERS,
                                                     INVENTORY)}
 
 
-def _flagged(df: DataFrame, spec: TableSpec, order_by: Sequence[str] | None,
-             broadcast_rows: int) -> DataFrame:
-    return flag_repeated_keys(df, spec.key, order_by=order_by, broadcast_rows=broadcast_rows)
-
-
 def validate(df: DataFrame, spec: TableSpec, as_of: datetime | str | None = None,
-             order_by: Sequence[str] | None = None, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+             order_by: Sequence[str] | None = None) -> DataFrame:
     """Every input row with ``issues``: all failed codes in rule order, empty if valid."""
-    flagged = _flagged(df, spec, order_by, broadcast_rows)
-    return annotate_issues(flagged, spec.rules(as_of))
+    return annotate_issues(flag_repeated_keys(df, spec.key, order_by), spec.rules(as_of))
 
 
 def stage(df: DataFrame, spec: TableSpec, as_of: datetime | str | None = None,
-          order_by: Sequence[str] | None = None, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+          order_by: Sequence[str] | None = None) -> DataFrame:
     """The rows that pass every rule, columns unchanged.
 
-    The row rules become one filter, which Catalyst can push towards the scan;
-    the duplicate flag is computed over all rows first, since an invalid first
-    row still makes later copies of its key duplicates.
+    A valid row is always the first of its key, so one aggregation by key
+    finds all candidates.  The row rules follow it: an invalid first row still
+    makes later rows of its key duplicates.
     """
-    flagged = _flagged(df, spec, order_by, broadcast_rows)
-    return flagged.where(~any_failed(spec.rules(as_of))).drop(REPEAT_FLAG)
+    return first_rows(df, spec.key, order_by).where(~any_failed(spec.row_rules(as_of)))
 
 
 def validate_stores(df: DataFrame, as_of=None, order_by=None) -> DataFrame:

@@ -8,13 +8,11 @@ reuse its exchanges.  Nothing is computed until a query's result is used.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dispensary.operators import validators
-from dispensary.operators.rules import BROADCAST_ROWS
 from dispensary.sources.tables import read_raw
 
 
@@ -26,19 +24,17 @@ class Staged:
     """
 
     def __init__(self, raw: Mapping[str, DataFrame] | Callable[[str], DataFrame],
-                 as_of: datetime | str | None = None, broadcast_rows: int = BROADCAST_ROWS):
+                 as_of: datetime | str | None = None):
         self._load = raw.__getitem__ if isinstance(raw, Mapping) else raw
         self.as_of = as_of
-        self.broadcast_rows = broadcast_rows
         self._raw: dict[str, DataFrame] = {}
         self._valid: dict[str, DataFrame] = {}
         self._annotated: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, source_dir: str, as_of: datetime | str | None = None,
-                    broadcast_rows: int = BROADCAST_ROWS) -> "Staged":
+    def from_folder(cls, spark: SparkSession, source_dir: str, as_of: datetime | str | None = None) -> "Staged":
         """Raw tables read from ``<source_dir>/<table>.parquet``."""
-        return cls(lambda table: read_raw(spark, source_dir, table), as_of, broadcast_rows)
+        return cls(lambda table: read_raw(spark, source_dir, table), as_of)
 
     @classmethod
     def from_staging_run(cls, spark: SparkSession, target: str, run_id: str | None = None) -> "StagedRun":
@@ -54,34 +50,16 @@ class Staged:
         """Every raw row with its ``issues``."""
         if table not in self._annotated:
             self._annotated[table] = validators.validate(
-                self.raw(table), validators.SPECS[table], self.as_of, broadcast_rows=self.broadcast_rows)
+                self.raw(table), validators.SPECS[table], self.as_of)
         return self._annotated[table]
 
     def valid(self, table: str) -> DataFrame:
         """The rows of ``table`` that pass its validator, columns unchanged."""
         if table not in self._valid:
             self._valid[table] = validators.stage(
-                self.raw(table), validators.SPECS[table], self.as_of, broadcast_rows=self.broadcast_rows)
+                self.raw(table), validators.SPECS[table], self.as_of)
         return self._valid[table]
 
-    def prepare(self, *tables: str, annotated: bool = False) -> "Staged":
-        """Build the staged (or annotated) frames of ``tables`` concurrently.
-
-        Building a frame runs the small jobs that find repeated keys; those of
-        different tables are independent, so they are submitted from threads
-        and share the cluster instead of queueing one table after another.
-        """
-        build = self.annotated if annotated else self.valid
-        todo = [t for t in dict.fromkeys(tables) if t not in (self._annotated if annotated else self._valid)]
-        if len(todo) > 1:
-            for table in todo:
-                self.raw(table)
-            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
-                list(pool.map(build, todo))
-        elif todo:
-            build(todo[0])
-        return self
-
     @property
     def stores(self) -> DataFrame:
         return self.valid("store_locations")
@@ -149,6 +127,3 @@ class StagedRun(Staged):
         if table not in self._valid:
             self._valid[table] = self._read("stg", table).drop("etl_load_date", "etl_status")
         return self._valid[table]
-
-    def prepare(self, *tables: str, annotated: bool = False) -> "StagedRun":
-        return self

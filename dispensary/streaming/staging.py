@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dispensary.operators import validators
-from dispensary.operators.rules import BROADCAST_ROWS
 from dispensary.plans.sales import monthly_sales
 from dispensary.schemas import RAW_SCHEMAS
 
@@ -117,11 +116,10 @@ def _seen_keys(spark: SparkSession, root: str, key: str, batch_id: int, epoch: i
 
 
 def annotate_stream_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, root: str,
-                          as_of=None, broadcast_rows: int = BROADCAST_ROWS,
-                          keys_epoch: int = KEYS_EPOCH) -> DataFrame:
+                          as_of=None, keys_epoch: int = KEYS_EPOCH) -> DataFrame:
     """The batch with its ``issues``; keys seen in earlier batches are duplicates too."""
     spec = validators.SPECS[table]
-    annotated = validators.validate(batch, spec, as_of, broadcast_rows=broadcast_rows)
+    annotated = validators.validate(batch, spec, as_of)
     seen = _seen_keys(spark, root, spec.key, batch_id, keys_epoch)
     if seen is None:
         return annotated

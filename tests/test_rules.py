@@ -133,25 +133,24 @@ def test_text_orders_by_code_point(spark):
     assert [r["store_name"] for r in flagged if not r["_repeated_key"]] == ["B"]
 
 
-def test_many_exact_copies_keep_one_first(spark, monkeypatch):
-    from dispensary.operators import rules
-
-    monkeypatch.setattr(rules, "COPY_CHUNK", 3)
+def test_many_exact_copies_keep_one_first(spark):
     row = BASE["inventory_levels"]
     other = {**row, "quantity_on_hand": 1}
     df = _frame(spark, "inventory_levels", [row] * 10 + [other] * 2)
-    for limit in (100, 0):
-        out = flag_repeated_keys(df, "inventory_id", broadcast_rows=limit).collect()
+    for parts in (df, df.coalesce(1), df.repartition(5)):
+        out = flag_repeated_keys(parts, "inventory_id").collect()
         assert len(out) == 12
-        assert sum(not r["_repeated_key"] for r in out) == 1
         assert [r["quantity_on_hand"] for r in out if not r["_repeated_key"]] == [1]
 
 
-def test_unique_keys_need_no_join(spark, capsys):
+def test_building_frames_starts_no_job(spark):
     rows = [{**BASE["products"], "product_id": f"PRD{i:04d}"} for i in range(5)]
-    flagged = flag_repeated_keys(_frame(spark, "products", rows), "product_id")
-    flagged.explain()
-    assert "Join" not in capsys.readouterr().out
+    df = _frame(spark, "products", rows)
+    spark.sparkContext.setJobGroup("building", "frames only")
+    staged, flagged = validators.stage(df, validators.PRODUCTS), flag_repeated_keys(df, "product_id")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    assert staged.count() == 5
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("building")
     assert not any(r["_repeated_key"] for r in flagged.collect())
 
 
@@ -167,6 +166,4 @@ def test_hot_null_key_matches_a_window_brute_force(spark):
     w = Window.partitionBy("k").orderBy(F.col("name").asc_nulls_last(), F.col("n").asc_nulls_last())
     want = sorted(map(tuple, df.select("*", (F.row_number().over(w) > 1).alias("_repeated_key")).collect()),
                   key=repr)
-    for limit in (100_000, 0):
-        got = sorted(map(tuple, flag_repeated_keys(df, "k", broadcast_rows=limit).collect()), key=repr)
-        assert got == want
+    assert sorted(map(tuple, flag_repeated_keys(df, "k").collect()), key=repr) == want

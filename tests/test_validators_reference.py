@@ -28,9 +28,15 @@ def test_stage_equals_valid_annotated_rows(spark, odd_dir, table):
     assert sorted(map(tuple, staged.collect()), key=repr) == sorted(map(tuple, valid.collect()), key=repr)
 
 
-def test_forced_shuffle_path_matches_broadcast_path(spark, odd_dir):
+def test_same_rows_without_broadcasts(spark, odd_dir):
     raw = read_raw(spark, odd_dir, "sales_transactions")
-    spec = validators.SPECS["sales_transactions"]
-    broadcast = validators.validate(raw, spec)
-    shuffled = validators.validate(raw, spec, broadcast_rows=0)
-    assert sorted(map(tuple, broadcast.collect()), key=repr) == sorted(map(tuple, shuffled.collect()), key=repr)
+    result = lambda: sorted(map(tuple, validators.validate(raw, validators.SALES).collect()), key=repr)
+    chosen = result()
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    try:
+        for name in names:
+            spark.conf.set(name, "-1")
+        assert result() == chosen
+    finally:
+        for name in names:
+            spark.conf.unset(name)
