@@ -20,48 +20,49 @@ from pyspark.sql import functions as F
 from dispensary.plans.inventory import latest_per_inventory_id
 from dispensary.schemas import INVENTORY
 
+COMMIT = "version long, source string"
+
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.schema("version long").parquet(os.path.join(root, "commits"))
+        return spark.read.schema(COMMIT).parquet(os.path.join(root, "commits"))
     except AnalysisException:
         return None
 
 
-def committed_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The highest committed version (below ``before`` if given), or None."""
+def committed_version(spark: SparkSession, root: str) -> int | None:
+    """The highest committed version, or None."""
     commits = _commits(spark, root)
     if commits is None:
         return None
-    if before is not None:
-        commits = commits.where(F.col("version") < before)
     top = commits.agg(F.max("version").alias("v")).collect()[0]["v"]
     return None if top is None else int(top)
 
 
-def read_current_inventory(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The committed current-inventory table (as of before ``before``), or None if empty."""
-    version = committed_version(spark, root, before)
+def read_current_inventory(spark: SparkSession, root: str) -> DataFrame | None:
+    """The committed current-inventory table, or None if empty."""
+    version = committed_version(spark, root)
     if version is None:
         return None
     return spark.read.schema(INVENTORY).parquet(os.path.join(root, f"version={version}"))
 
 
-def merge_current_inventory(spark: SparkSession, updates: DataFrame, root: str,
-                            version: int | None = None) -> DataFrame:
+def merge_current_inventory(spark: SparkSession, updates: DataFrame, root: str, source: str | None = None) -> DataFrame:
     """Upsert ``updates`` (inventory rows) into the table at ``root``; returns the new version.
 
-    ``version`` defaults to one more than the committed one.  Writing a
-    version that exists again (a replayed stream batch) overwrites it with
-    the same rows.
+    ``source`` names the updates, such as one batch of a stream.  Updates of a
+    name that is committed already (a replayed batch) are not merged again.
+    A version that was written but not committed is overwritten.
     """
-    if version is None:
-        latest = committed_version(spark, root)
-        version = 0 if latest is None else latest + 1
-    base = read_current_inventory(spark, root, before=version)
+    commits = _commits(spark, root)
+    if source is not None and commits is not None and not commits.where(F.col("source") == source).isEmpty():
+        return read_current_inventory(spark, root)
+    latest = committed_version(spark, root)
+    version = 0 if latest is None else latest + 1
+    base = read_current_inventory(spark, root)
     rows = updates.select(*INVENTORY.fieldNames())
     merged = latest_per_inventory_id(rows if base is None else base.unionByName(rows))
     path = os.path.join(root, f"version={version}")
     merged.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(os.path.join(root, "commits"))
+    spark.createDataFrame([(version, source)], COMMIT).write.mode("append").parquet(os.path.join(root, "commits"))
     return spark.read.schema(INVENTORY).parquet(path)

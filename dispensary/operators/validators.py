@@ -151,6 +151,11 @@ def stage(df: DataFrame, spec: TableSpec, as_of: datetime | str | None = None,
     return first_rows(df, spec.key, order_by).where(~any_failed(spec.row_rules(as_of)))
 
 
+def passing_rows(df: DataFrame, spec: TableSpec, as_of: datetime | str | None = None) -> DataFrame:
+    """The rows that pass every rule about the row itself; repeated keys stay."""
+    return df.where(~any_failed(spec.row_rules(as_of)))
+
+
 def validate_stores(df: DataFrame, as_of=None, order_by=None) -> DataFrame:
     """Five store rules: duplicate id, missing id or name, unknown state or region."""
     return validate(df, STORES, as_of, order_by)

@@ -174,12 +174,6 @@ def latest_per_inventory_id(rows: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"best.row.{c}").alias(c) for c in columns])
 
 
-def merge_candidates(annotated_inventory: DataFrame) -> DataFrame:
-    """Inventory rows whose only issue, if any, is a repeated id."""
-    only_dup = F.forall("issues", lambda code: code == F.lit("DUPLICATE_INVENTORY_ID"))
-    return annotated_inventory.where(only_dup).drop("issues")
-
-
 def category_stock_turnover(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Per store and product category: stock on hand against units sold in the last 30 days.
 
@@ -291,7 +285,7 @@ FROM r WHERE pick = 1
 CATEGORY_STOCK_TURNOVER_SQL = f"""{_W}, g AS (
   SELECT i.store_id, p.category, count(*) AS products, CAST(sum(i.quantity_on_hand) AS BIGINT) AS on_hand,
          CAST(coalesce(sum(i.units_sold_30d), 0) AS BIGINT) AS sold
-  FROM stg_inventory_levels i JOIN stg_products p ON i.product_id = p.product_id
+  FROM ({CURRENT_INVENTORY_SQL}) i JOIN stg_products p ON i.product_id = p.product_id
   GROUP BY i.store_id, p.category)
 SELECT store_id, category, products, on_hand AS units_on_hand, sold AS units_sold_30d,
        {half_up_sql('sold', 'on_hand', 2)} AS turnover_30d,

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dispensary.operators import validators
+from dispensary.plans.inventory import latest_per_inventory_id
 from dispensary.sources.tables import read_raw
 
 
@@ -60,6 +61,11 @@ class Staged:
                 self.raw(table), validators.SPECS[table], self.as_of)
         return self._valid[table]
 
+    def current_inventory(self) -> DataFrame:
+        """The latest snapshot of each inventory id among the rows that pass the stock rules."""
+        return latest_per_inventory_id(
+            validators.passing_rows(self.raw("inventory_levels"), validators.INVENTORY, self.as_of))
+
     @property
     def stores(self) -> DataFrame:
         return self.valid("store_locations")

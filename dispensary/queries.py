@@ -232,7 +232,7 @@ def insurer_copay_trend(spark: SparkSession, source_dir: str, as_of: Clock = Non
 def category_stock_turnover(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Stock on hand against 30-day sales per store and category."""
     st = _staged(spark, source_dir, as_of)
-    return inventory_plans.category_stock_turnover(st.inventory, st.products)
+    return inventory_plans.category_stock_turnover(st.current_inventory(), st.products)
 
 
 def refill_gap_analysis(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
@@ -331,7 +331,7 @@ def store_scorecard(spark: SparkSession, source_dir: str, as_of: Clock = None) -
 def current_inventory(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """The latest snapshot per inventory id among rows whose only issue is a repeated id."""
     st = _staged(spark, source_dir, as_of)
-    return inventory_plans.latest_per_inventory_id(inventory_plans.merge_candidates(st.annotated("inventory_levels")))
+    return st.current_inventory()
 
 
 # Jobs: these write their outputs; where the caller gives no location they
@@ -403,8 +403,7 @@ def current_inventory_merge(spark: SparkSession, source_dir: str, table_root: st
 
     table_root = table_root or scratch_folder(spark, "current_inventory")
     st = _staged(spark, source_dir, as_of)
-    return merge_current_inventory(spark, inventory_plans.merge_candidates(st.annotated("inventory_levels")),
-                                   table_root)
+    return merge_current_inventory(spark, st.current_inventory(), table_root)
 
 
 # Streams: run until the files present are consumed, then return the result.
@@ -468,10 +467,9 @@ def stream_inventory_merge(spark: SparkSession, source_dir: str, root: str | Non
     return read_current_inventory(spark, root)
 
 
-def demand_forecast(spark: SparkSession, source_dir: str, as_of: Clock = None, alpha: float = 0.5,
-                    buckets: int = 6) -> DataFrame:
-    """Next-30-day unit forecast and suggested reorder per staged inventory row."""
+def demand_forecast(spark: SparkSession, source_dir: str, as_of: Clock = None, alpha: float = 0.5) -> DataFrame:
+    """Next-30-day unit forecast and suggested reorder per store and product sold or stocked."""
     from dispensary.plans.forecast import demand_forecast as forecast
 
     st = _staged(spark, source_dir, as_of)
-    return forecast(st.sales, st.inventory, as_of, alpha, buckets)
+    return forecast(st.sales, st.current_inventory(), as_of, alpha)

@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dispensary.jobs.inventory import merge_current_inventory
 from dispensary.operators import validators
-from dispensary.plans.inventory import merge_candidates
 from dispensary.streaming.staging import read_table_stream
 
 
@@ -25,8 +24,9 @@ def start_inventory_merge_stream(spark: SparkSession, source_dir: str, root: str
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start merging the inventory stream into the table at ``root``; resumes from ``checkpoint``."""
     def merge_batch(batch, batch_id):
-        annotated = validators.validate(batch, validators.INVENTORY, as_of)
-        merge_current_inventory(spark, merge_candidates(annotated), root, version=batch_id)
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        rows = validators.passing_rows(batch, validators.INVENTORY, as_of)
+        merge_current_inventory(spark, rows, root, source=f"{stream}/{batch_id}")
 
     stream = read_table_stream(spark, source_dir, "inventory_levels", max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from dispensary import queries
 from dispensary.jobs import staging as staging_jobs
 from dispensary.jobs.extracts import dashboard_extracts, export_dashboard_extracts
-from dispensary.jobs.inventory import merge_current_inventory, read_current_inventory
+from dispensary.jobs.inventory import committed_version, merge_current_inventory, read_current_inventory
 from dispensary.jobs.reorder import reorder_flow, reorder_plan
 from dispensary.operators import validators
-from dispensary.plans.inventory import latest_per_inventory_id, merge_candidates
+from dispensary.plans.inventory import latest_per_inventory_id
 from dispensary.plans.staged import Staged
 from dispensary.schemas import RAW_TABLES
 from dispensary.sources.files import read_csv_extract
 from dispensary.sources.jdbc import key_range_predicates, scan_jdbc, write_jdbc
 from dispensary.sources.tables import read_raw
+from dispensary.streaming.inventory import start_inventory_merge_stream
 from dispensary.streaming.staging import read_stream_quarantine, read_stream_staged, start_staging_stream
 
 from .conftest import spark_rows
@@ -114,7 +115,7 @@ def test_reorder_steps_on_built_rows(spark):
 
 
 def test_inventory_merge_is_order_independent(spark, odd_dir, scratch):
-    candidates = merge_candidates(Staged.from_folder(spark, odd_dir).annotated("inventory_levels"))
+    candidates = validators.passing_rows(read_raw(spark, odd_dir, "inventory_levels"), validators.INVENTORY)
     expected = _rows(latest_per_inventory_id(candidates))
     older = candidates.where("snapshot_date < DATE '2024-12-31' OR snapshot_date IS NULL")
     newer = candidates.where("snapshot_date >= DATE '2024-12-31'")
@@ -127,6 +128,28 @@ def test_inventory_merge_is_order_independent(spark, odd_dir, scratch):
         assert _rows(read_current_inventory(spark, root)) == expected
 
 
+def test_stream_merges_into_an_existing_table(spark, odd_dir, scratch):
+    candidates = validators.passing_rows(read_raw(spark, odd_dir, "inventory_levels"), validators.INVENTORY)
+    row = candidates.where("inventory_id is not null").limit(1).withColumn("inventory_id", F.lit("only in the table"))
+    root, checkpoint = (os.path.join(scratch, uuid.uuid4().hex) for _ in range(2))
+    for _ in range(2):
+        merge_current_inventory(spark, row, root)
+    expected = _rows(latest_per_inventory_id(candidates.unionByName(read_current_inventory(spark, root))))
+    for _ in range(2):
+        start_inventory_merge_stream(spark, odd_dir, root, checkpoint).awaitTermination()
+        assert _rows(read_current_inventory(spark, root)) == expected
+
+
+def test_updates_of_one_source_are_merged_once(spark, odd_dir, scratch):
+    rows = read_raw(spark, odd_dir, "inventory_levels")
+    root = os.path.join(scratch, uuid.uuid4().hex)
+    merge_current_inventory(spark, rows.limit(3), root, source="a/0")
+    merge_current_inventory(spark, rows.limit(3), root, source="a/0")
+    assert committed_version(spark, root) == 0
+    merge_current_inventory(spark, rows.limit(3), root, source="a/1")
+    assert committed_version(spark, root) == 1
+
+
 def test_jdbc_round_trip_covers_every_key(spark, odd_dir):
     # An in-memory Derby database that lives only inside this test's JVM.
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
