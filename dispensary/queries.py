@@ -221,7 +221,8 @@ def refill_adherence(spark: SparkSession, source_dir: str, as_of: Clock = None)
 def rejected_rows_by_store(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Rejected sales, fills and inventory rows per store and rule."""
     st = _staged(spark, source_dir, as_of)
-    return quality_plans.rejected_rows_by_store({t: st.annotated(t) for t in (SALES, FILLS, STOCK)})
+    return quality_plans.rejected_rows_by_store({
+        t: st.annotated(t) for t in ("sales_transactions", "prescription_fills", "inventory_levels")})
 
 
 def insurer_copay_trend(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
