@@ -117,23 +117,38 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1))[:, None]
 
 
-def best_cosines(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-                 k: int) -> pd.DataFrame:
-    """The ``k`` vectors nearest to each query but itself, ties to the smaller id."""
-    found = []
+def best_cosines(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int,
+                 leaves: np.ndarray | None = None, visits: list[np.ndarray] | None = None) -> pd.DataFrame:
+    """The ``k`` vectors nearest to each query but itself, ties to the smaller id.
+
+    With ``leaves``, the leaf of each vector, a query is compared only with the leaves in its ``visits``.
+    """
+    if leaves is None:
+        leaves, visits = np.zeros(len(ids), np.int32), [np.zeros(1, np.int32)] * len(queries)
+    order = np.argsort(leaves, kind="stable")
+    ids, vectors, leaves = ids[order], vectors[order], leaves[order]
+    present, starts = np.unique(leaves, return_index=True)
+    ends = [*starts[1:], len(leaves)]
     lengths, query_lengths = (np.sqrt((m * m).sum(axis=1)) for m in (vectors, queries))
+    found = []
     for at in range(0, len(queries), 256):
         part = queries[at:at + 256]
-        near = (part @ vectors.T) / lengths / query_lengths[at:at + 256, None]
+        near = np.full((len(part), len(ids)), -np.inf)
+        visited = np.stack([np.isin(present, v) for v in visits[at:at + 256]])
+        for leaf, (start, end) in enumerate(zip(starts, ends)):
+            asking = np.flatnonzero(visited[:, leaf])
+            near[asking, start:end] = part[asking] @ vectors[start:end].T / lengths[start:end]
+        near /= query_lengths[at:at + 256, None]
         near[query_ids[at:at + 256, None] == ids[None, :]] = -np.inf
         kth = np.partition(near, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(part), -2.0)
         for i, row in enumerate(near):
             # A product of matrices may round equal vectors differently, so near ties are computed one by one.
             some = np.flatnonzero(row >= max(kth[i] - CLOSE, -2.0))
             exact = (vectors[some] * part[i]).sum(axis=1) / (lengths[some] * query_lengths[at + i])
-            order = np.lexsort((ids[some], -exact))[:k]
-            found.append(pd.DataFrame({"query_id": query_ids[at + i], "vec_id": ids[some][order], "score": exact[order]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            best = np.lexsort((ids[some], -exact))[:k]
+            found.append((np.full(len(best), query_ids[at + i]), ids[some][best], exact[best]))
+    return pd.DataFrame({name: np.concatenate([f[i] for f in found]) if found else []
+                         for i, name in enumerate(("query_id", "vec_id", "score"))})
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -193,26 +208,37 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id: s
     indexed = rows.withColumn("leaf", leaf_of("vector")).checkpoint()
     visits = _visits_for_recall(indexed, root, leaves, k)
 
-    @F.arrow_udf("array<int>")
-    def leaves_of(lists: pa.Array) -> pa.Array:
-        return pa.array([best_bins(tree.value, v, visits) for v in _unit(_matrix(lists.to_pylist()))], pa.list_(pa.int32()))
-
-    # Large leaves are dealt out in parts, so that no task gets all copies of one vector.
-    parts = indexed.groupBy("leaf").agg(F.ceil(F.count("*") / PART_VECTORS).cast("int").alias("parts")).checkpoint()
-    dealt = (indexed.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
-             .select("vec_id", "vector", "leaf", "part", F.lit(False).alias("asks")))
+    # Leaves that follow each other in the tree share a bough, which one task searches; a bough with a large leaf
+    # is dealt out in parts, so that no task gets all copies of one vector.
+    sizes = np.zeros(leaves, dtype=np.int64)
+    for row in indexed.groupBy("leaf").count().collect():
+        sizes[row["leaf"]] = row["count"]
+    boughs = (sizes.cumsum() - sizes) // PART_VECTORS
+    parts = {int(b): ceil(sizes[boughs == b].max() / PART_VECTORS) or 1 for b in np.unique(boughs)}
+    places = F.broadcast(spark.createDataFrame([(leaf, int(b), parts[int(b)]) for leaf, b in enumerate(boughs)],
+                                               "leaf int, bough long, parts int"))
+
+    @F.arrow_udf("array<struct<bough: long, parts: int, leaves: array<int>>>")
+    def visits_of(lists: pa.Array) -> pa.Array:
+        walks = (np.array(best_bins(tree.value, v, visits)) for v in _unit(_matrix(lists.to_pylist())))
+        return pa.array([[{"bough": b, "parts": parts[b], "leaves": walk[boughs[walk] == b]}
+                          for b in np.unique(boughs[walk]).tolist()] for walk in walks],
+                        pa.list_(pa.struct({"bough": pa.int64(), "parts": pa.int32(), "leaves": pa.list_(pa.int32())})))
+
+    dealt = (indexed.join(places, "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
+             .select("vec_id", "vector", "bough", "part", F.array("leaf").alias("leaves"), F.lit(False).alias("asks")))
     asked = (queries.where(usable(F.col(vector))).select(F.col(id).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
-             .distinct().withColumn("leaf", F.explode(leaves_of("vector"))).join(parts, "leaf")
+             .distinct().select("vec_id", "vector", F.inline(visits_of("vector")))
              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("vec_id", "vector", "leaf", "part", F.lit(True).alias("asks")))
+             .select("vec_id", "vector", "bough", "part", "leaves", F.lit(True).alias("asks")))
 
     def within(rows: pd.DataFrame) -> pd.DataFrame:
         asked, there = rows[rows["asks"]], rows[~rows["asks"]]
         if asked.empty or there.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return best_cosines(asked["vec_id"].to_numpy(), _matrix(asked["vector"]), there["vec_id"].to_numpy(),
-                            _matrix(there["vector"]), k)
+                            _matrix(there["vector"]), k, np.concatenate(there["leaves"].to_list()), asked["leaves"].to_list())
 
-    found = dealt.unionByName(asked).groupBy("leaf", "part").applyInPandas(
+    found = dealt.unionByName(asked).groupBy("bough", "part").applyInPandas(
         within, "query_id long, vec_id long, score double")
     return _ranked(found, k)
