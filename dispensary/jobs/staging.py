@@ -112,10 +112,13 @@ def refresh_staging(spark: SparkSession, raw: Mapping[str, DataFrame] | Callable
 
     ``raw`` maps each raw table name to its DataFrame (or loads it by name).
     The run becomes visible to readers when its audit rows are appended,
-    which is the last step.
+    which is the last step.  A finished run never changes: asked for its
+    ``run_id`` again, the job writes nothing and returns that run's counts.
     """
     load = raw.__getitem__ if isinstance(raw, Mapping) else raw
     run_id = run_id or new_run_id()
+    if _audited(spark, target, run_id):
+        return read_audit(spark, target).where(F.col("run_id") == run_id).select(*COUNTS_SCHEMA.names)
     folder = run_folder(target, run_id)
     started = utc_now()
 
@@ -131,18 +134,25 @@ def refresh_staging(spark: SparkSession, raw: Mapping[str, DataFrame] | Callable
     return counts
 
 
-def _audited(spark: SparkSession, target: str, run_id: str) -> bool:
+def _audit_so_far(spark: SparkSession, target: str) -> DataFrame | None:
+    """The audit history, or None before the first finished run."""
     try:
-        return bool(read_audit(spark, target).where(F.col("run_id") == run_id).limit(1).collect())
-    except AnalysisException:
-        return False
+        return read_audit(spark, target)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _audited(spark: SparkSession, target: str, run_id: str) -> bool:
+    audit = _audit_so_far(spark, target)
+    return audit is not None and not audit.where(F.col("run_id") == run_id).isEmpty()
 
 
 def latest_run(spark: SparkSession, target: str) -> str | None:
     """Id of the most recently finished run, or None before the first one."""
-    try:
-        audit = read_audit(spark, target)
-    except AnalysisException:
+    audit = _audit_so_far(spark, target)
+    if audit is None:
         return None
     latest = audit.orderBy(F.col("finished_at").desc(), F.col("run_id").desc()).limit(1).collect()
     return latest[0]["run_id"] if latest else None

@@ -1,117 +1,41 @@
 """The previous row within ordered groups, without putting a group in one task.
 
-``lag`` over a window partitioned by the group sends every row of a group to
-one task; one customer with a large share of all fills would stall the job.
-``previous_in_group`` instead
-
-1. range-partitions the rows on (group, order) columns, so a large group is
-   cut across consecutive partitions like any other run of the sort order,
-   and sorts each partition;
-2. walks each partition's Arrow batches in order (``mapInPandas``), taking
-   the previous row inside the partition and carrying the last row from one
-   batch to the next, so a task holds one batch at a time;
-3. marks each partition's first and last row, writes the result once to the
-   checkpoint folder (which also fixes the partition numbers), and fixes the
-   first row of every partition from the last row of the nearest earlier
-   non-empty partition: a table with one row per partition, whose size is
-   bounded by the partition count and is therefore broadcast.
+``lag`` over a window partitioned by the group alone sends every row of a
+group to one task; one customer with a large share of all fills would stall
+the job.  ``previous_in_group`` cuts each group into periods, such as days.
+Within a period ``lag`` finds the previous row.  The first row of a period
+follows the last row of the period before it, which a second ``lag`` finds
+among the first and last rows of all periods: two rows per period, however
+large the group is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, IntegralType, StructField, StructType
-
-from dispensary.session import checkpoint_root
-
-
-def _same(a: pd.Series, b: pd.Series) -> pd.Series:
-    return a.eq(b) | (a.isna() & b.isna())
-
-
-def _walker(group_cols: Sequence[str], carry_cols: Sequence[str], prev_names: Sequence[str],
-            integral: set[str]):
-    def walk(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        carried = None
-        pending = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            head = carried is None
-            ext = pdf if carried is None else pd.concat([carried, pdf], ignore_index=True)
-            same = pd.Series(True, index=ext.index)
-            for c in group_cols:
-                same &= _same(ext[c], ext[c].shift(1))
-            same.iloc[0] = False
-            prev = ext[list(carry_cols)].shift(1).where(same, None)
-            if carried is not None:
-                prev = prev.iloc[1:].reset_index(drop=True)
-            carried = pdf.iloc[[-1]]
-            out = pdf.copy()
-            for name, col in zip(prev_names, carry_cols):
-                if col in integral:
-                    out[name] = pd.array(prev[col], dtype="Int64")
-                else:
-                    out[name] = prev[col].astype(object).where(prev[col].notna(), None)
-            out["_pid"] = pid
-            out["_head"] = False
-            out["_tail"] = False
-            if head:
-                out.loc[0, "_head"] = True
-            if pending is not None:
-                yield pending
-            pending = out
-        if pending is not None:
-            pending.loc[pending.index[-1], "_tail"] = True
-            yield pending
-    return walk
 
 
 def previous_in_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                      carry_cols: Sequence[str], prefix: str = "prev_",
-                      num_partitions: int | None = None) -> DataFrame:
+                      carry_cols: Sequence[str], period: Column, prefix: str = "prev_") -> DataFrame:
     """``df`` plus ``<prefix><col>`` for each carry column: its value on the previous row of the group.
 
     Rows are ordered by ``order_cols`` within each group of ``group_cols``
     (ascending, which should make the order total); the first row of a group
-    gets NULLs.  Group values are compared NULL-safely.
+    gets NULLs.  Group values are compared NULL-safely.  ``period`` must never
+    fall along that order, such as the date of a leading time column.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    keys = list(group_cols) + list(order_cols)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    prev_names = [prefix + c for c in carry_cols]
-    carry_types = {f.name: f.dataType for f in df.schema.fields}
-    schema = StructType(list(df.schema.fields)
-                        + [StructField(p, carry_types[c], True) for p, c in zip(prev_names, carry_cols)]
-                        + [StructField("_pid", IntegerType(), False), StructField("_head", BooleanType(), False),
-                           StructField("_tail", BooleanType(), False)])
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    integral = {c for c in carry_cols if isinstance(carry_types[c], IntegralType)}
-    walker = _walker(group_cols, carry_cols, prev_names, integral)
-    walked = ranged.mapInPandas(walker, schema).checkpoint(eager=True)
-
-    # Last row of each non-empty partition, and for each partition the last
-    # row of the partition before it.
-    tails = walked.where("_tail").select("_pid", *[F.col(c).alias(f"_t_{c}") for c in list(group_cols) + list(carry_cols)])
-    before = Window.orderBy("_pid")
-    fixes = tails.select(
-        "_pid",
-        *[F.lag(f"_t_{c}").over(before).alias(f"_f_{c}") for c in list(group_cols) + list(carry_cols)],
-        F.lag("_pid").over(before).isNotNull().alias("_has_before"))
-
-    joined = walked.join(F.broadcast(fixes), "_pid", "left")
-    continues = F.col("_head") & F.coalesce(F.col("_has_before"), F.lit(False))
-    for c in group_cols:
-        continues = continues & F.col(c).eqNullSafe(F.col(f"_f_{c}"))
-    return joined.select(
-        *df.columns,
-        *[F.when(continues, F.col(f"_f_{c}")).otherwise(F.col(p)).alias(p) for p, c in zip(prev_names, carry_cols)])
+    within = Window.partitionBy(*group_cols, "_period").orderBy(*order_cols)
+    across = Window.partitionBy(*group_cols).orderBy(*order_cols)
+
+    def previous(window) -> dict[str, Column]:
+        return {prefix + c: F.lag(c).over(window) for c in carry_cols}
+
+    marked = df.withColumn("_period", period).withColumns({
+        **previous(within),
+        "_first": F.lag(F.lit(True)).over(within).isNull(),
+        "_last": F.lead(F.lit(True)).over(within).isNull(),
+    })
+    firsts = marked.where("_first or _last").withColumns(previous(across)).where("_first")
+    return marked.where("not _first").unionByName(firsts).drop("_period", "_first", "_last")

@@ -175,7 +175,7 @@ def prescription_insurance_split(prescriptions: DataFrame) -> DataFrame:
     )
 
 
-def refill_gaps(prescriptions: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def refill_gaps(prescriptions: DataFrame) -> DataFrame:
     """Days between consecutive filled fills of one drug for one customer, against the supply.
 
     Only fills with status ``Filled`` and a fill time take part.  Within each
@@ -186,7 +186,7 @@ def refill_gaps(prescriptions: DataFrame, num_partitions: int | None = None) ->
     filled = prescriptions.where((F.col("status") == "Filled") & F.col("fill_date").isNotNull()).select(
         "rx_id", "customer_id", "drug_name", "fill_date", "days_supply")
     prev = previous_in_group(filled, ["customer_id", "drug_name"], ["fill_date", "rx_id"],
-                             ["rx_id", "fill_date", "days_supply"], num_partitions=num_partitions)
+                             ["rx_id", "fill_date", "days_supply"], F.to_date("fill_date"))
     prev = prev.where(F.col("prev_rx_id").isNotNull())
     days = F.datediff(F.to_date("fill_date"), F.to_date("prev_fill_date"))
     return prev.select(

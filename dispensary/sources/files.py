@@ -14,38 +14,44 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Options of the dashboard CSV format: header row, CRLF line ends, quotes
-# where needed, NULL as an empty field, values written exactly as they are.
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "lineSep": "\r\n",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# Options of the dashboard CSV format: quotes where needed, NULL as an empty
+# field and empty text as a quoted one, values written exactly as they are.
+CSV_VALUES = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_ROW_END = "\r\n"
+# Stands for NULL while reading, so that only fields without quotes become NULL.
+_NO_VALUE = "\ufdd0"
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
     """Write ``df`` as CSV with upper-case headers, replacing ``path``; returns rows written.
 
-    The count is observed while writing, so no second pass is needed.
-    ``single_file`` puts the rows in one file, which suits small extracts only.
+    Rows end in CRLF; line ends inside text stay as they are, for which
+    Spark's own CSV sink would write CRLF too.  The count is observed while
+    writing, so no second pass is needed.  ``single_file`` puts the rows in one
+    file, which suits small extracts only.
     """
     out = df.toDF(*[c.upper() for c in df.columns])
     if single_file:
         out = out.coalesce(1)
     seen = Observation()
-    out.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
-    return int(seen.get["rows"])
+    header = ",".join(out.columns) + CSV_ROW_END
+    # The lower 33 bits of the id number the rows of a partition, each of which becomes a file with its own header.
+    opens_file = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    row = F.to_csv(F.struct(*[F.col(f"`{c}`") for c in out.columns]), {**CSV_VALUES, "nullValue": "", "emptyValue": '""'})
+    lines = out.select(F.concat(F.when(opens_file, header).otherwise(""), row).alias("value"))
+    (lines.observe(seen, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").option("lineSep", CSV_ROW_END).text(path))
+    rows = int(seen.get["rows"])
+    if rows == 0:
+        out.limit(0).coalesce(1).write.mode("overwrite").options(header="true", lineSep=CSV_ROW_END).csv(path)
+    return rows
 
 
 def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an extract written by :func:`export_csv` back with its lower-case schema."""
     upper = StructType([f.__class__(f.name.upper(), f.dataType, f.nullable) for f in schema.fields])
-    df = (spark.read.schema(upper).options(header="true", lineSep="\r\n", quote='"', escape='"', nullValue="",
-                                           ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+    df = (spark.read.schema(upper).options(**CSV_VALUES, header="true", lineSep=CSV_ROW_END, multiLine="true",
+                                           nullValue=_NO_VALUE, emptyValue="")
           .csv(path))
     return df.toDF(*[f.name for f in schema.fields])
 

@@ -1,5 +1,6 @@
 """Jobs and streams: staging runs, audit, extracts, reorder flow, inventory upsert, JDBC, streaming."""
 
+import csv
 import os
 import tempfile
 import uuid
@@ -17,7 +18,7 @@ from dispensary.operators import validators
 from dispensary.plans.inventory import latest_per_inventory_id
 from dispensary.plans.staged import Staged
 from dispensary.schemas import RAW_TABLES
-from dispensary.sources.files import read_csv_extract
+from dispensary.sources.files import export_csv, read_csv_extract
 from dispensary.sources.jdbc import key_range_predicates, scan_jdbc, write_jdbc
 from dispensary.sources.tables import read_raw
 from dispensary.streaming.inventory import start_inventory_merge_stream
@@ -64,6 +65,16 @@ def test_rerun_gives_same_tables_and_audit_grows(spark, odd_dir, scratch):
     assert all(r["started_at"] <= r["finished_at"] for r in rows)
 
 
+def test_a_finished_run_never_changes(spark, odd_dir, scratch):
+    raw = {t: read_raw(spark, odd_dir, t) for t in RAW_TABLES}
+    counts = _rows(staging_jobs.refresh_staging(spark, raw, scratch, run_id="only"))
+    staged = _rows(staging_jobs.read_staged(spark, scratch, "products"))
+    fewer = {t: df.limit(1) for t, df in raw.items()}
+    assert _rows(staging_jobs.refresh_staging(spark, fewer, scratch, run_id="only")) == counts
+    assert _rows(staging_jobs.read_staged(spark, scratch, "products")) == staged
+    assert staging_jobs.read_audit(spark, scratch).count() == len(RAW_TABLES)
+
+
 def test_empty_table_still_gets_a_staging_table(spark, odd_dir, scratch):
     raw = {t: read_raw(spark, odd_dir, t) for t in RAW_TABLES}
     raw["products"] = raw["products"].where("1 = 0")
@@ -81,12 +92,29 @@ def test_extracts_round_trip_as_csv(spark, odd_dir, scratch):
         assert counts[name] == df.count()
         back = read_csv_extract(spark, path, df.schema)
         assert _rows(back) == _rows(df)
-        part = sorted(f for f in os.listdir(path) if f.endswith(".csv"))[0]
+        part = sorted(f for f in os.listdir(path) if f.startswith("part-"))[0]
         with open(os.path.join(path, part), "rb") as handle:
             head = handle.readline()
         assert head == (",".join(c.upper() for c in df.columns) + "\r\n").encode()
 
 
+def test_csv_keeps_text_unchanged(spark, scratch):
+    texts = ["a\nb", "a\r\nb", "a\rb", 'say "hi"', "a,b", "", None, " padded ", "back\\slash", "é\n\n"]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "id int, first string, last string").coalesce(2)
+    path = os.path.join(scratch, "texts")
+    assert export_csv(df, path) == len(texts)
+    assert _rows(read_csv_extract(spark, path, df.schema)) == _rows(df)
+    rows = []
+    for part in (f for f in os.listdir(path) if f.startswith("part-")):
+        with open(os.path.join(path, part), newline="", encoding="utf-8") as handle:
+            head, *body = csv.reader(handle)
+        assert head == ["ID", "FIRST", "LAST"]
+        rows += body
+    assert sorted(rows) == sorted([str(i), t or "", t or ""] for i, t in enumerate(texts))
+    assert export_csv(df.limit(0), path) == 0
+    assert read_csv_extract(spark, path, df.schema).count() == 0
+
+
 def test_reorder_flow_publishes_critical_rows(spark, odd_dir, scratch):
     st = Staged.from_folder(spark, odd_dir)
     written = reorder_flow(spark, st, scratch)
@@ -159,12 +187,15 @@ def test_jdbc_round_trip_covers_every_key(spark, odd_dir):
     write_jdbc(raw, url, "sales_transactions", props)
     back = scan_jdbc(spark, url, "sales_transactions", "transaction_id", validators.SALES.schema, props,
                      num_partitions=6, key_expr='CAST("transaction_id" AS VARCHAR(128))')
-    assert back.rdd.getNumPartitions() >= 3
     assert _rows(back) == _rows(raw)
+    # Six ranges of about as many rows each, and one for rows without a key.
+    sizes = [r["count"] for r in back.where("transaction_id is not null").groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 6
+    assert max(sizes) <= 2 * sum(sizes) / 6
 
 
 def test_key_ranges_cover_everything_once():
-    preds = key_range_predicates("k", ["b", "a", "c"])
+    preds = key_range_predicates("k", ["a", "b", "b", "c"])
     assert preds == ["k IS NULL", "k < 'a'", "k >= 'a' AND k < 'b'", "k >= 'b' AND k < 'c'", "k >= 'c'"]
     assert key_range_predicates("k", []) == ["k IS NULL", "k IS NOT NULL"]
 
