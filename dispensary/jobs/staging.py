@@ -23,13 +23,13 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from dispensary.operators import validators
 from dispensary.schemas import RAW_TABLES
+from dispensary.sources.files import read_if_present
 
 COUNTS_SCHEMA = StructType([
     StructField("table_name", StringType(), False),
@@ -134,24 +134,14 @@ def refresh_staging(spark: SparkSession, raw: Mapping[str, DataFrame] | Callable
     return counts
 
 
-def _audit_so_far(spark: SparkSession, target: str) -> DataFrame | None:
-    """The audit history, or None before the first finished run."""
-    try:
-        return read_audit(spark, target)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def _audited(spark: SparkSession, target: str, run_id: str) -> bool:
-    audit = _audit_so_far(spark, target)
+    audit = read_if_present(spark, audit_path(target), AUDIT_SCHEMA)
     return audit is not None and not audit.where(F.col("run_id") == run_id).isEmpty()
 
 
 def latest_run(spark: SparkSession, target: str) -> str | None:
     """Id of the most recently finished run, or None before the first one."""
-    audit = _audit_so_far(spark, target)
+    audit = read_if_present(spark, audit_path(target), AUDIT_SCHEMA)
     if audit is None:
         return None
     latest = audit.orderBy(F.col("finished_at").desc(), F.col("run_id").desc()).limit(1).collect()

@@ -167,19 +167,6 @@ PAYMENTS = ("Credit Card", "Debit Card", "Cash", "Store Rewards", "Insurance")
 STATUSES = ("Filled", "Pending", "Cancelled")
 # Allowed days of supply of a fill.
 DAYS_SUPPLY = (30, 60, 90)
-# Store formats and product categories (described, not checked by any rule).
-STORE_TYPES = ("Standalone", "In-Store Clinic", "Drive-Thru")
-CATEGORIES = (
-    "OTC Medicine",
-    "Personal Care",
-    "Beauty",
-    "Vitamins",
-    "Snacks",
-    "Baby Care",
-    "Household",
-    "Seasonal",
-    "Health Devices",
-)
 
 # Sentinel customer id of a sale to a walk-in shopper.
 GUEST = "GUEST"

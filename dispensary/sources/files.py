@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -56,6 +57,16 @@ def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> Data
     return df.toDF(*[f.name for f in schema.fields])
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The parquet table at ``path``, or None where nothing has been written yet; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_dataset(df: DataFrame, root: str, name: str) -> str:
     """Replace the named dataset under ``root`` with ``df``; its schema is taken from ``df``."""
     path = os.path.join(root, name)

@@ -1,10 +1,10 @@
 """Streaming upsert of arriving inventory rows into the current-inventory table.
 
 Each micro-batch is validated on its own; rows whose only issue, if any, is
-a repeated id are merged into the current-inventory table as version
-``batch_id`` (see ``jobs.inventory``).  A replayed batch rewrites its own
-version from the same base, so a restart neither loses nor doubles a merge,
-and the final table does not depend on how the stream was split.
+a repeated id are merged into the current-inventory table (see
+``jobs.inventory``), which rewrites only the buckets they fall in.  The table
+remembers the batches it has merged, so a restart neither loses nor doubles a
+merge, and the final table does not depend on how the stream was split.
 """
 
 from __future__ import annotations

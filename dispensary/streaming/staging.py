@@ -21,7 +21,6 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dispensary.operators import validators
 from dispensary.plans.sales import monthly_sales
 from dispensary.schemas import RAW_SCHEMAS
+from dispensary.sources.files import read_if_present
 
 STAGED = "staged"
 QUARANTINE = "quarantine"
@@ -68,13 +68,6 @@ def _compacted_marker(root: str, upto: int) -> str:
     return os.path.join(root, SEEN_KEYS_COMPACTED + "_done", f"upto={upto}")
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _compacted_keys(spark: SparkSession, root: str, key: str, upto: int, epoch: int) -> DataFrame | None:
     """Every key of batches below ``upto`` (a multiple of ``epoch``), compacting on first use.
 
@@ -87,10 +80,10 @@ def _compacted_keys(spark: SparkSession, root: str, key: str, upto: int, epoch:
     schema = f"{key} string"
     # The marker is written after the compacted table, so a table cut short by
     # a crash is never used: it is rebuilt instead.
-    if _read_or_none(spark, _compacted_marker(root, upto), "upto long") is not None:
+    if read_if_present(spark, _compacted_marker(root, upto), "upto long") is not None:
         return spark.read.schema(schema).parquet(_compacted_path(root, upto))
     parts = [_compacted_keys(spark, root, key, upto - epoch, epoch),
-             _read_or_none(spark, os.path.join(root, SEEN_KEYS, f"epoch={(upto - epoch) // epoch}"), schema)]
+             read_if_present(spark, os.path.join(root, SEEN_KEYS, f"epoch={(upto - epoch) // epoch}"), schema)]
     parts = [p.select(key) for p in parts if p is not None]
     if not parts:
         return None
@@ -105,7 +98,7 @@ def _seen_keys(spark: SparkSession, root: str, key: str, batch_id: int, epoch: i
     """Keys of all batches before ``batch_id``: the compacted table plus this epoch's batches."""
     start = batch_id - batch_id % epoch
     parts = [_compacted_keys(spark, root, key, start, epoch)]
-    current = _read_or_none(spark, os.path.join(root, SEEN_KEYS, f"epoch={batch_id // epoch}"),
+    current = read_if_present(spark, os.path.join(root, SEEN_KEYS, f"epoch={batch_id // epoch}"),
                             f"{key} string, batch int")
     if current is not None:
         parts.append(current.where(F.col("batch") < batch_id).select(key))

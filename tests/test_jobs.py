@@ -178,6 +178,17 @@ def test_updates_of_one_source_are_merged_once(spark, odd_dir, scratch):
     assert committed_version(spark, root) == 1
 
 
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, odd_dir, scratch):
+    rows = validators.passing_rows(read_raw(spark, odd_dir, "inventory_levels"), validators.INVENTORY)
+    root = os.path.join(scratch, uuid.uuid4().hex)
+    before = _rows(merge_current_inventory(spark, rows, root))
+    one = rows.where("inventory_id is not null").orderBy("inventory_id").limit(1)
+    assert _rows(merge_current_inventory(spark, one, root)) == before
+    assert len([f for f in os.listdir(os.path.join(root, "version=1")) if f.startswith("bucket=")]) == 1
+    assert _rows(merge_current_inventory(spark, rows.limit(0), root, source="empty")) == before
+    assert committed_version(spark, root) == 2
+
+
 def test_jdbc_round_trip_covers_every_key(spark, odd_dir):
     # An in-memory Derby database that lives only inside this test's JVM.
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
