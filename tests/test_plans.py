@@ -35,7 +35,11 @@ def test_sales_are_aggregated_before_the_store_join(spark, sf_tiny, capsys):
     assert "HashAggregate" in plan[join_at:]
 
 
-def test_refill_gaps_use_a_range_partitioned_walk(spark, sf_tiny, capsys):
+def test_refill_gaps_put_only_ends_of_days_in_one_task_per_group(spark, sf_tiny, capsys):
     plan = _plan(queries.refill_gap_analysis(spark, sf_tiny), capsys)
-    windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows and not any("windowspecdefinition(customer_id" in line for line in windows)
+    lines = [line for line in plan.splitlines() if "Window [" in line or "Filter (isnull(" in line]
+    assert "EvalPython" not in plan and "MapInPandas" not in plan
+    whole_groups = [i for i, line in enumerate(lines) if "Window [" in line and "_period" not in line]
+    assert len(whole_groups) == 1
+    # Below that window, only rows that open or close a day are left.
+    assert " OR " in lines[whole_groups[0] + 1]
