@@ -6,6 +6,8 @@ from decimal import Decimal
 import pytest
 
 from dispensary.plans import customers as customer_plans
+from dispensary.plans import inventory as inventory_plans
+from dispensary.plans import pharmacy
 from dispensary.plans import sales as sales_plans
 
 
@@ -77,3 +79,53 @@ def test_customers_without_guests_and_strangers(sales, customers):
         ("C2", "N", "CA", None, 1, D("10.01"), D("10.01"), third, third, 2)]
     assert rows(customer_plans.loyalty_spend(sales, customers), "member_type") == [
         ("Y", 1, 2, D("15.00"), D("7.50"), D("15.00")), ("N", 1, 1, D("10.01"), D("10.01"), D("10.01"))]
+
+
+@pytest.fixture(scope="module")
+def fills(spark):
+    # The second fill's stored insurer share differs from retail minus copay.
+    january = datetime(2024, 1, 10)
+    return spark.createDataFrame([
+        ("A", "X", january, 30, D("1.00"), D("10.00"), D("9.00"), "Y", "Aetna", "Filled"),
+        ("A", "X", january, 30, D("1.01"), D("10.01"), D("8.00"), "Y", "Aetna", "Pending"),
+        ("B", None, datetime(2024, 2, 1), 60, D("5.00"), D("5.00"), D("0.00"), "N", None, "Filled"),
+        ("C", "Z", None, 90, D("2.00"), D("4.00"), D("2.00"), "?", "Cigna", None),
+    ], "drug_name string, condition string, fill_date timestamp_ntz, quantity_dispensed int, copay_amount decimal(10,2), "
+       "retail_price decimal(10,2), insurance_paid decimal(10,2), generic_flag string, insurance_provider string, status string")
+
+
+def test_drugs_and_generic_share(fills):
+    assert rows(pharmacy.top_drugs(fills, k=2)) == [
+        ("A", "X", 2, 60, D("1.01"), D("10.01"), D("9.00"), 1), ("B", None, 1, 60, D("5.00"), D("5.00"), D("0.00"), 2)]
+    assert rows(pharmacy.generic_fill_rate(fills)) == [
+        ("?", None, 1, D("4.00"), D("2.00"), D("25.00")), ("N", "Brand Name", 1, D("5.00"), D("5.00"), D("25.00")),
+        ("Y", "Generic", 2, D("20.01"), D("1.01"), D("50.00"))]
+
+
+def test_insurers_months_and_statuses_of_fills(fills):
+    assert rows(pharmacy.insurer_rank(fills)) == [
+        ("Aetna", 2, D("20.01"), D("2.01"), D("17.00"), D("1.01"), 1),
+        ("Cigna", 1, D("4.00"), D("2.00"), D("2.00"), D("2.00"), 2), (None, 1, D("5.00"), D("5.00"), D("0.00"), D("5.00"), 2)]
+    assert rows(pharmacy.monthly_prescriptions(fills)) == [
+        ("2024-01", 2, 2, 0, D("20.01"), D("17.00"), D("20.01")), ("2024-02", 1, 0, 1, D("5.00"), D("0.00"), D("25.01")),
+        (None, 1, 0, 0, D("4.00"), D("2.00"), D("29.01"))]
+    assert rows(pharmacy.prescription_status_mix(fills)) == [
+        ("Filled", 2, D("15.00"), D("50.00")), ("Pending", 1, D("10.01"), D("25.00")), (None, 1, D("4.00"), D("25.00"))]
+
+
+def test_stockouts_and_alerts(spark, stores):
+    stock = spark.createDataFrame([
+        ("S1", "P1", 0, 5, 20, 10, "Y", "N"), ("S1", "P2", 3, 5, 20, 4, "N", "Y"), ("S2", "P1", 9, 5, 20, 0, "N", "N"),
+        ("S3", "P1", 0, 5, 20, None, "Y", "N"), ("S9", "P9", 0, 5, 20, 1, "Y", "N"),
+    ], "store_id string, product_id string, quantity_on_hand long, reorder_point long, reorder_quantity long, "
+       "units_sold_30d long, stockout_flag string, low_stock_flag string")
+    products = spark.createDataFrame([("P1", "Tea", "Snacks"), ("P2", "Tape", None)],
+                                     "product_id string, product_name string, category string")
+    assert rows(inventory_plans.stockout_by_store(stock, stores)) == [
+        ("S1", "One", "South", 2, 1, 1, D("50.00"), 1), ("S3", "Three", None, 1, 1, 0, D("100.00"), 1),
+        ("S2", "Two", "South", 1, 0, 0, D("0.00"), 3)]
+    assert rows(inventory_plans.stockout_by_region(stock, stores)) == [
+        (None, 1, 1, D("100.00"), 1), ("South", 3, 1, D("33.33"), 2)]
+    assert rows(inventory_plans.reorder_alerts(stock, products), "stock_status") == [
+        ("S1", "P1", "Tea", "Snacks", 0, 5, 20, 10, D("0.0")), ("S3", "P1", "Tea", "Snacks", 0, 5, 20, None, None),
+        ("S1", "P2", "Tape", None, 3, 5, 20, 4, D("0.8"))]
