@@ -16,7 +16,7 @@ from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispensary.llm.words import word_count
@@ -91,12 +91,24 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1.0, 2.0, 3.0), id: str = "
     as many words as there are in all documents; none gives over ``most``
     times its own.  A null text has no words.  Sizes per source go through the
     Spark driver, one row a source.  The decisions depend on ids, sizes and
-    ``seed`` alone, so a rerun agrees however the rows are stored.
+    ``seed`` alone, so a rerun agrees however the rows are stored; a document
+    without an id goes by its text.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    sized = docs.select(F.col(id).alias("id"), F.col(source).alias("source"),
-                        word_count(F.col(text)).alias("size")).checkpoint()
+    checkpoint_root(docs.sparkSession)
+    return _mixed(_sized(docs, F.lit(0), id, text, source), weights, most, seed).select(
+        F.col("id").alias(id), F.col("source").alias(source), "size", "source_size", "target", "copies")
+
+
+def _sized(docs: DataFrame, row: Column, id: str, text: str, source: str) -> DataFrame:
+    """``row``, ``id``, ``source``, ``size`` in words, and ``mark``, which tells documents without an id apart."""
+    return docs.select(row.cast("long").alias("row"), F.col(id).alias("id"), F.col(source).alias("source"),
+                       word_count(F.col(text)).alias("size"),
+                       F.when(F.col(id).isNull(), F.xxhash64(text)).otherwise(0).alias("mark")).checkpoint()
+
+
+def _mixed(sized: DataFrame, weights: Sequence[float], most: int, seed: int) -> DataFrame:
+    """``row``, ``id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies`` of each sized document."""
+    spark = sized.sparkSession
     sources = sorted(sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).collect(),
                      key=lambda r: (r["source"] is None, r["source"] or ""))
     targets = word_targets([r["size"] for r in sources], [weights[i % len(weights)] for i in range(len(sources))], most)
@@ -106,17 +118,18 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1.0, 2.0, 3.0), id: str = "
         "of string, number int, source_size long, target double, rate double, blocks int")
     rows = (sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
             .withColumn("whole", F.floor("rate")).withColumn("chance", F.col("rate") - F.col("whole"))
-            .withColumn("block", F.expr(f"pmod(xxhash64(id, {int(seed)}), blocks)").cast("long")))
+            .withColumn("block", F.expr(f"pmod(if(id is null, xxhash64(mark, {int(seed)}), xxhash64(id, {int(seed)})), blocks)")
+                        .cast("long")))
 
     def settle(land: bool):
         def block(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-            part = part.sort_values(["size", "id"], ascending=[False, True], kind="stable").reset_index(drop=True)
+            part = part.sort_values(["size", "id", "mark"], ascending=[False, True, True], kind="stable").reset_index(drop=True)
             random = np.random.default_rng([seed, int(key[0]), int(key[1]), int(land)])
             part["chance"] = decide(part["size"].to_numpy(), part["chance"].to_numpy(), random, land)
             return part
         return block
 
-    working = rows.select("id", "number", "size", "chance", "block")
+    working = rows.select("row", "id", "mark", "number", "size", "chance", "block")
     left, decided = ceil(max((r["docs"] for r in sources), default=1) / BLOCK_DOCUMENTS), []
     while True:
         land = left <= 1
@@ -132,14 +145,17 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1.0, 2.0, 3.0), id: str = "
         extra = extra.unionByName(more)
     facts = plan.drop("blocks")
     return (extra.join(facts, "number")
-            .select(F.col("id").alias(id), F.col("of").alias(source), "size", "source_size", "target",
+            .select("row", "id", F.col("of").alias("source"), "size", "source_size", "target",
                     (F.floor("rate") + F.round("chance")).cast("int").alias("copies")))
 
 
 def apply_mix(docs: DataFrame, weights: Sequence[float] = (1.0, 2.0, 3.0), id: str = "doc_id", text: str = "text",
               source: str = "source", most: int = MOST_COPIES, seed: int = 0) -> DataFrame:
-    """The documents of the mix, each as often as it is taken."""
-    copies = (mix(docs, weights, id, text, source, most, seed).where("copies > 0")
-              .groupBy(F.col(id).alias("_mixed")).agg(F.max("copies").alias("_copies")))
-    return (docs.join(copies, docs[id] == copies["_mixed"])
+    """The documents of the mix, each as often as it is taken; rows that share an id, or have none, are taken one by one."""
+    checkpoint_root(docs.sparkSession)
+    # Stored, so that every later read finds the same number at a row.
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    copies = (_mixed(_sized(rows, F.col("_row"), id, text, source), weights, most, seed).where("copies > 0")
+              .select(F.col("row").alias("_row"), F.col("copies").alias("_copies")))
+    return (rows.join(copies, "_row")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))

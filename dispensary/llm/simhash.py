@@ -68,6 +68,13 @@ def close_pairs(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                      & (F.bit_count(differ) <= max_bits)).select(a.alias("a"), b.alias("b"))
 
 
+def _linked(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct``, which has each ``fingerprint`` once, with the ``component`` that a chain of close fingerprints joins."""
+    labels = component_labels(close_pairs(distinct.select("fingerprint"), max_bits))
+    return (distinct.join(labels, F.col("fingerprint") == F.col("node"), "left")
+            .select(*distinct.columns, F.coalesce("component", "fingerprint").alias("component")))
+
+
 def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS,
                           max_bits: int = MAX_BITS) -> DataFrame:
     """``id``, ``fingerprint`` and ``component_id``, the smallest id that a chain of close fingerprints reaches.
@@ -79,9 +86,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     checkpoint_root(docs.sparkSession)
     marked = docs.select(F.col(id), fingerprint(F.col(text), shingle).alias("fingerprint")).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min(id).alias("first_id")).checkpoint()
-    labels = component_labels(close_pairs(distinct.select("fingerprint"), max_bits))
-    placed = (distinct.join(labels, F.col("fingerprint") == F.col("node"), "left")
-              .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")).checkpoint())
+    placed = _linked(distinct, max_bits).checkpoint()
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = placed.join(smallest, "component").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select(id, "fingerprint", "component_id")
@@ -89,7 +94,17 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS,
                          max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents whose id is the smallest of their group of near duplicates."""
-    groups = near_duplicate_groups(docs, id, text, shingle, max_bits)
-    kept = groups.where(F.col("component_id") == F.col(id)).select(id).distinct()
-    return docs.join(kept, id, "left_semi").select(*docs.columns)
+    """One row of each group of near duplicates: that with the smallest id, a null id last.
+
+    Of rows with the same id, repeated ones included, a hash of the row's
+    values picks one.
+    """
+    checkpoint_root(docs.sparkSession)
+    hashed = [f.name for f in docs.schema if "map<" not in f.dataType.simpleString()]  # maps have no hash
+    order = F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("id"), F.xxhash64(*hashed).alias("hash"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), order.alias("order"),
+                       fingerprint(F.col(text), shingle).alias("fingerprint"))
+    first = rows.groupBy("fingerprint").agg(F.min("order").alias("order"), F.min_by("row", "order").alias("row")).checkpoint()
+    kept = (_linked(first.select("fingerprint", "order"), max_bits).groupBy("component")
+            .agg(F.min(F.struct("order", "fingerprint")).alias("first")).select("first.fingerprint"))
+    return first.join(kept, "fingerprint", "left_semi").select("row.*")

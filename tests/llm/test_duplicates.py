@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
-from dispensary.llm import components, simhash, substring
+from pyspark.sql import functions as F
+
+from dispensary.llm import components, mixing, simhash, substring
 
 WORDS = ["red", "green", "blue", "salt", "über", "stone", "x", "river"]
 
@@ -79,6 +81,19 @@ def test_near_duplicate_groups(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    twice, unnamed, both = (" ".join(f"{name}{i}" for i in range(40)) for name in ("twice", "unnamed", "both"))
+    rows = [(1, twice, "a"), (1, twice, "a"), (None, unnamed, "a"), (3, both, "b"), (None, both, "b"), (1, "other text", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("more", F.create_map("source", "text"))
+    kept = simhash.drop_near_duplicates(docs)
+    want = [(1, twice), (None, unnamed), (3, both), (1, "other text")]
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(want)
+    assert all(r.n_removed == 0 for r in substring.remove_repeated_passages(kept).collect())
+    # Sources that give what they hold are taken whole, each row once.
+    taken = mixing.apply_mix(kept.withColumn("source", F.lit("a")), weights=(1.0,))
+    assert Counter((r.doc_id, r.text) for r in taken.collect()) == Counter(want)
+
+
 def test_close_pairs_finds_every_pair_once(spark):
     dice = random.Random(8)
     base = [dice.getrandbits(64) for _ in range(20)] + [0, 2**64 - 1]

@@ -44,3 +44,13 @@ def test_mix(spark):
     assert taken.columns == docs.columns
     assert taken.count() == sum(r.copies for r in mixed)
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_documents_that_share_an_id_are_taken_one_by_one(spark):
+    rows = [(None if i % 2 else 7, f"t{i} " * (i % 9 + 1), "ab"[i % 3 > 0]) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mixing.apply_mix(docs, weights=(2.0, 1.0)).collect()
+    words = sum(len(text.split()) for _, text, _ in rows)
+    for source, share in (("a", 2 / 3), ("b", 1 / 3)):
+        assert sum(len(r.text.split()) for r in taken if r.source == source) == pytest.approx(words * share, rel=0.01)
+    assert {r.doc_id for r in taken} == {None, 7}
