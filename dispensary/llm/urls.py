@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispensary.session import checkpoint_root
+from dispensary.session import checkpoint_root, scratch_folder
 
 ALLOW, BLOCK = "allow", "block"
 TRAINING_URLS = 20_000
@@ -66,8 +66,6 @@ def with_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
                 "parameters": F.regexp_count(url, F.lit("[?&][^=&#]*=")).cast("double"),
                 "hyphens": F.regexp_count("host", F.lit("[-_]")).cast("double"),
                 "host_labels": F.regexp_count("host", F.lit("[^.]+")).cast("double"),
-                "suffix_urls": F.coalesce("suffix_urls", F.lit(0.0)),
-                "suffix_blocked": F.coalesce("suffix_blocked", F.lit(0.5)),
             }))
 
 
@@ -79,7 +77,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id: str = "pa
     with ``allow`` or ``block``.  A null URL or one without ``://`` has an empty
     host and path.  Where no rule fits, trees decide that were trained on at
     most ``training_urls`` URLs with a rule, chosen by a hash; if those are all
-    of one kind, so is the verdict, and without any it is ``allow``.
+    of one kind, so is the verdict, and without any it is ``allow``.  How
+    frequent a host suffix is and how often it is blocked is counted over all
+    rows.
     """
     spark = pages.sparkSession
     checkpoint_root(spark)
@@ -88,16 +88,20 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id: str = "pa
     marked = parts.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     blocking = F.col("rule").isin([rule for rule, verdict in rules if verdict == BLOCK])
     by_rule = F.when(blocking, BLOCK).when(F.col("rule").isNotNull(), ALLOW)
-    sample = (marked.where(F.col("rule").isNotNull()).withColumn("label", blocking.cast("double"))
+    labelled = marked.withColumn("label", blocking.cast("double"))  # null without a rule
+    sample = (labelled.where(F.col("label").isNotNull())
               .orderBy(F.xxhash64("id", "url"), "id").limit(training_urls).checkpoint())
     kinds = {r["label"] for r in sample.select("label").distinct().collect()}
     if len(kinds) < 2:
         other = F.lit(BLOCK if kinds == {1.0} else ALLOW)
         return marked.select(F.col("id").alias(id), "host", "path", "rule", F.coalesce(by_rule, other).alias("verdict"))
-    # The statistics cover the sample, so there are at most as many suffixes as training URLs.
-    suffixes = (sample.groupBy(F.substring_index("host", ".", -1).alias("suffix"))
-                .agg(F.log1p(F.count("*")).alias("suffix_urls"),
-                     ((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_blocked")).checkpoint())
+    # Read back from files, whose size tells the planner how to join them.
+    counted = scratch_folder(spark, "suffixes")
+    (labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix"))
+     .agg(F.log1p(F.count("*")).alias("suffix_urls"),
+          ((F.coalesce(F.sum("label"), F.lit(0.0)) + 1) / (F.count("label") + 2)).alias("suffix_blocked"))
+     .write.parquet(counted))
+    suffixes = spark.read.parquet(counted)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     training = assembler.transform(with_features(sample, suffixes)).select("label", "features")
     model: GBTClassificationModel = GBTClassifier(maxIter=10, maxDepth=4, seed=0).fit(training)

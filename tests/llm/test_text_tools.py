@@ -46,6 +46,17 @@ def test_trees_tell_held_out_urls_apart(spark):
     assert sum(r.verdict == ("block" if r.page_id % 2 else "allow") for r in held) / len(held) > 0.9
 
 
+def test_suffixes_are_counted_over_all_urls(spark):
+    # Frequent suffixes are blocked and rare ones allowed; all else about the URLs is alike.
+    rare = ["x" + a + b for a in "abcdefgh" for b in "ijklm"]
+    hosts = ["com", "biz"] * 200 + rare * 5 + ["net"] * 200
+    pages = spark.createDataFrame([(i, f"http://site.{suffix}/p") for i, suffix in enumerate(hosts)], "page_id long, url string")
+    rules = [("com/", "block"), ("biz/", "block"), *((f"{suffix}/", "allow") for suffix in rare)]
+    for most in (urls.TRAINING_URLS, 300):
+        found = urls.judge_urls(pages, rules, training_urls=most).where("host = 'site.net'")
+        assert {r.verdict for r in found.collect()} == {"block"}
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
