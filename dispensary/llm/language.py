@@ -13,6 +13,7 @@ from __future__ import annotations
 import unicodedata
 from dataclasses import dataclass, field
 from functools import lru_cache
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ ORDER = 4
 DISCOUNT = 0.75
 SAMPLE_TEXTS = 400
 SAMPLE_CHARACTERS = 20_000
+PIECE_CHARACTERS = 4_000
+PIECES = 5
 UNKNOWN = "und"
 SPREAD = 6.0
 SPACE = 32
@@ -203,22 +206,38 @@ def _calibrate(models: Models, texts: dict[str, list[str]]) -> None:
 
 def sample_texts(labelled: DataFrame, id: str = "doc_id", text: str = "text", language: str = "lang",
                  per_language: int = SAMPLE_TEXTS, longest: int = SAMPLE_CHARACTERS) -> dict[str, list[str]]:
-    """At most ``per_language`` whole texts of each language, chosen by a hash of the id.
+    """At most ``per_language`` texts of each language, chosen by a hash of the id.
 
-    Texts over ``longest`` characters aren't used for training.  So at most
-    ``per_language * longest`` characters a language reach the Spark driver,
-    and a count for each language.
+    Texts of up to ``longest`` characters are taken whole.  Where a language
+    has too few of them, pieces from several places of its longer texts fill
+    up, so every language is there.  At most ``per_language * longest``
+    characters a language reach the Spark driver, and two counts for each.
     """
-    usable = labelled.where(F.col(language).isNotNull() & (F.length(F.trim(text)) > 0) & (F.length(text) <= longest))
-    names = usable.groupBy(F.col(language).alias("name")).agg(F.count("*").alias("n")).collect()
+    usable = labelled.where(F.col(language).isNotNull() & (F.length(F.trim(text)) > 0))
+    length = F.length(text)
+    whole = length <= longest
+    names = usable.groupBy(F.col(language).alias("name")).agg(
+        F.count_if(whole).alias("whole"), F.count_if(~whole).alias("long")).collect()
     if not names:
         return {}
     # A share of each language that holds a few more than needed, so that ranking sees few rows.
-    shares = F.create_map(*[F.lit(x) for r in names for x in (r["name"], (2 * per_language + 20) / r["n"])])
-    dice = (F.pmod(F.xxhash64(F.lit(7), F.col(id)), F.lit(1 << 30)) / (1 << 30))
-    drawn = usable.where(dice < shares[F.col(language)]).select(
-        F.col(language).alias("name"), F.col(text).alias("text"), dice.alias("dice"))
-    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("name").orderBy("dice", "text")))
+    shares, long_shares, pieces = {}, {}, {}
+    for r in names:
+        missing = max(0, per_language - r["whole"])
+        shares[r["name"]] = (2 * per_language + 20) / max(1, r["whole"])
+        long_shares[r["name"]] = (2 * ceil(missing / PIECES) + 20) / max(1, r["long"]) if missing else 0.0
+        pieces[r["name"]] = max(PIECES, ceil(missing / max(1, r["long"])))
+    of = lambda facts: F.create_map(*[F.lit(x) for pair in facts.items() for x in pair])[F.col(language)]
+    key = F.when(F.col(id).isNull(), F.xxhash64(F.lit(7), F.col(text))).otherwise(F.xxhash64(F.lit(7), F.col(id)))
+    dice = F.pmod(key, F.lit(1 << 30)) / (1 << 30)
+    size = min(longest, PIECE_CHARACTERS)
+    count = F.least(of(pieces), F.floor(length / size).cast("int"))
+    cut = F.transform(F.sequence(F.lit(0), count - 1),
+                      lambda i: F.substring(text, F.floor(i * (length / count)).cast("int") + 1, F.lit(size)))
+    drawn = usable.where(dice < F.when(whole, of(shares)).otherwise(of(long_shares))).select(
+        F.col(language).alias("name"), (~whole).alias("cut"), dice.alias("dice"),
+        F.explode(F.when(whole, F.array(text)).otherwise(cut)).alias("text"))
+    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("name").orderBy("cut", "dice", "text")))
     texts: dict[str, list[str]] = {}
     for row in ranked.where(F.col("rank") <= per_language).orderBy("name", "rank").toLocalIterator():
         texts.setdefault(row["name"], []).append(row["text"])

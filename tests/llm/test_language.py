@@ -28,6 +28,19 @@ def test_held_out_texts_and_odd_rows(spark):
     assert judged.lang_pred in SYLLABLES and not judged.accepted
 
 
+def test_languages_with_long_texts_only(spark):
+    dice = random.Random(6)
+    rows = [(i, text_in(name, dice, 8000 if name == "bb" else 80), name) for i, name in enumerate(["aa", "bb", "cc"] * 12)]
+    rows.append((None, text_in("aa", dice, 8000), "dd"))  # a language with one text, which has no id
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    texts = language.sample_texts(docs, per_language=40)
+    assert set(texts) == {"aa", "bb", "cc", "dd"}
+    assert all(len(own) <= 40 and max(map(len, own)) <= language.SAMPLE_CHARACTERS for own in texts.values())
+    assert len(texts["bb"]) == 40 and len(texts["aa"]) == 12
+    found = language.identify(docs.where("lang = 'bb'"), language.fit(texts)).collect()
+    assert all(r.lang_pred == "bb" and r.accepted for r in found)
+
+
 def test_no_texts(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     models = language.fit(language.sample_texts(docs))
