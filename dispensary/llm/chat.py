@@ -2,7 +2,8 @@
 
 Data sets hold conversations as prompt and response, as instruction, input and
 output, as lists of messages, or as one row per turn.  A hash of the nested
-field paths of a table tells its layout and selects the mapping to turns.
+field paths of a table tells its layout and selects the mapping to turns.  Where a
+table has the fields of several layouts, the filled ones tell row by row.
 
 The text of a conversation marks each turn.  Marks begin with ``<|``, which
 never occurs inside a role or text, as a backslash is put in between; and a
@@ -14,7 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import sha256
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,28 +81,43 @@ def fingerprint(paths: set[str] | frozenset[str]) -> str:
 BY_FINGERPRINT = {fingerprint(layout.paths): layout for layout in LAYOUTS}
 
 
-def layout_of(schema: T.StructType) -> Layout:
-    """The layout whose fingerprint the table has, fields that no layout knows left out.
+def layouts_of(schema: T.StructType) -> list[Layout]:
+    """The layout whose fingerprint the table has, fields that no layout knows left out, or else all it has the fields of.
 
-    A table with the fields of several layouts has that listed first.
+    A layout whose fields are part of another's there is left out.
     """
     known = frozenset().union(*(layout.paths for layout in LAYOUTS))
     paths = field_paths(schema)
-    found = BY_FINGERPRINT.get(fingerprint(paths & known)) or next((x for x in LAYOUTS if x.paths <= paths), None)
-    if found is None:
+    if found := BY_FINGERPRINT.get(fingerprint(paths & known)):
+        return [found]
+    there = [layout for layout in LAYOUTS if layout.paths <= paths]
+    if not there:
         raise ValueError(f"no layout for the fields {', '.join(sorted(paths))}")
-    return found
+    return [layout for layout in there if not any(layout.paths < other.paths for other in there)]
+
+
+def _filled(layout: Layout) -> Column:
+    """Whether a row says anything in the fields of a layout: a list with messages, or a value besides the turn's number."""
+    lists = {p.partition("[]")[0] for p in layout.paths if "[]" in p}
+    said = [F.size(name) > 0 for name in sorted(lists)] or [F.col(p).isNotNull() for p in sorted(layout.paths - {"turn"})]
+    return reduce(or_, said)
 
 
 def canonical_turns(records: DataFrame, id: str = "conv_id") -> DataFrame:
-    """``id``, ``turn``, ``place``, ``role`` and ``text``: one row per turn of a table in any known layout.
+    """``id``, ``turn``, ``place``, ``role`` and ``text``: one row per turn of a table in any known layouts.
 
-    Rows of one conversation are ordered by ``turn`` where the table has it,
-    then by ``place`` within their row.  Null roles and texts are empty.
+    With several layouts, a row has the turns of the first that it fills.  Rows
+    of one conversation are ordered by ``turn`` where the table has it, then by
+    ``place`` within their row.  Null roles and texts are empty.  A row without
+    turns, such as an empty list of messages, gives one with a null ``place``.
     """
-    layout = layout_of(records.schema)
-    number = F.col("turn").cast("long") if "turn" in layout.paths else F.lit(0).cast("long")
-    each = records.select(F.col(id), number.alias("turn"), F.posexplode(layout.turns()).alias("place", "said"))
+    layouts = layouts_of(records.schema)
+    number = F.col("turn").cast("long") if any("turn" in x.paths for x in layouts) else F.lit(0).cast("long")
+    turns = layouts[0].turns()
+    if len(layouts) > 1:
+        turns = F.coalesce(*[F.when(_filled(x), x.turns()) for x in layouts],
+                           *[F.when(F.col("turn").isNotNull(), x.turns()) for x in layouts if "turn" in x.paths])
+    each = records.select(F.col(id), number.alias("turn"), F.posexplode_outer(turns).alias("place", "said"))
     return each.select(id, "turn", "place", F.coalesce("said.role", F.lit("")).alias("role"),
                        F.coalesce("said.text", F.lit("")).alias("text"))
 
@@ -117,11 +135,12 @@ def format_conversations(records: DataFrame, id: str = "conv_id") -> DataFrame:
 
     A span has the first character, from 0, and the length of an assistant's
     text within ``formatted``.  Repeated rows are repeated turns; turns with
-    the same number are ordered by role and text.
+    the same number are ordered by role and text.  A conversation without turns
+    has an empty text and no spans.
     """
     lead = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT))
     parts = canonical_turns(records, id).select(
-        id, "turn", "place", F.concat(lead, escape(F.col("text")), F.lit(END)).alias("part"),
+        id, "turn", "place", F.when(F.col("place").isNull(), "").otherwise(F.concat(lead, escape(F.col("text")), F.lit(END))).alias("part"),
         (F.col("role") == ASSISTANT).alias("loss"), F.length(lead).alias("lead"), F.length(escape(F.col("text"))).alias("length"))
     before = (Window.partitionBy(id).orderBy("turn", "place", "part")
               .rowsBetween(Window.unboundedPreceding, -1))

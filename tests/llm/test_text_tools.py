@@ -125,6 +125,22 @@ def test_layouts_give_the_same_turns(spark, select):
     assert [(t.role, t.text) for t in turns] == [("user", "hi"), ("assistant", "yes")]
 
 
+def test_rows_of_different_layouts_in_one_table(spark):
+    # Conversations made up for the test, each in the fields of another source.
+    columns = ("conv_id long, messages array<struct<role: string, content: string>>, prompt string, response string, "
+               "question string, answer string")
+    rows = [(1, [("user", "hi"), ("assistant", "yes")], None, None, None, None), (2, None, "hi", "yes", None, None),
+            (3, [], None, None, "hi", "yes"), (4, None, None, None, None, None)]
+    table = spark.createDataFrame(rows, columns)
+    found = {r.conv_id: r for r in chat.format_conversations(table).collect()}
+    assert found[1].formatted == found[2].formatted == found[3].formatted != ""
+    assert found[1].loss_spans == found[2].loss_spans == found[3].loss_spans != []
+    assert (found[4].formatted, found[4].loss_spans) == ("", [])
+    alone = chat.format_conversations(table.where("conv_id > 2").select("conv_id", "messages")).collect()
+    assert sorted((r.conv_id, r.formatted) for r in alone) == [(3, ""), (4, "")]
+    assert {r.n_turns for r in queries.conversation_digests(table).collect() if r.conv_id == 4} == {0}
+
+
 def test_unknown_layout(spark):
     with pytest.raises(ValueError):
         chat.canonical_turns(spark.sql("select 1 conv_id, 2 other"))
