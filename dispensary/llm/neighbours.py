@@ -31,6 +31,7 @@ SAMPLE_VECTORS = 20_000
 CALIBRATION_QUERIES = 64
 RECALL = 0.98
 PART_VECTORS = 4096
+BLOCK_QUERIES = 2048
 CLOSE = 1e-9
 
 
@@ -225,12 +226,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id: s
                           for b in np.unique(boughs[walk]).tolist()] for walk in walks],
                         pa.list_(pa.struct({"bough": pa.int64(), "parts": pa.int32(), "leaves": pa.list_(pa.int32())})))
 
+    # Queries are dealt into blocks, each of which meets all vectors, so that a task gets a bounded number of both.
+    asking = (queries.where(usable(F.col(vector))).select(F.col(id).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
+              .distinct())
+    blocks = max(1, ceil(asking.count() / BLOCK_QUERIES))
     dealt = (indexed.join(places, "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
-             .select("vec_id", "vector", "bough", "part", F.array("leaf").alias("leaves"), F.lit(False).alias("asks")))
-    asked = (queries.where(usable(F.col(vector))).select(F.col(id).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
-             .distinct().select("vec_id", "vector", F.inline(visits_of("vector")))
+             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+             .select("vec_id", "vector", "bough", "part", "block", F.array("leaf").alias("leaves"), F.lit(False).alias("asks")))
+    asked = (asking.select("vec_id", "vector", F.inline(visits_of("vector")))
+             .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("vec_id", "vector", "bough", "part", "leaves", F.lit(True).alias("asks")))
+             .select("vec_id", "vector", "bough", "part", "block", "leaves", F.lit(True).alias("asks")))
 
     def within(rows: pd.DataFrame) -> pd.DataFrame:
         asked, there = rows[rows["asks"]], rows[~rows["asks"]]
@@ -239,6 +245,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id: s
         return best_cosines(asked["vec_id"].to_numpy(), _matrix(asked["vector"]), there["vec_id"].to_numpy(),
                             _matrix(there["vector"]), k, np.concatenate(there["leaves"].to_list()), asked["leaves"].to_list())
 
-    found = dealt.unionByName(asked).groupBy("bough", "part").applyInPandas(
+    found = dealt.unionByName(asked).groupBy("bough", "part", "block").applyInPandas(
         within, "query_id long, vec_id long, score double")
     return _ranked(found, k)

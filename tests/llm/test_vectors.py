@@ -48,6 +48,14 @@ def test_nearest_neighbours(spark):
     assert hits / total >= 0.9
 
 
+def test_queries_in_blocks_find_the_same(spark, monkeypatch):
+    table = frame(spark, vectors(1500))
+    search = lambda: {tuple(r) for r in neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0")).collect()}
+    whole = search()
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 10)
+    assert search() == whole and len(whole) == 75 * 5
+
+
 def test_top_products(spark):
     rows = vectors()
     table = frame(spark, rows + unusable())
