@@ -209,17 +209,20 @@ def refill_adherence(prescriptions: DataFrame, threshold: str = "0.80") -> DataF
     ``adherent`` is ``pdc >= threshold`` (0.80 is the usual mark).
     """
     filled = prescriptions.where((F.col("status") == "Filled") & F.col("fill_date").isNotNull())
-    pair = Window.partitionBy("customer_id", "drug_name")
-    earlier = pair.orderBy("_day", "rx_id").rowsBetween(Window.unboundedPreceding, -1)
-    fills = filled.select("customer_id", "drug_name", "days_supply", "rx_id", F.to_date("fill_date").alias("_day"))
-    fills = fills.withColumn("_before", F.coalesce(F.sum("days_supply").over(earlier), F.lit(0)))
-    # Days counted from a fixed date, as the first fill is known only after the aggregation.
+    # One row a day, so that the running sum stays short however many fills a pair has.
+    days = filled.groupBy("customer_id", "drug_name", F.to_date("fill_date").alias("_day")).agg(
+        _n().alias("_fills"), F.sum("days_supply").alias("_supply"), F.max("days_supply").alias("_most"))
+    earlier = (Window.partitionBy("customer_id", "drug_name").orderBy("_day")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    days = days.withColumn("_before", F.coalesce(F.sum("_supply").over(earlier), F.lit(0)))
+    # The first fill of a day is the latest, as those after it add to the supply.  Days are counted from a
+    # fixed date, as the first fill is known only after the aggregation.
     late = F.unix_date("_day") - F.col("_before")
-    per_pair = fills.groupBy("customer_id", "drug_name").agg(
-        _n().alias("fills"),
+    per_pair = days.groupBy("customer_id", "drug_name").agg(
+        F.sum("_fills").alias("fills"),
         F.min("_day").alias("first_fill"),
-        F.max(F.struct(F.col("_day").alias("d"), F.col("days_supply").alias("s"), F.col("rx_id").alias("r"))).alias("_last"),
-        F.sum("days_supply").cast("long").alias("_supplied"),
+        F.max(F.struct(F.col("_day").alias("d"), F.col("_most").alias("s"))).alias("_last"),
+        F.sum("_supply").cast("long").alias("_supplied"),
         F.max(late).alias("_latest"),
     ).where(F.col("fills") >= 2)
     span = F.datediff(F.col("_last.d"), F.col("first_fill"))

@@ -18,6 +18,18 @@ def test_a_gap_in_supply_stays_a_gap(spark):
     assert found == {"a": ("0.67", False), "b": ("1.00", True)}
 
 
+def test_running_supply_is_summed_over_days(spark):
+    rows = [(f"RX{i}", "a", "x", datetime(2024, 1, 1 + i % 2 * 30, i % 24), 30, "Filled") for i in range(1000)]
+    frame = spark.createDataFrame(
+        rows, "rx_id string, customer_id string, drug_name string, fill_date timestamp_ntz, days_supply int, status string")
+    found = pharmacy.refill_adherence(frame)
+    row = found.first()
+    assert (row.fills, row.days_in_period, row.days_supplied, str(row.pdc)) == (1000, 30, 29_970, "1.00")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    window = plan[plan.index("Window ["):]
+    assert "Aggregate [customer_id" in window  # the window reads grouped rows
+
+
 def test_empty_tables_are_counted(spark):
     annotated = {t: spark.createDataFrame([], "issues array<string>") for t in RAW_TABLES}
     annotated["products"] = spark.createDataFrame([([],), (["bad"],)], "issues array<string>")
