@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensary.llm import (bpe, chat, language, mixing, neighbours, simhash, substring, token_counts, topk,
+from dispensary.llm import (bpe, chat, language, mixing, neighbours, repair, simhash, substring, token_counts, topk,
                             urls)
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -107,3 +107,20 @@ def conversation_digests(records: DataFrame) -> DataFrame:
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
                        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def repair_digests(records: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cost and audit of the repair of each of ``conversations``, and the digest of its repaired turns.
+
+    A conversation without rows in ``records`` has zeros and an empty audit.
+    """
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    parts = (repair.repair_conversations(records).groupBy(F.struct("conv_id").alias("key"))
+             .agg(*[F.max(c).alias(c) for c in counts],
+                  F.sort_array(F.collect_list(F.struct("segment", "audit", lines.alias("lines")))).alias("parts")))
+    joined = F.array_join(F.flatten(F.transform("parts", lambda p: p["lines"])), "\n")
+    return (conversations.select(F.struct("conv_id").alias("key")).distinct().join(parts, "key", "left")
+            .select("key.conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+                    F.coalesce(F.array_join(F.transform("parts", lambda p: p["audit"]), ""), F.lit("")).alias("audit"),
+                    F.sha2(F.coalesce(joined, F.lit("")), 256).alias("repaired_sha256")))
