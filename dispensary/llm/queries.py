@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispensary.llm import (bpe, chat, language, mixing, neighbours, repair, simhash, substring, token_counts, topk,
-                            urls)
+                            urls, warc)
+from dispensary.session import scratch_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 URL_RULES = [("org/", urls.ALLOW), ("example.org/es/", urls.BLOCK), ("example.org/en/1", urls.BLOCK),
@@ -124,3 +125,12 @@ def repair_digests(records: DataFrame, conversations: DataFrame) -> DataFrame:
             .select("key.conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
                     F.coalesce(F.array_join(F.transform("parts", lambda p: p["audit"]), ""), F.lit("")).alias("audit"),
                     F.sha2(F.coalesce(joined, F.lit("")), 256).alias("repaired_sha256")))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives under the checkpoint folder, as read back from them."""
+    target = scratch_folder(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), target)
+    return warc.read_archives(spark, target, with_data=False).where("last").select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
