@@ -13,11 +13,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensary.llm import (bpe, chat, language, mixing, neighbours, repair, simhash, substring, token_counts, topk,
-                            urls, warc)
+from dispensary.llm import (alignment, bpe, chat, language, mixing, neighbours, repair, simhash, substring,
+                            token_counts, topk, urls, warc)
 from dispensary.session import scratch_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 URL_RULES = [("org/", urls.ALLOW), ("example.org/es/", urls.BLOCK), ("example.org/en/1", urls.BLOCK),
              ("com/fr/", urls.ALLOW), ("com/de/", urls.BLOCK)]
 QUERY_STEP = 50  # vectors whose id is a multiple of this are looked up among all others
@@ -134,3 +135,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, target, with_data=False).where("last").select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers lie to each other in every document."""
+    files = [bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name)) for name in ALIGNED_FILES]
+    return alignment.align_tokenizers(read_table(spark, folder, "documents"), *files, digest=True).withColumnRenamed(
+        "groups", "groups_sha256")
