@@ -15,15 +15,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dispensary.operators import validators
+from dispensary.plans import arrivals as arrival_plans
+from dispensary.plans import baskets as basket_plans
 from dispensary.plans import customers as customer_plans
 from dispensary.plans import inventory as inventory_plans
 from dispensary.plans import pharmacy as pharmacy_plans
+from dispensary.plans import profile as profile_plans
 from dispensary.plans import quality as quality_plans
 from dispensary.plans import sales as sales_plans
 from dispensary.plans import stores as store_plans
+from dispensary.plans import transfers as transfer_plans
 from dispensary.plans.staged import Staged
-from dispensary.schemas import RAW_TABLES
-from dispensary.sources.tables import read_raw
+from dispensary.schemas import ARRIVALS, RAW_TABLES
+from dispensary.sources.tables import conform_schema, read_raw, scan_table, table_path
 
 Clock = datetime | str | None
 
@@ -474,3 +478,26 @@ def demand_forecast(spark: SparkSession, source_dir: str, as_of: Clock = None, a
 
     st = _staged(spark, source_dir, as_of)
     return forecast(st.sales, st.current_inventory(), as_of, alpha)
+
+
+def late_sales_report(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
+    """Sales that arrived after later-dated sales of their store, per store and month, to reopen closed months knowingly."""
+    arrivals = conform_schema(scan_table(spark, table_path(source_dir, "sales_arrivals")), ARRIVALS)
+    return arrival_plans.late_sales_report(_staged(spark, source_dir, as_of).sales, arrivals)
+
+
+def stock_transfer_plan(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
+    """Spare stock to move to stores of the same region that have run out, before anything is reordered."""
+    st = _staged(spark, source_dir, as_of)
+    return transfer_plans.stock_transfer_plan(st.current_inventory(), st.stores)
+
+
+def product_affinity(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
+    """How often customers buy two products on the same day, compared with chance."""
+    st = _staged(spark, source_dir, as_of)
+    return basket_plans.product_affinity(st.sales, st.customers)
+
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts, distinct values and range of every column of the raw tables."""
+    return profile_plans.column_profile({table: read_raw(spark, source_dir, table) for table in RAW_TABLES})

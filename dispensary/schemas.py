@@ -112,6 +112,12 @@ INVENTORY = _schema(
     ("last_restocked", TimestampNTZType()),
 )
 
+# The log of when each sale reached the chain; it has no validator of its own.
+ARRIVALS = _schema(
+    ("transaction_id", StringType()),
+    ("received_at", TimestampNTZType()),
+)
+
 # Raw table name -> declared schema, in the order the staging run visits them.
 RAW_SCHEMAS: dict[str, StructType] = {
     "store_locations": STORES,

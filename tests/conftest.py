@@ -69,7 +69,7 @@ def duck_rows(sql: str, source_dir: str) -> list[tuple]:
     import duckdb
 
     con = duckdb.connect()
-    for table in RAW_TABLES:
+    for table in (*RAW_TABLES, "sales_arrivals"):
         path = os.path.join(source_dir, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     rows = con.execute(sql).fetchall()
