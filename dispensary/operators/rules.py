@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 # Name of the boolean column set by flag_repeated_keys.
 REPEAT_FLAG = "_repeated_key"
+# Hashes of repeated keys are kept as bits of at most 2 ** 20 words of 64 bits.
+REPEAT_WORD_BITS = 20
 
 Expr = Column | str
 
@@ -223,6 +225,27 @@ def first_rows(df: DataFrame, key: str, order_by: Sequence[str] | None = None) -
     return best.select(*_unpacked("_first", order, df.columns))
 
 
+def mark_possible_repeats(df: DataFrame, key: str, flag: str = REPEAT_FLAG) -> DataFrame:
+    """Add ``flag``: true on every row whose key occurs more than once, and on few others.
+
+    Only 8-byte hashes of the keys are shuffled.  Those that repeat become
+    bits of ``2 ** REPEAT_WORD_BITS`` words at most, some tens of megabytes
+    however large the table is, so they can be broadcast.  A row whose bit is
+    not set has a key of its own for certain.  Rows without a key are not
+    counted and may have any flag.  ``df`` is read twice and must give the same rows.
+    """
+    def word(hashed: str) -> str:
+        return f"shiftrightunsigned({hashed}, {64 - REPEAT_WORD_BITS})"
+
+    hashed = f"xxhash64({sql_name(key)})"
+    repeated = (df.where(f"NOT {is_missing(key)}").groupBy(F.expr(hashed).alias("_hash"))
+                .agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1"))
+    words = repeated.groupBy(F.expr(word("_hash")).alias("_word")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(_hash & 63 AS INT)))").alias("_bits"))
+    marked = df.join(F.broadcast(words), F.expr(word(hashed)) == F.col("_word"), "left")
+    return marked.withColumn(flag, F.expr(f"coalesce(getbit(_bits, CAST({hashed} & 63 AS INT)), 0) = 1")).drop("_word", "_bits")
+
+
 def flag_repeated_keys(df: DataFrame, key: str, order_by: Sequence[str] | None = None,
                        flag: str = REPEAT_FLAG) -> DataFrame:
     """Add ``flag``: true on every row whose key already occurred on an earlier row.

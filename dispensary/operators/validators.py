@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from dispensary import schemas
 from dispensary.functions.time import as_of_timestamp, as_of_value
 from dispensary.operators.rules import (
+    REPEAT_FLAG,
     Rule,
     any_failed,
     annotate_issues,
@@ -32,6 +33,7 @@ from dispensary.operators.rules import (
     check_required,
     first_rows,
     flag_repeated_keys,
+    mark_possible_repeats,
 )
 
 
@@ -144,11 +146,17 @@ def stage(df: DataFrame, spec: TableSpec, as_of: datetime | str | None = None,
           order_by: Sequence[str] | None = None) -> DataFrame:
     """The rows that pass every rule, columns unchanged.
 
-    A valid row is always the first of its key, so one aggregation by key
-    finds all candidates.  The row rules follow it: an invalid first row still
-    makes later rows of its key duplicates.
+    A valid row is always the first of its key, and nearly all keys occur
+    once.  Rows that share their key with none pass straight from the scan,
+    with the columns that the query needs.  The others go through one
+    aggregation by key, before the row rules: an invalid first row still makes
+    later rows of its key duplicates.
     """
-    return first_rows(df, spec.key, order_by).where(~any_failed(spec.row_rules(as_of)))
+    passes = ~any_failed(spec.row_rules(as_of))
+    marked = mark_possible_repeats(df, spec.key)
+    alone = marked.where(~F.col(REPEAT_FLAG)).where(passes).drop(REPEAT_FLAG)
+    firsts = first_rows(marked.where(REPEAT_FLAG).drop(REPEAT_FLAG), spec.key, order_by).where(passes)
+    return alone.unionByName(firsts)
 
 
 def passing_rows(df: DataFrame, spec: TableSpec, as_of: datetime | str | None = None) -> DataFrame:

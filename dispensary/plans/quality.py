@@ -1,7 +1,6 @@
 """Data-quality reports: validation counts, rule failures, orphans, formats, flags, totals.
 
-These read the annotated raw tables (every row with its ``issues``) or the
-staged tables.  Counting is done with partial aggregation before any shuffle;
+These read the raw or the staged tables.  Counting is done with partial aggregation before any shuffle;
 orphan detection aggregates the child column to distinct values before the
 anti-join with the parent keys, so a hot reference value is one row.
 """
@@ -9,11 +8,14 @@ anti-join with the parent keys, so a hot reference value is one row.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dispensary.operators.rules import check_flag, check_id_format, issues_column
 from dispensary.operators.validation_sql import STAGED_VIEWS_SQL, VALIDATE_SQL
+from dispensary.operators.validators import SPECS
 from dispensary.schemas import GUEST, RAW_TABLES
 
 # (child table, child column, parent table, parent key) of every reference between tables.
@@ -54,20 +56,19 @@ def _stack(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def validation_counts(annotated: Mapping[str, DataFrame]) -> DataFrame:
+def validation_counts(raw: Mapping[str, DataFrame], valid: Mapping[str, DataFrame]) -> DataFrame:
     """Extracted, valid and rejected rows per raw table, plus a ``TOTAL`` row.
 
-    All tables feed one rollup aggregation; each contributes only a table
-    name and a validity bit per row, partially aggregated before the shuffle.
-    A row that counts for nothing stands for each table, so that empty ones
-    are reported too.
+    All tables feed one rollup aggregation; each raw and each valid row counts
+    once, partially aggregated before the shuffle.  A row that counts for
+    nothing stands for each table, so that empty ones are reported too.
     """
-    tables = [t for t in RAW_TABLES if t in annotated]
-    rows = [annotated[t].select(F.lit(t).alias("table_name"), (F.size("issues") == 0).alias("ok"), F.lit(1).alias("one"))
-            for t in tables]
-    names = rows[0].sparkSession.createDataFrame([(t, False, 0) for t in tables], "table_name string, ok boolean, one int")
+    tables = [t for t in RAW_TABLES if t in raw]
+    rows = [df[t].select(F.lit(t).alias("table_name"), F.lit(extracted).alias("extracted"), F.lit(1 - extracted).alias("valid"))
+            for t in tables for df, extracted in ((raw, 1), (valid, 0))]
+    names = rows[0].sparkSession.createDataFrame([(t, 0, 0) for t in tables], "table_name string, extracted int, valid int")
     counts = _stack([*rows, names]).rollup("table_name").agg(
-        F.sum("one").alias("extracted"), F.count_if("ok").alias("valid"))
+        F.sum("extracted").alias("extracted"), F.sum("valid").alias("valid"))
     order = F.when(F.col("table_name").isNull(), len(RAW_TABLES))
     for i, t in enumerate(RAW_TABLES):
         order = order.when(F.col("table_name") == t, i)
@@ -78,18 +79,23 @@ def validation_counts(annotated: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def issue_code_counts(annotated: Mapping[str, DataFrame]) -> DataFrame:
+def issue_code_counts(raw: Mapping[str, DataFrame], as_of: datetime | str | None = None) -> DataFrame:
     """Per table and rule that fails at least once: failing rows and distinct offending values.
 
     ``rule`` is the code up to its first ``:``.  Codes are counted per exact
-    text first, so the distinct values of a rule are the distinct texts.
+    text first, so the distinct values of a rule are the distinct texts.  All
+    codes but that of repeated keys depend on the row alone; rows with a
+    repeated key are those beyond the number of keys.  So no row is shuffled.
     """
-    codes = _stack([
-        annotated[t].select(F.lit(t).alias("table_name"), F.explode("issues").alias("code"))
-        for t in RAW_TABLES if t in annotated
-    ])
-    per_code = codes.groupBy("table_name", "code").agg(_n().alias("n"))
-    return per_code.groupBy("table_name", F.substring_index("code", ":", 1).alias("rule")).agg(
+    frames = []
+    for table in [t for t in RAW_TABLES if t in raw]:
+        spec, name = SPECS[table], F.lit(table).alias("table_name")
+        codes = raw[table].select(name, F.explode(issues_column(spec.row_rules(as_of))).alias("code"))
+        per_key = raw[table].groupBy(spec.key).agg(_n().alias("n"))
+        repeats = per_key.agg(F.sum(F.col("n") - 1).alias("n")).where("n > 0")
+        frames += [codes.groupBy("table_name", "code").agg(_n().alias("n")),
+                   repeats.select(name, F.lit(spec.duplicate_code).alias("code"), "n")]
+    return _stack(frames).groupBy("table_name", F.substring_index("code", ":", 1).alias("rule")).agg(
         F.sum("n").cast("long").alias("failed_rows"), _n().alias("distinct_values"))
 
 
@@ -147,8 +153,7 @@ def id_format_audit(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Raw ids that break their table's prefix-and-length format, with their row counts."""
     frames = []
     for table, column, prefix, length in ID_FORMATS:
-        ids = F.col(column)
-        bad = raw[table].where(ids.isNotNull() & ~(ids.startswith(prefix) & (F.length(ids) == length)))
+        bad = raw[table].where(check_id_format(column, prefix, length, "").fired())
         frames.append(bad.groupBy(F.col(column).alias("id_value")).agg(_n().alias("rows"))
                       .select(F.lit(table).alias("table_name"), "id_value", "rows"))
     return _stack(frames)
@@ -158,8 +163,7 @@ def flag_value_audit(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Raw values of the Y/N flags that are neither Y nor N (NULL included), with row counts."""
     frames = []
     for table, column in FLAG_COLUMNS:
-        values = F.col(column)
-        bad = raw[table].where(values.isNull() | ~values.isin("Y", "N"))
+        bad = raw[table].where(check_flag(column, "").fired())
         frames.append(bad.groupBy(F.col(column).alias("flag_value")).agg(_n().alias("rows"))
                       .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                               "flag_value", "rows"))

@@ -72,13 +72,12 @@ def validate_inventory(spark: SparkSession, source_dir: str, as_of: Clock = None
 def validation_counts(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Extracted, valid and rejected rows per raw table and in total."""
     st = _staged(spark, source_dir, as_of)
-    return quality_plans.validation_counts({t: st.annotated(t) for t in RAW_TABLES})
+    return quality_plans.validation_counts({t: st.raw(t) for t in RAW_TABLES}, {t: st.valid(t) for t in RAW_TABLES})
 
 
 def issue_code_counts(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
     """Failing rows and distinct offending values per table and rule."""
-    st = _staged(spark, source_dir, as_of)
-    return quality_plans.issue_code_counts({t: st.annotated(t) for t in RAW_TABLES})
+    return quality_plans.issue_code_counts({t: read_raw(spark, source_dir, t) for t in RAW_TABLES}, as_of)
 
 
 def orphan_references(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:

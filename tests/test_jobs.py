@@ -282,8 +282,9 @@ def test_queries_over_a_staging_run_match_queries_over_raw_tables(spark, odd_dir
     fresh = Staged.from_folder(spark, odd_dir)
     assert _rows(sales.store_revenue_rank(run.sales, run.stores)) == \
         _rows(sales.store_revenue_rank(fresh.sales, fresh.stores))
-    counts = quality.validation_counts({t: run.annotated(t) for t in RAW_TABLES})
-    assert _rows(counts) == _rows(quality.validation_counts({t: fresh.annotated(t) for t in RAW_TABLES}))
+    counts = quality.validation_counts({t: run.annotated(t) for t in RAW_TABLES}, {t: run.valid(t) for t in RAW_TABLES})
+    assert _rows(counts) == _rows(quality.validation_counts(
+        {t: fresh.raw(t) for t in RAW_TABLES}, {t: fresh.valid(t) for t in RAW_TABLES}))
 
 
 def test_audit_append_is_idempotent_per_run(spark, scratch):

@@ -43,3 +43,10 @@ def test_refill_gaps_put_only_ends_of_days_in_one_task_per_group(spark, sf_tiny,
     assert len(whole_groups) == 1
     # Below that window, only rows that open or close a day are left.
     assert " OR " in lines[whole_groups[0] + 1]
+
+
+def test_staged_rows_are_not_shuffled_for_their_keys(spark, sf_tiny, capsys):
+    """Rows with a key of their own go from the scan into the payment totals, with the columns these need."""
+    plan = _plan(queries.payment_mix(spark, sf_tiny), capsys)
+    alone = plan[plan.index("Union"):plan.index("BroadcastExchange")]
+    assert "Exchange" not in alone and "Sort" not in alone and "FileScan" in alone and "cashier_id" not in alone

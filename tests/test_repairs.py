@@ -31,9 +31,10 @@ def test_running_supply_is_summed_over_days(spark):
 
 
 def test_empty_tables_are_counted(spark):
-    annotated = {t: spark.createDataFrame([], "issues array<string>") for t in RAW_TABLES}
-    annotated["products"] = spark.createDataFrame([([],), (["bad"],)], "issues array<string>")
-    rows = {r.table_name: (r.extracted, r.valid, r.rejected) for r in quality.validation_counts(annotated).collect()}
+    raw = {t: spark.createDataFrame([], "id string") for t in RAW_TABLES}
+    raw["products"] = spark.createDataFrame([("good",), ("bad",)], "id string")
+    valid = {**raw, "products": raw["products"].where("id = 'good'")}
+    rows = {r.table_name: (r.extracted, r.valid, r.rejected) for r in quality.validation_counts(raw, valid).collect()}
     assert rows == {**{t: (0, 0, 0) for t in RAW_TABLES}, "products": (2, 1, 1), "TOTAL": (2, 1, 1)}
 
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from dispensary.operators import validators
+from dispensary.operators import rules, validators
 from dispensary.operators.rules import flag_repeated_keys
 from dispensary.schemas import RAW_SCHEMAS
 
@@ -167,3 +167,14 @@ def test_hot_null_key_matches_a_window_brute_force(spark):
     want = sorted(map(tuple, df.select("*", (F.row_number().over(w) > 1).alias("_repeated_key")).collect()),
                   key=repr)
     assert sorted(map(tuple, flag_repeated_keys(df, "k").collect()), key=repr) == want
+
+
+def test_repeats_are_always_marked(spark, monkeypatch):
+    """Every repeated key is marked, also where the marks have room for few hashes; most others aren't."""
+    keys = [f"K{i}" for i in range(2000)] + [f"K{i}" for i in range(0, 2000, 50)] + [None, "", None, ""]
+    df = spark.createDataFrame([(k,) for k in keys], "key string")
+    for bits, most in ((20, 45), (1, 1700)):
+        monkeypatch.setattr(rules, "REPEAT_WORD_BITS", bits)
+        rows = rules.mark_possible_repeats(df, "key").collect()
+        marked = {r.key for r in rows if r[rules.REPEAT_FLAG]}
+        assert len(rows) == len(keys) and {f"K{i}" for i in range(0, 2000, 50)} <= marked and len(marked) <= most
