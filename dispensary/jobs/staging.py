@@ -21,6 +21,8 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from dispensary.operators import validators
+from dispensary.operators.rules import repair_issues
 from dispensary.schemas import RAW_TABLES
 from dispensary.sources.files import read_if_present
 
@@ -37,6 +40,8 @@ COUNTS_SCHEMA = StructType([
     StructField("valid", LongType(), False),
     StructField("rejected", LongType(), False),
 ])
+# Status of staged rows that were repaired; the others are VALID.
+REPAIRED = "REPAIRED"
 
 AUDIT_SCHEMA = StructType([
     StructField("run_id", StringType(), False),
@@ -68,16 +73,24 @@ def _count(obs: Observation) -> int:
     return int(obs.get["rows"])
 
 
-def stage_table(raw: DataFrame, table: str, folder: str, as_of=None) -> tuple[int, int]:
-    """Validate one raw table and write its staged and rejected rows; returns (valid, rejected)."""
-    annotated = validators.validate(raw, validators.SPECS[table], as_of)
+def stage_table(raw: DataFrame, table: str, folder: str, as_of=None, repair: bool = False) -> tuple[int, int]:
+    """Validate one raw table and write its staged and rejected rows; returns (valid, rejected).
+
+    With ``repair``, rows whose only faults are the case or outer white space
+    of listed values are staged with the accepted values and the status ``REPAIRED``.
+    """
+    spec = validators.SPECS[table]
+    annotated = validators.validate(raw, spec, as_of).withColumn("repaired", F.lit(False))
+    if repair:
+        annotated = repair_issues(annotated, spec.rules(as_of))
     annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid_seen, rejected_seen = Observation(), Observation()
         staged = validators.with_load_columns(annotated.where(F.size("issues") == 0).drop("issues"), as_of)
+        staged = staged.withColumn("etl_status", F.when(F.col("repaired"), REPAIRED).otherwise(F.col("etl_status"))).drop("repaired")
         (staged.observe(valid_seen, F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").parquet(os.path.join(folder, f"stg_{table}")))
-        (annotated.where(F.size("issues") > 0).observe(rejected_seen, F.count(F.lit(1)).alias("rows"))
+        (annotated.where(F.size("issues") > 0).drop("repaired").observe(rejected_seen, F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").parquet(os.path.join(folder, f"rejected_{table}")))
         return _count(valid_seen), _count(rejected_seen)
     finally:
@@ -107,9 +120,11 @@ def read_audit(spark: SparkSession, target: str) -> DataFrame:
 
 
 def refresh_staging(spark: SparkSession, raw: Mapping[str, DataFrame] | Callable[[str], DataFrame],
-                    target: str, as_of=None, run_id: str | None = None) -> DataFrame:
+                    target: str, as_of=None, run_id: str | None = None, repair: bool = False) -> DataFrame:
     """Validate and stage the six raw tables under a new run; returns the per-table counts.
 
+    ``repair`` as in :func:`stage_table`.
+
     ``raw`` maps each raw table name to its DataFrame (or loads it by name).
     The run becomes visible to readers when its audit rows are appended,
     which is the last step.  A finished run never changes: asked for its
@@ -123,7 +138,7 @@ def refresh_staging(spark: SparkSession, raw: Mapping[str, DataFrame] | Callable
     started = utc_now()
 
     def stage(table: str) -> tuple[str, int, int, int]:
-        valid, rejected = stage_table(load(table), table, folder, as_of)
+        valid, rejected = stage_table(load(table), table, folder, as_of, repair)
         return table, valid + rejected, valid, rejected
 
     # The six tables are independent; their jobs are submitted concurrently.
@@ -134,6 +149,24 @@ def refresh_staging(spark: SparkSession, raw: Mapping[str, DataFrame] | Callable
     return counts
 
 
+def repair_rejected_rows(spark: SparkSession, raw: Mapping[str, DataFrame] | Callable[[str], DataFrame],
+                         target: str, as_of=None, run_id: str | None = None) -> DataFrame:
+    """Stage the raw tables with repairs as a new run; returns what became of the rejected rows per table.
+
+    Recovered rows are in the run's staged tables and all others remain in its
+    rejected ones.  Readers see the run once all of it is written.
+    """
+    run_id = run_id or new_run_id()
+    counts = refresh_staging(spark, raw, target, as_of, run_id, repair=True)
+    staged = [read_staged(spark, target, t, run_id).where(F.col("etl_status") == REPAIRED).select(F.lit(t).alias("table_name"))
+              for t in RAW_TABLES]
+    recovered = reduce(DataFrame.unionByName, staged).groupBy("table_name").agg(F.count(F.lit(1)).alias("recovered_rows"))
+    found = F.coalesce("recovered_rows", F.lit(0))
+    return counts.join(recovered, "table_name", "left").select(
+        "table_name", (F.col("rejected") + found).alias("rejected_rows"), found.alias("recovered_rows"),
+        F.col("rejected").alias("still_rejected_rows"))
+
+
 def _audited(spark: SparkSession, target: str, run_id: str) -> bool:
     audit = read_if_present(spark, audit_path(target), AUDIT_SCHEMA)
     return audit is not None and not audit.where(F.col("run_id") == run_id).isEmpty()
@@ -172,3 +205,23 @@ def _counts_sql() -> str:
 
 
 STAGING_COUNTS_SQL = _counts_sql()
+
+
+def _repairs_sql() -> str:
+    from dispensary import schemas
+    from dispensary.operators.validation_sql import VALIDATE_SQL
+
+    listed = {"STATE": schemas.STATES, "REGION": schemas.REGIONS, "GENDER": schemas.GENDERS, "INSURANCE": schemas.INSURERS,
+              "PAYMENT": schemas.PAYMENTS, "STATUS": schemas.STATUSES}
+    meant = ", ".join(f"'INVALID_{code}:{value.lower()}'" for code, values in listed.items() for value in values)
+    value = "trim(substr(i, strpos(i, ':') + 1), ' ' || chr(9) || chr(10) || chr(13))"
+    plain = f"split_part(i, ':', 1) || ':' || translate({value}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return "\nUNION ALL ".join(f"""
+SELECT '{table}' AS table_name, count(*) AS rejected_rows, count(*) FILTER (WHERE remaining = 0) AS recovered_rows,
+       count(*) FILTER (WHERE remaining > 0) AS still_rejected_rows
+FROM (SELECT len(list_filter(issues, lambda i: {plain} NOT IN ({meant}))) AS remaining
+      FROM ({sql}) WHERE len(issues) > 0)""" for table, sql in VALIDATE_SQL.items())
+
+
+# Reference SQL (DuckDB): rejected rows and those left without issues once listed values are read leniently.
+REPAIRED_ROWS_SQL = _repairs_sql()

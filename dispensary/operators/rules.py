@@ -13,8 +13,9 @@ flood of re-sent rows) never lands in a single task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +65,9 @@ class Rule:
     code: str
     failed: Expr
     value: Expr | None = None
+    # The column to repair, and the accepted value that its own stands for, or NULL, as SQL text.
+    column: str | None = None
+    repair: str | None = None
 
     def _is_text(self) -> bool:
         return isinstance(self.failed, str) and (self.value is None or isinstance(self.value, str))
@@ -109,10 +113,19 @@ def check_required(col: str, code: str) -> Rule:
 
 
 def check_domain(col: str, allowed: Sequence, code: str) -> Rule:
-    """Fails on values outside ``allowed``, NULL included; the code carries the value."""
+    """Fails on values outside ``allowed``, NULL included; the code carries the value.
+
+    Text that is an accepted value but for the case of A to Z and outer white
+    space can be repaired.
+    """
     c = sql_name(col)
     values = ", ".join(sql_literal(v) for v in allowed)
-    return Rule(code, f"NOT coalesce({c} IN ({values}), false)", value=c)
+    rule = Rule(code, f"NOT coalesce({c} IN ({values}), false)", value=c)
+    if not all(isinstance(v, str) for v in allowed):
+        return rule
+    meant = f"translate(btrim({c}, ' \\t\\r\\n'), {sql_literal(ascii_uppercase)}, {sql_literal(ascii_lowercase)})"
+    cases = " ".join(f"WHEN {sql_literal(v.lower())} THEN {sql_literal(v)}" for v in allowed)
+    return replace(rule, column=col, repair=f"CASE {meant} {cases} END")
 
 
 def check_lower_bound(col: str, bound, code: str, strict: bool = True) -> Rule:
@@ -291,6 +304,21 @@ def annotate_issues(df: DataFrame, rules: Sequence[Rule], issues: str = "issues"
     return out.drop(*present) if present else out
 
 
+def repair_issues(annotated: DataFrame, rules: Sequence[Rule], issues: str = "issues", repaired: str = "repaired") -> DataFrame:
+    """Put accepted values in place of those that stand for them, and take their codes off the issues.
+
+    All other issues stay as they were judged, that of a repeated key too.
+    ``repaired`` is true on rows that have lost their last issue by it.
+    """
+    offers = {r: F.expr(f"{r.fired_sql()} AND ({r.repair}) IS NOT NULL") for r in rules if r.repair}
+    # Found before any value changes: names inside the filter below would mean the new values.
+    mended = annotated.withColumn("_mended", F.array_compact(F.array(*[F.when(applies, r.code) for r, applies in offers.items()])))
+    left = F.filter(issues, lambda issue: ~F.array_contains("_mended", F.substring_index(issue, ":", 1)))
+    return mended.withColumns({
+        **{r.column: F.when(applies, F.expr(r.repair)).otherwise(F.col(r.column)) for r, applies in offers.items()},
+        issues: left, repaired: (F.size(issues) > 0) & (F.size(left) == 0)}).drop("_mended")
+
+
 def split_valid_rejected(annotated: DataFrame, issues: str = "issues") -> tuple[DataFrame, DataFrame]:
     """Valid rows (columns as input, without ``issues``) and rejected rows (with ``issues``)."""
     valid = annotated.where(F.size(issues) == 0).drop(issues)

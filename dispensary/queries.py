@@ -21,6 +21,7 @@ from dispensary.plans import customers as customer_plans
 from dispensary.plans import inventory as inventory_plans
 from dispensary.plans import pharmacy as pharmacy_plans
 from dispensary.plans import profile as profile_plans
+from dispensary.plans import purchasing as purchasing_plans
 from dispensary.plans import quality as quality_plans
 from dispensary.plans import sales as sales_plans
 from dispensary.plans import stores as store_plans
@@ -500,3 +501,32 @@ def product_affinity(spark: SparkSession, source_dir: str, as_of: Clock = None)
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts, distinct values and range of every column of the raw tables."""
     return profile_plans.column_profile({table: read_raw(spark, source_dir, table) for table in RAW_TABLES})
+
+
+def demand_forecast_backtest(spark: SparkSession, source_dir: str, forecast_at: Clock = "2024-12-02 00:00:00",
+                             as_of: Clock = None, alpha: float = 0.5) -> DataFrame:
+    """The demand forecast made at a past clock against the units sold in the 30 days after it."""
+    from dispensary.plans.forecast import demand_forecast_backtest as backtest
+
+    return backtest(_staged(spark, source_dir, as_of).sales, forecast_at, alpha)
+
+
+def repair_rejected_rows(spark: SparkSession, source_dir: str, target: str | None = None, as_of: Clock = None,
+                         run_id: str | None = None) -> DataFrame:
+    """Stage the raw tables as a new run that recovers rows with misspelt case or white space; returns counts per table."""
+    from dispensary.jobs.staging import repair_rejected_rows as run
+    from dispensary.session import scratch_folder
+
+    return run(spark, lambda t: read_raw(spark, source_dir, t), target or scratch_folder(spark, "staging"), as_of, run_id)
+
+
+def supplier_purchase_orders(spark: SparkSession, source_dir: str, target: str | None = None, as_of: Clock = None) -> DataFrame:
+    """Orders for low and empty stock, written as CSV with a folder for each supplier; returns all of them."""
+    from dispensary.session import scratch_folder
+    from dispensary.sources.files import export_csv_by, read_csv_by
+
+    st = _staged(spark, source_dir, as_of)
+    orders = purchasing_plans.supplier_purchase_orders(st.current_inventory(), st.products)
+    target = target or scratch_folder(spark, "purchase_orders")
+    export_csv_by(orders, target, "supplier_id")
+    return read_csv_by(spark, target, orders.schema)

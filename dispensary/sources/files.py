@@ -57,6 +57,22 @@ def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> Data
     return df.toDF(*[f.name for f in schema.fields])
 
 
+def export_csv_by(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` as CSV with one folder for each value of ``column``, replacing ``path``.
+
+    The rows of a value are in one file that has all columns and can be sent
+    alone.  Rows without a value have a folder of their own.
+    """
+    (df.withColumn("_by", F.col(column)).repartition("_by").withColumnRenamed("_by", f"by_{column}")
+     .write.mode("overwrite").partitionBy(f"by_{column}").options(**CSV_VALUES, header="true", nullValue="", emptyValue='""').csv(path))
+
+
+def read_csv_by(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows written by :func:`export_csv_by`."""
+    return spark.read.schema(schema).options(**CSV_VALUES, header="true", multiLine="true", nullValue=_NO_VALUE, emptyValue="",
+                                             recursiveFileLookup="true").csv(path)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
     """The parquet table at ``path``, or None where nothing has been written yet; other errors are raised."""
     try:
