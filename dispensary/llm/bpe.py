@@ -252,6 +252,6 @@ def encode_and_decode(docs: DataFrame, vocabulary: bytes, text: str = "text", id
         lists = encode_texts(texts, shared.value, pattern)
         return pa.StructArray.from_arrays([lists, decode_ids(lists, shared.value)], ["ids", "decoded"])
 
-    columns = [c for c in docs.columns if c not in (ids, decoded)]
-    return (docs.withColumn("_both", both.asNondeterministic()(F.col(text)))
-            .select(*columns, F.col("_both.ids").alias(ids), F.col("_both.decoded").alias(decoded)))
+    columns = [F.col("doc")[c].alias(c) for c in docs.columns if c not in (ids, decoded)]
+    coded = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("doc"), both.asNondeterministic()(F.col(text)).alias("both"))
+    return coded.select(*columns, F.col("both.ids").alias(ids), F.col("both.decoded").alias(decoded))

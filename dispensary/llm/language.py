@@ -263,7 +263,7 @@ def identify(docs: DataFrame, models: Models, text: str = "text") -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores), pa.array(accepted)],
                                           ["lang_pred", "score", "accepted"])
 
-    columns = [c for c in docs.columns if c not in ("lang_pred", "score", "accepted")]
+    columns = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("lang_pred", "score", "accepted")]
     # Not deterministic for the planner, so that a filter on the result doesn't judge again.
-    return (docs.withColumn("_judged", judged.asNondeterministic()(F.col(text)))
-            .select(*columns, "_judged.lang_pred", "_judged.score", "_judged.accepted"))
+    return (docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("doc"), judged.asNondeterministic()(F.col(text)).alias("judged"))
+            .select(*columns, "judged.lang_pred", "judged.score", "judged.accepted"))

@@ -154,8 +154,7 @@ def apply_mix(docs: DataFrame, weights: Sequence[float] = (1.0, 2.0, 3.0), id: s
     """The documents of the mix, each as often as it is taken; rows that share an id, or have none, are taken one by one."""
     checkpoint_root(docs.sparkSession)
     # Stored, so that every later read finds the same number at a row.
-    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    copies = (_mixed(_sized(rows, F.col("_row"), id, text, source), weights, most, seed).where("copies > 0")
-              .select(F.col("row").alias("_row"), F.col("copies").alias("_copies")))
-    return (rows.join(copies, "_row")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(c) for c in docs.columns]).alias("doc")).checkpoint()
+    facts = rows.select("row", *[F.col("doc")[c].alias(name) for name, c in (("id", id), ("text", text), ("source", source))])
+    copies = _mixed(_sized(facts, F.col("row"), "id", "text", "source"), weights, most, seed).where("copies > 0").select("row", "copies")
+    return rows.join(copies, "row").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")

@@ -128,12 +128,12 @@ def _sightings(docs: list[tuple[int, list[bytes], list[int] | None]], window: in
     return out
 
 
-def _batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[list]:
+def _batches(batches: Iterator[pa.RecordBatch], window: int, text: str) -> Iterator[list]:
     """Documents with at least one window, in lists of about ``BATCH_WORDS`` words."""
     docs, total = [], 0
     for batch in batches:
         spans = batch["spans"] if "spans" in batch.schema.names else None
-        texts = batch["text"].cast(pa.binary())
+        texts = batch["doc"].field(text).cast(pa.string()).cast(pa.binary())
         for i, row in enumerate(batch["row"].to_pylist()):
             words = (texts[i].as_py() or b"").split()
             if len(words) >= window:
@@ -146,10 +146,10 @@ def _batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[list]:
         yield docs
 
 
-def _repeated(docs: DataFrame, window: int, length: int, group: int) -> DataFrame:
+def _repeated(docs: DataFrame, text: str, window: int, length: int, group: int) -> DataFrame:
     """Per document the spans of windows that repeat at this length: ``row`` and ``spans``."""
     def sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _batches(batches, window):
+        for part in _batches(batches, window, text):
             columns = _sightings(part, window, length, group)
             for k in range(len(columns["key"])):
                 yield pa.RecordBatch.from_pydict({name: columns[name][k] for name in columns})
@@ -197,19 +197,21 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     text has no words.  Rows repeated whole count as copies of each other.
     Columns named like the three new ones are replaced.
     """
-    row = F.xxhash64(F.col(id), F.col(text))
-    texts = docs.select(row.alias("row"), F.col(text).cast("string").alias("text"))
+    row = F.xxhash64(F.col(id), F.col(text)).alias("row")
     lengths = levels(window)
+    texts = docs.select(row, F.struct(F.col(text)).alias("doc"))
+    # Whole rows, as the last step needs them, so that all joins read the same shuffled rows.
+    whole = docs.select(row, F.struct(*[F.col(c) for c in docs.columns]).alias("doc"))
     spans = None
     for n, length in enumerate(lengths):
-        at = texts if spans is None else texts.join(spans, "row")
-        spans = _repeated(at, window, length, lengths[max(0, n - (length == window))])
+        at = texts if spans is None else whole.join(spans, "row")
+        spans = _repeated(at, text, window, length, lengths[max(0, n - (length == window))])
 
     @F.arrow_udf("struct<n_words:long,n_removed:long,kept:string>")
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return _without(texts, spans, window)
 
-    columns = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept")]
-    found = docs.withColumn("_row", row).join(spans.withColumnRenamed("spans", "_spans"), F.col("_row") == F.col("row"), "left")
-    return (found.withColumn("_result", without(F.col(text).cast("string"), F.col("_spans")))
-            .select(*columns, "_result.n_words", "_result.n_removed", "_result.kept"))
+    result = without(F.col("doc")[text].cast("string"), F.col("spans")).alias("result")
+    found = whole.join(spans, "row", "left").select("doc", result)
+    columns = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("n_words", "n_removed", "kept")]
+    return found.select(*columns, "result.n_words", "result.n_removed", "result.kept")
