@@ -16,8 +16,13 @@ from dispensary.session import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language, which replaces the given one; rejected texts go."""
+    """Documents in a known language, which replaces the given one; rejected texts go.
+
+    Where no document has a language, none can be learned, and all stay as they are.
+    """
     models = language.fit(language.sample_texts(docs))
+    if not models.languages:
+        return docs
     judged = language.identify(docs, models).where("accepted")
     return judged.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
@@ -29,10 +34,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that occur more than once; texts without any stay as they are."""
-    cut = substring.remove_repeated_passages(docs)
+    # The number of characters is counted anew, so it isn't carried along.
+    cut = substring.remove_repeated_passages(docs.drop("n_chars"))
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return (cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(*docs.columns))
+    cut = cut.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
