@@ -39,7 +39,9 @@ class ImpactIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order].astype(np.float64)
+        self.ids, self.whole = ids[order], vectors[order].astype(np.int64)
+        self.vectors = self.whole.astype(np.float64)
+        self.lengths = np.sqrt((self.vectors ** 2).sum(axis=1))
         size = np.abs(self.vectors)
         # Impacts are quantised so that each level holds about as many postings.
         cuts = np.unique(np.quantile(size[size > 0], np.linspace(0, 1, LEVELS + 1)[1:-1])) if (size > 0).any() else []
@@ -63,18 +65,21 @@ class ImpactIndex:
             for segments, rest in zip(self.segments, self.rest):
                 for dimension, rows, values in segments:
                     scores[rows] += values[:, None] * part[:, dimension]
-                slack = rest[:, None] * lengths * (1 + 1e-9)
+                # What is left to add, and what rounding may have cost so far.
+                slack = (rest[:, None] * (1 + 1e-9) + self.lengths[:, None] * 1e-12) * lengths
                 if len(self.ids) > k:
                     sure = np.where(mine, -np.inf, scores - slack)
                     needed = np.partition(sure, -k, axis=0)[-k]
                     possible = ~mine & (scores + slack >= needed)
                 if possible.sum() <= 4 * k * len(part):
                     break
-            for i, query in enumerate(part):
+            if len(self.ids) and self.lengths.max() * lengths.max() >= 2.0 ** 63:
+                raise OverflowError("an inner product may not fit in 64 bits")
+            for i, query in enumerate(queries[at:at + GROUP].astype(np.int64)):
                 rows = np.flatnonzero(possible[:, i])
-                exact = self.vectors[rows] @ query
+                exact = self.whole[rows] @ query
                 best = np.lexsort((self.ids[rows], -exact))[:k]
-                found.append((np.full(len(best), own[i]), self.ids[rows][best], exact[best].astype(np.int64)))
+                found.append((np.full(len(best), own[i]), self.ids[rows][best], exact[best]))
         return pd.DataFrame({name: np.concatenate([f[i] for f in found]) if found else []
                              for i, name in enumerate(("query_id", "vec_id", "score"))})
 
@@ -85,7 +90,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id: str = "
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to
     the smaller id, and a query never finds a row with its own id.  Vectors
-    that are null or hold a null or non-finite component take no part.  Where
+    that are null or hold a null or non-finite component take no part.  Scores
+    are exact; vectors so long that one may not fit in 64 bits are an error.  Where
     fewer than ``k`` candidates exist, all are returned.  Vectors and queries
     meet in blocks, each block of vectors with its own index.
     """

@@ -78,3 +78,9 @@ def test_few_or_no_vectors(spark):
         assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == [(0, 1, 1), (0, 2, 50), (50, 1, 1), (50, 2, 0)]
         assert search(few.limit(0), few).count() == 0
         assert search(few, few.limit(0)).count() == 0
+
+
+def test_products_beyond_double_precision_are_exact(spark):
+    vectors = spark.createDataFrame([(1, [1000000.00390625]), (2, [1000000.00390625]), (3, [1000000.0])], "vec_id long, embedding array<double>")
+    rows = topk.top_products(vectors, vectors.where("vec_id = 1")).collect()
+    assert [(r.vec_id, r.score) for r in rows] == [(2, 256000001 ** 2), (3, 256000001 * 256000000)]
