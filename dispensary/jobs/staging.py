@@ -130,12 +130,19 @@ def refresh_staging(spark: SparkSession, raw: Mapping[str, DataFrame] | Callable
     which is the last step.  A finished run never changes: asked for its
     ``run_id`` again, the job writes nothing and returns that run's counts.
     """
-    load = raw.__getitem__ if isinstance(raw, Mapping) else raw
     run_id = run_id or new_run_id()
     if _audited(spark, target, run_id):
         return read_audit(spark, target).where(F.col("run_id") == run_id).select(*COUNTS_SCHEMA.names)
-    folder = run_folder(target, run_id)
     started = utc_now()
+    counts = stage_tables(spark, raw, run_folder(target, run_id), as_of, repair)
+    append_run_audit(spark, counts, target, run_id, started, utc_now())
+    return counts
+
+
+def stage_tables(spark: SparkSession, raw: Mapping[str, DataFrame] | Callable[[str], DataFrame], folder: str,
+                 as_of=None, repair: bool = False) -> DataFrame:
+    """Write the staged and rejected rows of the six raw tables under ``folder``; returns the per-table counts."""
+    load = raw.__getitem__ if isinstance(raw, Mapping) else raw
 
     def stage(table: str) -> tuple[str, int, int, int]:
         valid, rejected = stage_table(load(table), table, folder, as_of, repair)
@@ -144,9 +151,7 @@ def refresh_staging(spark: SparkSession, raw: Mapping[str, DataFrame] | Callable
     # The six tables are independent; their jobs are submitted concurrently.
     with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:
         rows = list(pool.map(stage, RAW_TABLES))
-    counts = spark.createDataFrame(rows, COUNTS_SCHEMA)
-    append_run_audit(spark, counts, target, run_id, started, utc_now())
-    return counts
+    return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
 def repair_rejected_rows(spark: SparkSession, raw: Mapping[str, DataFrame] | Callable[[str], DataFrame],

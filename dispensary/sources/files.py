@@ -9,12 +9,15 @@ under one run folder and mark the run complete last (see ``jobs.staging``).
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dispensary.session import checkpoint_root
+
 # Options of the dashboard CSV format: quotes where needed, NULL as an empty
 # field and empty text as a quoted one, values written exactly as they are.
 CSV_VALUES = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -48,6 +51,30 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
     return rows
 
 
+def export_csv_file(df: DataFrame, path: str) -> int:
+    """Write ``df`` as the one CSV file ``path``, in the format of :func:`export_csv`; returns rows written.
+
+    ``df`` is computed in parallel and stored; one task then streams its rows
+    into the file, which takes little memory but as long as one writer needs.
+    The file replaces an earlier one of its name in a single step.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    jvm = spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    work = hadoop.Path(f"{path}-{uuid.uuid4().hex}")
+    rows = export_csv(df.checkpoint(), work.toString(), single_file=True)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    files = work.getFileSystem(conf)
+    part, = [f.getPath() for f in files.listStatus(work) if f.getPath().getName().startswith("part-")]
+    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    target = files.makeQualified(hadoop.Path(path))
+    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(files.makeQualified(part), target, replace)
+    files.delete(work, True)
+    return rows
+
+
 def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an extract written by :func:`export_csv` back with its lower-case schema."""
     upper = StructType([f.__class__(f.name.upper(), f.dataType, f.nullable) for f in schema.fields])
