@@ -21,7 +21,7 @@ from dispensary.functions.numeric import (
     percent,
     percent_sql,
 )
-from dispensary.functions.time import month_text
+from dispensary.functions.time import as_of_date, month_text
 from dispensary.operators.sequences import previous_in_group
 from dispensary.operators.validation_sql import STAGED_VIEWS_SQL
 
@@ -252,6 +252,20 @@ def insurer_copay_trend(prescriptions: DataFrame) -> DataFrame:
     )
 
 
+def refill_reminders(prescriptions: DataFrame, as_of=None, horizon_days: int = 7) -> DataFrame:
+    """Patients whose latest supply of a drug runs out from ``as_of`` to ``horizon_days`` days later.
+
+    Only filled prescriptions count; supply left over from earlier fills isn't added.
+    """
+    latest = F.max(F.struct("fill_date", "rx_id", "store_id", "days_supply")).alias("latest")
+    run_out = F.date_add(F.to_date("latest.fill_date"), F.col("latest.days_supply"))
+    return (prescriptions.where((F.col("status") == "Filled") & F.col("fill_date").isNotNull())
+            .groupBy("customer_id", "drug_name").agg(latest)
+            .select("customer_id", "drug_name", "latest.store_id", "latest.rx_id", run_out.alias("run_out_date"),
+                    F.datediff(run_out, as_of_date(as_of)).alias("days_left"))
+            .where(F.col("days_left").between(0, horizon_days)))
+
+
 # Reference SQL (DuckDB, over the raw tables registered under their names).
 
 _W = "WITH " + STAGED_VIEWS_SQL
@@ -387,3 +401,11 @@ SELECT insurance_provider, strftime(fill_date, '%Y-%m') AS fill_month, count(*)
        CAST(sum(retail_price) AS DECIMAL(20,2)) AS total_retail_value
 FROM {_RX} GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST
 """
+
+REFILL_REMINDERS_SQL = f"""{_W}, l AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, drug_name ORDER BY fill_date DESC, rx_id DESC) AS pick
+  FROM {_RX} WHERE status = 'Filled' AND fill_date IS NOT NULL),
+r AS (SELECT customer_id, drug_name, store_id, rx_id, CAST(fill_date AS DATE) + days_supply AS run_out_date FROM l WHERE pick = 1)
+SELECT *, CAST(run_out_date - DATE '2025-01-01' AS INTEGER) AS days_left FROM r
+WHERE run_out_date BETWEEN DATE '2025-01-01' AND DATE '2025-01-08'
+"""

@@ -178,6 +178,20 @@ def headline_kpis(sales: DataFrame, prescriptions: DataFrame) -> DataFrame:
     )
 
 
+def gross_margin(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """What sales leave after the catalog cost of the goods, per store and category.
+
+    Sales are summed per store and product before the catalog is joined.
+    """
+    sold = sales.groupBy("store_id", "product_id").agg(F.sum("quantity").alias("units"), money_sum("total_amount").alias("revenue"))
+    cost = F.col("units").cast("decimal(18,0)") * F.col("cost_price")
+    revenue, spent = F.sum("revenue"), F.sum(cost)
+    return (sold.join(products.select("product_id", "category", "cost_price"), "product_id").groupBy("store_id", "category")
+            .agg(F.sum("units").alias("units"), revenue.cast(TOTAL).alias("revenue"), spent.cast(TOTAL).alias("cost"))
+            .withColumn("margin", (F.col("revenue") - F.col("cost")).cast(TOTAL))
+            .withColumn("margin_pct", money_percent(F.col("margin"), F.col("revenue"))))
+
+
 # Reference SQL (DuckDB, over the raw tables registered under their names).
 
 _W = "WITH " + STAGED_VIEWS_SQL
@@ -264,3 +278,10 @@ SELECT (SELECT CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20,2)) FROM stg_sa
          AS total_revenue,
        (SELECT count(*) FROM stg_prescription_fills) AS total_prescriptions
 """
+
+GROSS_MARGIN_SQL = f"""WITH {STAGED_VIEWS_SQL}, g AS (
+  SELECT s.store_id, p.category, CAST(sum(s.quantity) AS BIGINT) AS units,
+         CAST(sum(s.total_amount) AS DECIMAL(20,2)) AS revenue, CAST(sum(s.quantity * p.cost_price) AS DECIMAL(20,2)) AS cost
+  FROM stg_sales_transactions s JOIN stg_products p ON s.product_id = p.product_id GROUP BY ALL)
+SELECT *, CAST(revenue - cost AS DECIMAL(20,2)) AS margin, {half_up_sql('100 * (revenue - cost)', 'revenue', 2, 2, 2)} AS margin_pct FROM g
+"""

@@ -19,12 +19,16 @@ from dispensary.plans import arrivals as arrival_plans
 from dispensary.plans import baskets as basket_plans
 from dispensary.plans import customers as customer_plans
 from dispensary.plans import inventory as inventory_plans
+from dispensary.plans import loyalty as loyalty_plans
 from dispensary.plans import pharmacy as pharmacy_plans
 from dispensary.plans import profile as profile_plans
 from dispensary.plans import purchasing as purchasing_plans
 from dispensary.plans import quality as quality_plans
+from dispensary.plans import research as research_plans
 from dispensary.plans import sales as sales_plans
 from dispensary.plans import stores as store_plans
+from dispensary.plans import therapy as therapy_plans
+from dispensary.plans import tills as till_plans
 from dispensary.plans import transfers as transfer_plans
 from dispensary.plans.staged import Staged
 from dispensary.schemas import ARRIVALS, RAW_TABLES
@@ -530,3 +534,49 @@ def supplier_purchase_orders(spark: SparkSession, source_dir: str, target: str |
     target = target or scratch_folder(spark, "purchase_orders")
     export_csv_by(orders, target, "supplier_id")
     return read_csv_by(spark, target, orders.schema)
+
+
+def gross_margin(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
+    """What sales leave after the catalog cost of the goods, per store and category."""
+    st = _staged(spark, source_dir, as_of)
+    return sales_plans.gross_margin(st.sales, st.products)
+
+
+def refill_reminders(spark: SparkSession, source_dir: str, as_of: Clock = None, horizon_days: int = 7) -> DataFrame:
+    """Patients whose supply of a drug runs out within a week, to remind them."""
+    return pharmacy_plans.refill_reminders(_staged(spark, source_dir, as_of).prescriptions, as_of, horizon_days)
+
+
+def therapy_overlap(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
+    """Patients supplied with two drugs for one condition at the same time, for a pharmacist to check."""
+    return therapy_plans.therapy_overlap(_staged(spark, source_dir, as_of).prescriptions)
+
+
+def unusual_store_days(spark: SparkSession, source_dir: str, as_of: Clock = None, factor: float = 2.0) -> DataFrame:
+    """Days on which a store sent far fewer or far more sales than usual, to chase lost or doubled data."""
+    return till_plans.unusual_store_days(read_raw(spark, source_dir, "sales_transactions"), as_of, factor)
+
+
+def units_sold_check(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
+    """The 30-day sales that the stock system reports against those of the tills."""
+    st = _staged(spark, source_dir, as_of)
+    return till_plans.units_sold_check(st.current_inventory(), st.sales)
+
+
+def customer_segments(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
+    """Customers scored from 1 to 5 by how recently, how often and for how much they buy."""
+    st = _staged(spark, source_dir, as_of)
+    return loyalty_plans.customer_segments(st.sales, st.customers, as_of)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str, as_of: Clock = None) -> DataFrame:
+    """How many of the customers who first bought in one month buy again in each later month."""
+    st = _staged(spark, source_dir, as_of)
+    return loyalty_plans.cohort_retention(st.sales, st.customers)
+
+
+def deidentified_fills(spark: SparkSession, source_dir: str, as_of: Clock = None, k: int = 11,
+                       secret: bytes | None = None) -> DataFrame:
+    """Fills for outside research, without ids or dates and with no patient who stands out."""
+    st = _staged(spark, source_dir, as_of)
+    return research_plans.deidentified_fills(st.prescriptions, st.customers, as_of, k, secret)
