@@ -17,6 +17,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -27,6 +28,9 @@ SAMPLE_TEXTS = 400
 SAMPLE_CHARACTERS = 20_000
 PIECE_CHARACTERS = 4_000
 PIECES = 5
+# Characters times languages, and bytes of text, that are scored at once.
+SCORED_CELLS = 1 << 20
+SCORED_BYTES = 1 << 22
 UNKNOWN = "und"
 SPREAD = 6.0
 SPACE = 32
@@ -117,9 +121,17 @@ class Models:
         languages, scores, accepted = [], np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
         chars, ends = characters(texts)
         begins = np.concatenate(([0], ends[:-1]))
-        costs = self.costs(chars)
-        costs[begins] = 0  # the leading space says nothing
-        sums = np.add.reduceat(costs, begins, axis=0, dtype=np.float64)
+        sums = np.zeros((len(texts), len(self.languages)))
+        step, before = max(1024, SCORED_CELLS // len(self.languages)), len(self.sequences) - 1
+        for at in range(0, len(chars), step):
+            # A few characters more, as the cost of one depends on those before it.
+            shared = min(at, before)
+            costs = self.costs(chars[at - shared:at + step])[shared:]
+            inside = begins[slice(*np.searchsorted(begins, (at, at + step)))] - at
+            costs[inside] = 0  # the leading space says nothing
+            pieces = inside if len(inside) and inside[0] == 0 else np.concatenate(([0], inside)).astype(np.int64)
+            owner = np.searchsorted(begins, pieces + at, side="right") - 1
+            sums[owner] += np.add.reduceat(costs, pieces, axis=0, dtype=np.float64)
         letters = np.add.reduceat((chars != SPACE).astype(np.int64), begins)
         lengths = np.maximum(ends - begins - 1, 1)
         entropy = sums / lengths[:, None]
@@ -247,7 +259,7 @@ def sample_texts(labelled: DataFrame, id: str = "doc_id", text: str = "text", la
 def identify(docs: DataFrame, models: Models, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` from 0 to 1 and ``accepted``.
 
-    Whole texts are scored.  A null text or one without letters is ``und``
+    Whole texts are scored, a bounded number of characters at a time.  A null text or one without letters is ``und``
     with score 0 and not accepted.  Any other gets the nearest language, also
     if it is rejected.  Without models every text is ``und``.  Columns named
     like the new ones are replaced.
@@ -257,8 +269,13 @@ def identify(docs: DataFrame, models: Models, text: str = "text") -> DataFrame:
     @F.arrow_udf("struct<lang_pred:string,score:double,accepted:boolean>")
     def judged(texts: pa.Array) -> pa.Array:
         names, scores, accepted = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
-        for at in range(0, len(texts) if shared.value.languages else 0, 64):
-            part = slice(at, at + 64)
+        # Few texts at once, and fewer where they are long.
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) if len(texts) else np.zeros(0)
+        at = 0
+        while at < len(texts) and shared.value.languages:
+            room = (sizes[at - 1] if at else 0) + SCORED_BYTES
+            end = max(at + 1, min(at + 64, int(np.searchsorted(sizes, room, side="right"))))
+            part, at = slice(at, end), end
             names[part], scores[part], accepted[part] = shared.value.judge(texts[part].to_pylist())
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores), pa.array(accepted)],
                                           ["lang_pred", "score", "accepted"])

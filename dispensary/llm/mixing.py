@@ -25,6 +25,7 @@ from dispensary.session import checkpoint_root
 BLOCK_DOCUMENTS = 1000
 MOST_COPIES = 3
 SURE = 1e-9
+ATTEMPTS = 5
 
 
 def word_targets(sizes: Sequence[int], weights: Sequence[float], most: float = MOST_COPIES) -> list[float]:
@@ -83,6 +84,38 @@ def decide(sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator,
     return chances
 
 
+def decide_well(sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator, land: bool = False) -> np.ndarray:
+    """As :func:`decide`, once more where a document stays open that is large beside what is due.
+
+    That happens where one document holds about as many words as all others
+    can give or spare.
+    """
+    due, best, largest = chances @ sizes, chances, np.inf
+    for _ in range(ATTEMPTS):
+        found = decide(sizes, chances, random)
+        left = sizes[(found > 0) & (found < 1)].max(initial=0)
+        if left < largest:
+            best, largest = found, left
+        if largest * 100 <= due:
+            break
+    return decide(sizes, best, random, land)
+
+
+def decide_many(sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator, land: bool = False) -> np.ndarray:
+    """As :func:`decide`, in time that grows with the number of documents and not with its square.
+
+    While there are many undecided documents, they are dealt into groups that
+    each leave two at most.
+    """
+    while len(open_ := np.flatnonzero((chances > SURE) & (chances < 1 - SURE))) > 4 * BLOCK_DOCUMENTS:
+        chances = chances.copy()
+        groups = ceil(len(open_) / BLOCK_DOCUMENTS)
+        for group in range(groups):
+            own = open_[group::groups]
+            chances[own] = decide_well(sizes[own], chances[own], random)
+    return decide_well(sizes, chances, random, land)
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = (1.0, 2.0, 3.0), id: str = "doc_id", text: str = "text",
         source: str = "source", most: int = MOST_COPIES, seed: int = 0) -> DataFrame:
     """How often the mix takes each document: ``id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``.
@@ -90,9 +123,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1.0, 2.0, 3.0), id: str = "
     Sources in code-point order, null last, take ``weights`` in turn and share
     as many words as there are in all documents; none gives over ``most``
     times its own.  A null text has no words.  Sizes per source go through the
-    Spark driver, one row a source.  The decisions depend on ids, sizes and
-    ``seed`` alone, so a rerun agrees however the rows are stored; a document
-    without an id goes by its text.
+    Spark driver, one row a source.  The decisions depend on ids, texts and
+    ``seed`` alone, so a rerun agrees however the rows are stored.
     """
     checkpoint_root(docs.sparkSession)
     return _mixed(_sized(docs, F.lit(0), id, text, source), weights, most, seed).select(
@@ -100,10 +132,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1.0, 2.0, 3.0), id: str = "
 
 
 def _sized(docs: DataFrame, row: Column, id: str, text: str, source: str) -> DataFrame:
-    """``row``, ``id``, ``source``, ``size`` in words, and ``mark``, which tells documents without an id apart."""
+    """``row``, ``id``, ``source``, ``size`` in words, and ``mark``, which tells documents with one id, or without one, apart."""
     return docs.select(row.cast("long").alias("row"), F.col(id).alias("id"), F.col(source).alias("source"),
                        word_count(F.col(text)).alias("size"),
-                       F.when(F.col(id).isNull(), F.xxhash64(text)).otherwise(0).alias("mark")).checkpoint()
+                       F.xxhash64(text).alias("mark")).checkpoint()
 
 
 def _mixed(sized: DataFrame, weights: Sequence[float], most: int, seed: int) -> DataFrame:
@@ -118,14 +150,13 @@ def _mixed(sized: DataFrame, weights: Sequence[float], most: int, seed: int) ->
         "of string, number int, source_size long, target double, rate double, blocks int")
     rows = (sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
             .withColumn("whole", F.floor("rate")).withColumn("chance", F.col("rate") - F.col("whole"))
-            .withColumn("block", F.expr(f"pmod(if(id is null, xxhash64(mark, {int(seed)}), xxhash64(id, {int(seed)})), blocks)")
-                        .cast("long")))
+            .withColumn("block", F.expr(f"pmod(xxhash64(id, mark, {int(seed)}), blocks)").cast("long")))
 
     def settle(land: bool):
         def block(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
             part = part.sort_values(["size", "id", "mark"], ascending=[False, True, True], kind="stable").reset_index(drop=True)
             random = np.random.default_rng([seed, int(key[0]), int(key[1]), int(land)])
-            part["chance"] = decide(part["size"].to_numpy(), part["chance"].to_numpy(), random, land)
+            part["chance"] = decide_many(part["size"].to_numpy(), part["chance"].to_numpy(), random, land)
             return part
         return block
 

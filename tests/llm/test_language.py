@@ -1,6 +1,7 @@
 """Language identification: held-out accuracy on made-up languages, and texts without letters."""
 
 import random
+import tracemalloc
 
 from dispensary.llm import language
 
@@ -56,3 +57,28 @@ def test_chances_add_up():
         costs = models.costs(language.np.concatenate([chars[:3], [ord(point)]]).astype("uint32"))
         total += language.np.exp(-costs[-1])
     assert (total < 1.0001).all() and (total > 0.9).all()
+
+
+def test_memory_stays_bounded_for_long_texts_and_many_languages():
+    dice = random.Random(8)
+    # Made-up languages, each with letters of its own.
+    letters = {f"l{n:03}": [chr(0x4E00 + 9 * n + i) for i in range(9)] for n in range(100)}
+    models = language.fit({name: [" ".join("".join(dice.choices(own, k=5)) for _ in range(40)) for _ in range(8)] for name, own in letters.items()})
+    long = " ".join("".join(dice.choices(letters["l042"], k=5)) for _ in range(2000)) * 150  # 1.8 million characters
+    tracemalloc.start()
+    names, _, accepted = models.judge([long])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert names == ["l042"] and accepted[0]
+    assert peak < 100 * len(long)  # all costs at once would take 400 bytes a character
+
+
+def test_pieces_give_the_same_judgement_as_whole_texts(monkeypatch):
+    dice = random.Random(9)
+    models = language.fit({name: [text_in(name, dice) for _ in range(12)] for name in SYLLABLES})
+    texts = [text_in(dice.choice(list(SYLLABLES)), dice, dice.choice([1, 5, 900])) for _ in range(40)] + [None, "", "12", "a"]
+    whole = models.judge(texts)
+    monkeypatch.setattr(language, "SCORED_CELLS", 1)
+    pieces = models.judge(texts)
+    assert pieces[0] == whole[0] and list(pieces[2]) == list(whole[2])
+    language.np.testing.assert_allclose(pieces[1], whole[1], rtol=1e-4)

@@ -1,6 +1,7 @@
 """Source mixing: targets, balance and repeatable decisions."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -54,3 +55,15 @@ def test_documents_that_share_an_id_are_taken_one_by_one(spark):
     for source, share in (("a", 2 / 3), ("b", 1 / 3)):
         assert sum(len(r.text.split()) for r in taken if r.source == source) == pytest.approx(words * share, rel=0.01)
     assert {r.doc_id for r in taken} == {None, 7}
+
+
+def test_very_many_documents_in_one_block_take_bounded_time():
+    random_ = np.random.default_rng(5)
+    sizes = np.sort(random_.integers(1, 5000, 60_000))[::-1]
+    chances = random_.random(len(sizes))
+    began = time.monotonic()
+    decided = mixing.decide_many(sizes, chances, random_, land=True)
+    assert time.monotonic() - began < 20  # deciding them all at once takes minutes
+    assert set(decided) <= {0.0, 1.0}
+    assert abs(decided.sum() - chances.sum()) <= 2
+    assert (decided * sizes).sum() == pytest.approx((chances * sizes).sum(), rel=1e-4)
