@@ -8,7 +8,7 @@ its share with the whole basket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispensary.operators.validation_sql import STAGED_VIEWS_SQL
@@ -17,10 +17,18 @@ SHARE = 256  # products of a basket that one task pairs with the rest
 
 
 def basket_products(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row for each product in the basket of a known customer and a day."""
+    """One row for each product in the basket of a known customer and a day.
+
+    Nearly every sale is a row of its own here, so sales are dealt over all
+    shuffle partitions before repeats are dropped: a task holds a share of them
+    that stays small, however many one file scan or merged partition would give it.
+    Repeats go before the join, where all guests have one id.
+    """
+    parts = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bought = (sales.where("transaction_date is not null")
-              .select("customer_id", F.to_date("transaction_date").alias("day"), "product_id").distinct())
-    return bought.join(customers.select("customer_id"), "customer_id", "left_semi")
+              .select("customer_id", F.to_date("transaction_date").alias("day"), "product_id")
+              .repartition(parts, "customer_id", "day").distinct())
+    return bought.repartition(parts, "customer_id").join(customers.select("customer_id"), "customer_id", "left_semi")
 
 
 def product_affinity(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -29,10 +37,11 @@ def product_affinity(sales: DataFrame, customers: DataFrame) -> DataFrame:
     ``lift`` is 1 where buying one product says nothing about the other.
     """
     items = basket_products(sales, customers)
-    baskets = items.groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("products"))
-    shares = F.ceil(F.col("products") / SHARE).cast("int")
+    baskets = items.select("customer_id", "day").distinct()
+    products = F.count(F.lit(1)).over(Window.partitionBy("customer_id", "day"))
     # Baskets of one product have no pairs.
-    dealt = items.join(baskets.where("products > 1").select("customer_id", "day", shares.alias("shares")), ["customer_id", "day"])
+    dealt = (items.withColumn("products", products).where("products > 1")
+             .withColumn("shares", F.ceil(F.col("products") / SHARE).cast("int")))
     own = dealt.select("customer_id", "day", F.pmod(F.xxhash64("product_id"), "shares").cast("int").alias("share"),
                        F.col("product_id").alias("product_a"))
     whole = dealt.select("customer_id", "day", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from dispensary.plans import baskets
 
@@ -29,3 +30,12 @@ def test_pairs_equal_a_plain_count(spark, monkeypatch, share):
     assert {tuple(r[:5]): pytest.approx(r.lift) for r in got} == {
         (a, b, n, single[a], single[b]): n * len(bought) / (single[a] * single[b]) for (a, b), n in pairs.items()}
     assert len(got) == len(pairs)
+
+
+def test_baskets_stay_dealt_over_all_partitions(spark):
+    """Few or small rows aren't merged into one task, whose memory would grow with the table."""
+    sales = spark.createDataFrame([(f"C{i}", datetime(2024, 2, 28), "P1") for i in range(200)],
+                                  "customer_id string, transaction_date timestamp_ntz, product_id string")
+    items = baskets.basket_products(sales, sales.select("customer_id"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert parts > 1 and len({r.part for r in items.withColumn("part", F.spark_partition_id()).collect()}) == parts
