@@ -22,7 +22,7 @@ from dispensary.sources.files import export_csv, read_csv_extract
 from dispensary.sources.jdbc import key_range_predicates, scan_jdbc, write_jdbc
 from dispensary.sources.tables import read_raw
 from dispensary.streaming.inventory import start_inventory_merge_stream
-from dispensary.streaming.staging import read_stream_quarantine, read_stream_staged, start_staging_stream
+from dispensary.streaming.staging import read_stream_quarantine, read_stream_staged, stage_stream_batch, start_staging_stream
 
 from .conftest import spark_rows
 
@@ -84,6 +84,23 @@ def test_empty_table_still_gets_a_staging_table(spark, odd_dir, scratch):
     assert "etl_status" in staged.columns
 
 
+@pytest.mark.parametrize("streamed", [False])
+def test_rows_with_a_key_of_their_own_are_not_stored_between_writes(spark, scratch, monkeypatch, streamed):
+    ids = spark.range(100).selectExpr("format_string('STR%04d', id) AS store_id").unionByName(spark.sql("SELECT 'STR0007' AS store_id"))
+    stores = ids.select("store_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in validators.STORES.schema if f.name != "store_id"])
+    stored, persist = [], type(stores).persist
+    monkeypatch.setattr(type(stores), "persist", lambda df, *level: stored.append(df) or persist(df, *level))
+    if streamed:
+        stage_stream_batch(spark, stores, 0, "store_locations", scratch)
+        rejected = read_stream_quarantine(spark, scratch)
+    else:
+        assert staging_jobs.stage_table(stores, "store_locations", scratch) == (0, 101)
+        rejected = spark.read.parquet(os.path.join(scratch, "rejected_store_locations"))
+    assert rejected.count() == 101
+    assert rejected.where("array_contains(issues, 'DUPLICATE_STORE_ID')").count() == 1
+    assert sorted(df.count() for df in stored) == [1, 2]
+
+
 def test_extracts_round_trip_as_csv(spark, odd_dir, scratch):
     st = Staged.from_folder(spark, odd_dir)
     counts = {r["extract_name"]: r["row_count"] for r in export_dashboard_extracts(spark, st, scratch).collect()}
