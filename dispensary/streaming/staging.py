@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dispensary.operators import validators
+from dispensary.operators.rules import Keep, as_is, kept_frames
 from dispensary.plans.sales import monthly_sales
 from dispensary.schemas import RAW_SCHEMAS
 from dispensary.sources.files import read_if_present
@@ -109,10 +110,13 @@ def _seen_keys(spark: SparkSession, root: str, key: str, batch_id: int, epoch: i
 
 
 def annotate_stream_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, root: str,
-                          as_of=None, keys_epoch: int = KEYS_EPOCH) -> DataFrame:
-    """The batch with its ``issues``; keys seen in earlier batches are duplicates too."""
+                          as_of=None, keys_epoch: int = KEYS_EPOCH, keep: Keep = as_is) -> DataFrame:
+    """The batch with its ``issues``; keys seen in earlier batches are duplicates too.
+
+    ``keep`` as in :func:`~dispensary.operators.rules.flag_repeated_keys`.
+    """
     spec = validators.SPECS[table]
-    annotated = validators.validate(batch, spec, as_of)
+    annotated = validators.validate(batch, spec, as_of, keep=keep)
     seen = _seen_keys(spark, root, spec.key, batch_id, keys_epoch)
     if seen is None:
         return annotated
@@ -128,32 +132,31 @@ def annotate_stream_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     if bounds["nulls"]:
         in_range = in_range | F.col(spec.key).isNull()
     seen = seen.where(in_range).select(F.col(spec.key).alias("_seen_key"))
-    known = annotated.join(seen, annotated[spec.key].eqNullSafe(seen["_seen_key"]), "left_semi")
-    fresh = annotated.join(seen, annotated[spec.key].eqNullSafe(seen["_seen_key"]), "left_anti")
+    # Keys alone meet the history; the rows then meet only those that came again.
+    again = keep(seen.join(batch.select(spec.key), F.col("_seen_key").eqNullSafe(F.col(spec.key)), "left_semi")
+                 .distinct().withColumn("_again", F.lit(True)))
     dup = F.lit(spec.duplicate_code)
-    known = known.withColumn(
-        "issues", F.when(F.array_contains("issues", dup), F.col("issues"))
-        .otherwise(F.concat(F.array(dup), F.col("issues"))))
-    return fresh.unionByName(known)
+    return (annotated.join(again, F.col(spec.key).eqNullSafe(F.col("_seen_key")), "left")
+            .withColumn("issues", F.when(F.col("_again") & ~F.array_contains("issues", dup), F.concat(F.array(dup), F.col("issues")))
+                        .otherwise(F.col("issues")))
+            .drop("_seen_key", "_again"))
 
 
 def stage_stream_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, root: str,
                        as_of=None, with_monthly: bool = False, keys_epoch: int = KEYS_EPOCH) -> None:
     """Validate one micro-batch and write its staged, quarantined and key outputs (idempotent)."""
     spec = validators.SPECS[table]
-    annotated = annotate_stream_batch(spark, batch, batch_id, table, root, as_of,
-                                      keys_epoch=keys_epoch).persist()
-    try:
+    with kept_frames() as keep:
+        annotated = annotate_stream_batch(spark, batch, batch_id, table, root, as_of, keys_epoch, keep)
         staged = validators.with_load_columns(annotated.where(F.size("issues") == 0).drop("issues"), as_of)
         staged.write.mode("overwrite").parquet(_batch_path(root, STAGED, batch_id))
         annotated.where(F.size("issues") > 0).write.mode("overwrite").parquet(
             _batch_path(root, QUARANTINE, batch_id))
         if with_monthly:
-            monthly_sales(staged).write.mode("overwrite").parquet(_batch_path(root, MONTHLY, batch_id))
-        (batch.select(spec.key).distinct().sortWithinPartitions(spec.key)
-         .write.mode("overwrite").parquet(_keys_path(root, batch_id, keys_epoch)))
-    finally:
-        annotated.unpersist()
+            written = spark.read.parquet(_batch_path(root, STAGED, batch_id))
+            monthly_sales(written).write.mode("overwrite").parquet(_batch_path(root, MONTHLY, batch_id))
+    (batch.select(spec.key).distinct().sortWithinPartitions(spec.key)
+     .write.mode("overwrite").parquet(_keys_path(root, batch_id, keys_epoch)))
 
 
 def start_staging_stream(spark: SparkSession, source_dir: str, table: str, root: str, checkpoint: str,

@@ -84,7 +84,7 @@ def test_empty_table_still_gets_a_staging_table(spark, odd_dir, scratch):
     assert "etl_status" in staged.columns
 
 
-@pytest.mark.parametrize("streamed", [False])
+@pytest.mark.parametrize("streamed", [False, True])
 def test_rows_with_a_key_of_their_own_are_not_stored_between_writes(spark, scratch, monkeypatch, streamed):
     ids = spark.range(100).selectExpr("format_string('STR%04d', id) AS store_id").unionByName(spark.sql("SELECT 'STR0007' AS store_id"))
     stores = ids.select("store_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in validators.STORES.schema if f.name != "store_id"])
