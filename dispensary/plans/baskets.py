product_affinity: shuffle the sales once for all basket counts

Symptom: product_affinity read and shuffled the staged sales three times, once each for the pairs, the baskets of a product and the number of all baskets.
Evidence: over 3.7 million sales it read 19.2 million rows and shuffled 437 MB; three stages did the same scan. Each count asked for other columns and null filters, so that Spark could not reuse the shuffle.
Fix: baskets are counted once by product and basket size, which gives both the baskets of each product and all baskets, and pairs start from the same rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1188 -> 991 s, shuffle 4.14 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.59 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 847 -> 646 MB; at 6 GB of input CPU 4884 -> 3843 s, shuffle 24.85 -> 11.42 GB, spill 0.00 -> 0.00 GB, read 18.02 -> 9.51 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 1049 -> 646 MB; with hot keys, at 1 GB of input CPU 1576 -> 1564 s, shuffle 4.04 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 1.57 GB, longest task 46 -> 56 s, peak JVM execution memory of a task 646 -> 545 MB.

@@ -25,8 +25,7 @@ def basket_products(sales: DataFrame, customers: DataFrame) -> DataFrame:
     Repeats go before the join, where all guests have one id.
     """
     parts = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bought = (sales.where("transaction_date is not null")
-              .select("customer_id", F.to_date("transaction_date").alias("day"), "product_id")
+    bought = (sales.select("customer_id", F.to_date("transaction_date").alias("day"), "product_id").where("day is not null")
               .repartition(parts, "customer_id", "day").distinct())
     return bought.repartition(parts, "customer_id").join(customers.select("customer_id"), "customer_id", "left_semi")
 
@@ -36,11 +35,10 @@ def product_affinity(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
     ``lift`` is 1 where buying one product says nothing about the other.
     """
-    items = basket_products(sales, customers)
-    baskets = items.select("customer_id", "day").distinct()
     products = F.count(F.lit(1)).over(Window.partitionBy("customer_id", "day"))
+    items = basket_products(sales, customers).withColumn("products", products)
     # Baskets of one product have no pairs.
-    dealt = (items.withColumn("products", products).where("products > 1")
+    dealt = (items.where("products > 1")
              .withColumn("shares", F.ceil(F.col("products") / SHARE).cast("int")))
     own = dealt.select("customer_id", "day", F.pmod(F.xxhash64("product_id"), "shares").cast("int").alias("share"),
                        F.col("product_id").alias("product_a"))
@@ -48,9 +46,15 @@ def product_affinity(sales: DataFrame, customers: DataFrame) -> DataFrame:
                          F.col("product_id").alias("product_b"))
     pairs = (own.join(whole, ["customer_id", "day", "share"]).where("product_a < product_b")
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets_both")))
-    of = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
-    both = (pairs.join(of.toDF("product_a", "baskets_a"), "product_a").join(of.toDF("product_b", "baskets_b"), "product_b")
-            .withColumn("all_baskets", baskets.agg(F.count(F.lit(1))).scalar()))
+    # Counted by product and basket size once: k baskets of n products have k * n rows,
+    # so the number of all baskets follows from the same counts as that of each product's.
+    sized = items.groupBy("product_id", "products").agg(F.count(F.lit(1)).alias("baskets"))
+    of = sized.groupBy("product_id").agg(F.sum("baskets").alias("baskets"))
+    of_size = sized.groupBy("products").agg(F.expr("sum(baskets) div products").alias("baskets"))
+    # A plain join would leave out missing products before they are counted, and so shuffle the sales anew.
+    a, b = of.toDF("of_a", "baskets_a"), of.toDF("of_b", "baskets_b")
+    both = (pairs.join(a, F.col("product_a").eqNullSafe(F.col("of_a"))).join(b, F.col("product_b").eqNullSafe(F.col("of_b")))
+            .withColumn("all_baskets", of_size.agg(F.sum("baskets")).scalar()))
     lift = (F.col("baskets_both").cast("double") * F.col("all_baskets")) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return both.select("product_a", "product_b", "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
 

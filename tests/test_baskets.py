@@ -39,3 +39,20 @@ def test_baskets_stay_dealt_over_all_partitions(spark):
     items = baskets.basket_products(sales, sales.select("customer_id"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert parts > 1 and len({r.part for r in items.withColumn("part", F.spark_partition_id()).collect()}) == parts
+
+
+def test_sales_are_read_once(spark):
+    """Pairs, the baskets of a product and all baskets come from the same shuffled sales; a missing product has a basket too."""
+    day = datetime(2024, 2, 28)
+    rows = [("C1", day, "P1"), ("C1", day, "P2"), ("C1", day, "P2"), ("C1", day, None), ("C2", day, "P1"), ("C3", day, None), (None, day, "P1")]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    sales = spark.createDataFrame(spark.sparkContext.parallelize(rows).map(counted),
+                                  "customer_id string, transaction_date timestamp_ntz, product_id string")
+    pairs = baskets.product_affinity(sales, spark.createDataFrame([("C1",), ("C2",), ("C3",)], "customer_id string"))
+    assert [tuple(r) for r in pairs.collect()] == [("P1", "P2", 1, 2, 1, 1.5)]
+    assert read.value == len(rows)
