@@ -44,3 +44,11 @@ def test_recovered_rows_are_in_the_latest_run(spark, tmp_path):
     # Asked again, the finished run gives the same counts.
     again = staging.repair_rejected_rows(spark, raw, target, run_id="later").collect()
     assert {r.table_name: tuple(r[1:]) for r in again} == counts
+
+
+def test_repaired_rows_are_counted_while_they_are_written(spark, tmp_path, monkeypatch):
+    """The staged tables aren't read again for it."""
+    raw = {t: spark.createDataFrame(ROWS if t == "store_locations" else [], RAW_SCHEMAS[t]) for t in RAW_TABLES}
+    monkeypatch.delattr(staging, "read_staged")
+    counts = {r.table_name: r.recovered_rows for r in staging.repair_rejected_rows(spark, raw, str(tmp_path)).collect()}
+    assert counts == {t: 2 if t == "store_locations" else 0 for t in RAW_TABLES}
