@@ -144,7 +144,11 @@ def annotate_stream_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
 
 def stage_stream_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, root: str,
                        as_of=None, with_monthly: bool = False, keys_epoch: int = KEYS_EPOCH) -> None:
-    """Validate one micro-batch and write its staged, quarantined and key outputs (idempotent)."""
+    """Validate one micro-batch and write its staged, quarantined and key outputs (idempotent).
+
+    The keys are taken from the rows just written that aren't duplicates: each
+    key new to the stream has one such row, so they need no further shuffle.
+    """
     spec = validators.SPECS[table]
     with kept_frames() as keep:
         annotated = annotate_stream_batch(spark, batch, batch_id, table, root, as_of, keys_epoch, keep)
@@ -152,11 +156,13 @@ def stage_stream_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tab
         staged.write.mode("overwrite").parquet(_batch_path(root, STAGED, batch_id))
         annotated.where(F.size("issues") > 0).write.mode("overwrite").parquet(
             _batch_path(root, QUARANTINE, batch_id))
-        if with_monthly:
-            written = spark.read.parquet(_batch_path(root, STAGED, batch_id))
-            monthly_sales(written).write.mode("overwrite").parquet(_batch_path(root, MONTHLY, batch_id))
-    (batch.select(spec.key).distinct().sortWithinPartitions(spec.key)
-     .write.mode("overwrite").parquet(_keys_path(root, batch_id, keys_epoch)))
+    written = spark.read.schema(staged.schema).parquet(_batch_path(root, STAGED, batch_id))
+    if with_monthly:
+        monthly_sales(written).write.mode("overwrite").parquet(_batch_path(root, MONTHLY, batch_id))
+    quarantined = spark.read.schema(annotated.schema).parquet(_batch_path(root, QUARANTINE, batch_id))
+    new_keys = written.select(spec.key).unionByName(
+        quarantined.where(~F.array_contains("issues", spec.duplicate_code)).select(spec.key))
+    new_keys.sortWithinPartitions(spec.key).write.mode("overwrite").parquet(_keys_path(root, batch_id, keys_epoch))
 
 
 def start_staging_stream(spark: SparkSession, source_dir: str, table: str, root: str, checkpoint: str,

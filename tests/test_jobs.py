@@ -312,3 +312,22 @@ def test_audit_append_is_idempotent_per_run(spark, scratch):
     history = staging_jobs.append_run_audit(spark, counts, scratch, "r1", when, when)
     assert history.count() == len(RAW_TABLES)
     assert staging_jobs.latest_run(spark, scratch) == "r1"
+
+
+def test_stream_takes_new_keys_from_the_rows_it_wrote(spark, scratch):
+    """Each key is stored once, a missing or rejected one too; later rows with it are duplicates."""
+    def batch(*ids):
+        known = {"store_name": "Main", "state": "TX", "region": "West"}
+        return spark.createDataFrame([(i,) for i in ids], "store_id string").select(
+            "store_id", *[F.lit(known.get(f.name)).cast(f.dataType).alias(f.name) for f in validators.STORES.schema if f.name != "store_id"])
+
+    def keys(batch_id):
+        return sorted((r.store_id for r in spark.read.parquet(os.path.join(scratch, "seen_keys", "epoch=0", f"batch={batch_id}")).collect()), key=str)
+
+    stage_stream_batch(spark, batch("A", "A", "B", None, None, ""), 0, "store_locations", scratch)
+    assert keys(0) == ["", "A", "B", None]
+    stage_stream_batch(spark, batch("A", "C", None, ""), 1, "store_locations", scratch)
+    assert keys(1) == ["C"]
+    rejected = read_stream_quarantine(spark, scratch).where("array_contains(issues, 'DUPLICATE_STORE_ID')")
+    assert sorted((r.store_id for r in rejected.collect()), key=str) == ["", "A", "A", None, None]
+    assert sorted(r.store_id for r in read_stream_staged(spark, scratch, "store_locations").collect()) == ["A", "B", "C"]
